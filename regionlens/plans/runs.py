@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from regionlens import schemas
 from regionlens.operators import events as event_ops
 from regionlens.operators import rollups, sessions
-from regionlens.sources.events import read_web_events, scan_event_shards
+from regionlens.sources import events as event_source
+from regionlens.sources.events import read_web_events
 from regionlens.sources.lookup import read_region_map
 
 HISTORY_START = "2024-04-01"
@@ -59,7 +60,7 @@ def scan_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark, data_dir, start, end):
-    return scan_event_shards(spark, _path(data_dir, "web_events"), start, end)
+    return event_source.scan_event_shards(spark, _path(data_dir, "web_events"), start, end)
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,285 @@ def geo_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.geo_channel_daily(classified(spark, data_dir))
+
+
+# -- parameters of the standard runs ------------------------------------------
+
+PERIOD = (HISTORY_START, RUN_DATE)
+# The last quarter against the one before, for city movers.
+QUARTER = ("2025-04-01", "2025-06-30")
+PREVIOUS_QUARTER = ("2025-01-01", "2025-03-31")
+# The last half year against the half year before it.
+HALF_YEAR = ("2025-01-01", "2025-06-30")
+# TV halo: the first quarter of history is the base.
+HALO_BASE = ("2024-04-01", "2024-06-30")
+HALO_PERIOD = ("2024-07-01", "2025-06-30")
+
+
+def _geo(spark, data_dir):
+    return geo_daily(spark, data_dir)
+
+
+def _channels(spark, data_dir):
+    return geo_channel_daily(spark, data_dir)
+
+
+# -- reports --------------------------------------------------------------------
+
+
+def uk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.uk_kpis(_geo(spark, data_dir), *PERIOD)
+
+
+def region_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.region_league(_geo(spark, data_dir), households_table(spark, data_dir), *PERIOD)
+
+
+def household_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.household_index(_geo(spark, data_dir), households_table(spark, data_dir), "revenue", *PERIOD)
+
+
+def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.revenue_share(_geo(spark, data_dir), *PERIOD)
+
+
+def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.top_cities(_geo(spark, data_dir), "conversion_rate", *PERIOD, k=10)
+
+
+def region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.region_metrics(_geo(spark, data_dir), *PERIOD)
+
+
+def city_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.city_table(_geo(spark, data_dir), *PERIOD, search="", sort="revenue", k=400)
+
+
+def city_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.city_movers(_geo(spark, data_dir), "sessions", *QUARTER, *PREVIOUS_QUARTER, k=10)
+
+
+def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.map_points(_geo(spark, data_dir), region_map(spark, data_dir), "sessions", *PERIOD)
+
+
+def store_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reports
+
+    return reports.store_markers(map_points(spark, data_dir), stores_table(spark, data_dir))
+
+
+def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import trends
+
+    return trends.metric_trend(_geo(spark, data_dir), "engagement_rate", "week", "tv_region", *PERIOD)
+
+
+def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import trends
+
+    return trends.year_over_year(_geo(spark, data_dir), "revenue", "month", "nation", *PERIOD)
+
+
+def period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import trends
+
+    return trends.period_over_period(_geo(spark, data_dir), "sessions", "week", "tv_region", *HALF_YEAR)
+
+
+def on_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import trends
+
+    return trends.on_air(_geo(spark, data_dir), flights_table(spark, data_dir), "transactions", "week", "tv_region", *PERIOD)
+
+
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import channel_reports
+
+    return channel_reports.channel_mix(_channels(spark, data_dir), "sessions", *PERIOD)
+
+
+def tv_halo(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import channel_reports
+
+    return channel_reports.tv_halo(_channels(spark, data_dir), "sessions", *HALO_PERIOD, *HALO_BASE)
+
+
+# -- campaigns --------------------------------------------------------------------
+
+CAMPAIGN_METRIC = "sessions"
+
+
+def flight_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import campaigns
+
+    return campaigns.flight_cohorts(_geo(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
+
+
+def baseline_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import campaigns
+
+    return campaigns.baseline_index(flight_cohorts(spark, data_dir))
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import campaigns
+
+    return campaigns.campaign_uplift(flight_cohorts(spark, data_dir))
+
+
+def campaign_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import campaigns
+
+    return campaigns.campaign_carryover(flight_cohorts(spark, data_dir))
+
+
+def incremental_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import campaigns
+
+    return campaigns.incremental_volume(flight_cohorts(spark, data_dir))
+
+
+def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import campaigns
+
+    return campaigns.flight_validation(flights_table(spark, data_dir), region_map(spark, data_dir))
+
+
+# -- audits and reach ----------------------------------------------------------------
+
+
+def _sessions(spark, data_dir):
+    return sessions.sessionize(event_ops.flatten_events(web_events(spark, data_dir)))
+
+
+def channel_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.channel_rule_coverage(_sessions(spark, data_dir))
+
+
+def unmapped_uk_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.unmapped_uk_cities(classified(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.late_arrivals(web_events(spark, data_dir))
+
+
+def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.duplicate_events(web_events(spark, data_dir))
+
+
+def region_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.region_map_audit(region_map(spark, data_dir))
+
+
+def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.reconcile_rollups(_geo(spark, data_dir), _channels(spark, data_dir))
+
+
+def geo_conflict_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    flat = event_ops.flatten_events(web_events(spark, data_dir))
+    return audits.geo_conflict_sessions(sessions.sessioned(flat))
+
+
+def midnight_split_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.midnight_split_sessions(_sessions(spark, data_dir))
+
+
+def null_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.null_user_activity(event_ops.flatten_events(web_events(spark, data_dir)))
+
+
+def exact_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reach
+
+    cls = classified(spark, data_dir)
+    return reach.exact_period_users(cls, rollups.geo_daily(cls), *PERIOD)
+
+
+def approx_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reach
+
+    return reach.approx_period_users(reach.daily_user_sketches(classified(spark, data_dir)), *PERIOD)
+
+
+def approx_city_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import reach
+
+    return reach.approx_city_users(classified(spark, data_dir))
+
+
+# -- reference SQL with the parameters of these runs ------------------------------
+
+
+def _d(value: str) -> str:
+    return f"DATE '{value}'"
+
+
+def _period(start: str, end: str) -> dict:
+    return {"start": _d(start), "end": _d(end)}
+
+
+_REFERENCE_PARAMS = {
+    "scan_event_shards": {"shard_start": f"'{SHARD_START}'", "shard_end": f"'{SHARD_END}'"},
+    "uk_kpis": _period(*PERIOD),
+    "region_league": _period(*PERIOD),
+    "household_index": _period(*PERIOD),
+    "revenue_share": _period(*PERIOD),
+    "top_cities": {**_period(*PERIOD), "k": "10"},
+    "region_metrics": _period(*PERIOD),
+    "city_table": {**_period(*PERIOD), "search": "''", "sort": "revenue", "k": "400"},
+    "city_movers": {**_period(*QUARTER), "cmp_start": _d(PREVIOUS_QUARTER[0]), "cmp_end": _d(PREVIOUS_QUARTER[1]), "k": "10"},
+    "map_points": _period(*PERIOD),
+    "store_markers": _period(*PERIOD),
+    "metric_trend": _period(*PERIOD),
+    "year_over_year": _period(*PERIOD),
+    "period_over_period": _period(*HALF_YEAR),
+    "on_air": _period(*PERIOD),
+    "channel_mix": _period(*PERIOD),
+    "tv_halo": {**_period(*HALO_PERIOD), "base_start": _d(HALO_BASE[0]), "base_end": _d(HALO_BASE[1])},
+    "exact_period_users": _period(*PERIOD),
+}
+
+
+def reference(name: str) -> str:
+    """The reference SQL of the standard run ``name`` (DuckDB dialect)."""
+    from regionlens import reference_sql
+
+    return reference_sql.render(name, **_REFERENCE_PARAMS.get(name, {}))
