@@ -23,6 +23,7 @@ def local_session(app: str = "regionlens", cores: str = "*", shuffle_partitions:
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
@@ -56,3 +57,11 @@ def fresh_database(spark: SparkSession, label: str) -> str:
     location = f"{shared_dir(spark)}/warehouse/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``Dataset.checkpoint`` write below the shared folder."""
+    folder = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
+    return folder

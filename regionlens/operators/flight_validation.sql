@@ -2,7 +2,9 @@
 WITH u AS (SELECT DISTINCT * FROM flights),
 issues AS (
   SELECT flight_id, 'repeated' AS issue, CAST(NULL AS VARCHAR) AS detail
-  FROM flights GROUP BY ALL HAVING count(*) > 1
+  FROM flights
+  GROUP BY flight_id, start_date, end_date, test_regions, control_regions, baseline_days, carryover_days
+  HAVING count(*) > 1
   UNION ALL
   SELECT flight_id, 'end_before_start', NULL FROM u WHERE end_date < start_date
   UNION ALL

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlens.functions.geography import resolve_geo
+from regionlens.functions.geography import NOT_SET
 from regionlens.functions.metrics import MONEY
 from regionlens.operators.events import session_key
 
@@ -49,29 +49,77 @@ def sessioned(flat: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(flat: DataFrame) -> DataFrame:
-    """Sessions from ``flatten_events`` output; revenue stays an exact decimal.
+def session_partials(flat: DataFrame) -> DataFrame:
+    """Mergeable per-(dt, session_id) partial aggregates of flat events.
 
-    Geography fields are resolved separately (greatest value other than
-    ``(not set)``), engagement and new-user flags are "any event", purchases
-    and their revenue are counted per event, and the first touch comes whole
-    from one event.
+    Partials of the same session from different event sets merge with
+    ``merge_partials`` (max, sum, min), so sessions can be built in pieces,
+    for example as late events arrive in a stream.
     """
     is_purchase = F.col("event_name") == F.lit(PURCHASE)
-    grouped = sessioned(flat).groupBy("dt", "session_id").agg(
+
+    def best(column: str) -> Column:
+        value = F.col(column)
+        return F.max(F.when(value != F.lit(NOT_SET), value))
+
+    return sessioned(flat).groupBy("dt", "session_id").agg(
         F.max("user_pseudo_id").alias("user_pseudo_id"),
-        resolve_geo("country").alias("country"),
-        resolve_geo("region").alias("region"),
-        resolve_geo("city").alias("city"),
+        best("country").alias("country_best"),
+        best("region").alias("region_best"),
+        best("city").alias("city_best"),
         _flag(F.col("engaged") == F.lit("1")).alias("engaged"),
         _flag(F.col("event_name") == F.lit(FIRST_VISIT)).alias("is_new_user"),
         F.count_if(is_purchase).cast("bigint").alias("transactions"),
-        F.coalesce(
-            F.sum(F.when(is_purchase, F.col("purchase_revenue").cast(MONEY))), F.lit(0).cast(MONEY)
-        ).cast(MONEY).alias("revenue"),
-        _first_touch_agg().alias("_touch"),
+        F.sum(F.when(is_purchase, F.col("purchase_revenue").cast(MONEY))).cast(MONEY).alias("revenue"),
+        _first_touch_agg().alias("touch"),
+    )
+
+
+PARTIAL_COLUMNS = [
+    "dt", "session_id", "user_pseudo_id", "country_best", "region_best", "city_best",
+    "engaged", "is_new_user", "transactions", "revenue", "touch",
+]
+
+
+def merge_partials(partials: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """Combine partial rows of the same (dt, session_id) into one."""
+    return partials.groupBy("dt", "session_id").agg(
+        F.max("user_pseudo_id").alias("user_pseudo_id"),
+        F.max("country_best").alias("country_best"),
+        F.max("region_best").alias("region_best"),
+        F.max("city_best").alias("city_best"),
+        F.max("engaged").alias("engaged"),
+        F.max("is_new_user").alias("is_new_user"),
+        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.min("touch").alias("touch"),
+        *(extra or []),
     )
-    return grouped.withColumn("ts", _touch_struct(F.col("_touch"))).drop("_touch")
+
+
+def finish_sessions(partials: DataFrame) -> DataFrame:
+    """Sessions from merged partials: ``(not set)`` where no place was seen,
+    revenue 0 without purchases, the first touch without its timestamp."""
+    return partials.select(
+        "dt", "session_id", "user_pseudo_id",
+        F.coalesce("country_best", F.lit(NOT_SET)).alias("country"),
+        F.coalesce("region_best", F.lit(NOT_SET)).alias("region"),
+        F.coalesce("city_best", F.lit(NOT_SET)).alias("city"),
+        "engaged", "is_new_user", "transactions",
+        F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY)).cast(MONEY).alias("revenue"),
+        _touch_struct(F.col("touch")).alias("ts"),
+    )
+
+
+def sessionize(flat: DataFrame) -> DataFrame:
+    """Sessions from ``flatten_events`` output; revenue stays an exact decimal.
+
+    Geography fields are resolved separately (greatest value other than
+    ``(not set)``), engagement and new-user flags are "any event", purchases
+    and their revenue are counted per event, and the first touch comes whole
+    from one event.
+    """
+    return finish_sessions(session_partials(flat))
 
 
 def first_touch(flat: DataFrame) -> DataFrame:

@@ -389,6 +389,7 @@ _REFERENCE_PARAMS = {
     "channel_mix": _period(*PERIOD),
     "tv_halo": {**_period(*HALO_PERIOD), "base_start": _d(HALO_BASE[0]), "base_end": _d(HALO_BASE[1])},
     "exact_period_users": _period(*PERIOD),
+    "trends_tab": _period(*PERIOD),
 }
 
 
@@ -396,4 +397,200 @@ def reference(name: str) -> str:
     """The reference SQL of the standard run ``name`` (DuckDB dialect)."""
     from regionlens import reference_sql
 
+    jobs_sql = reference_for_jobs(name)
+    if jobs_sql is not None:
+        return jobs_sql
     return reference_sql.render(name, **_REFERENCE_PARAMS.get(name, {}))
+
+
+# -- jobs and sinks -------------------------------------------------------------------
+# Each run writes into a new namespace below the cluster's shared folder.
+
+# A backfill run ten days before the run date leaves a refresh window to fill.
+EARLIER_RUN_DATE = "2025-06-20"
+# Rollup dates before this are written first, the rest after (sinks' runs).
+CUT_DATE = "2025-01-01"
+
+
+def _events_path(data_dir: str) -> str:
+    return _path(data_dir, "web_events")
+
+
+def _db(spark: SparkSession, label: str) -> str:
+    from regionlens.context import fresh_database
+
+    return fresh_database(spark, label)
+
+
+def build_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.plans import jobs
+
+    return jobs.build_region_map(region_map(spark, data_dir), _db(spark, "lookup"))
+
+
+def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.sources import tables
+    from regionlens.sources.lookup import prepare_region_map
+
+    lookup, _ = prepare_region_map(region_map(spark, data_dir))
+    name = f"{_db(spark, 'lookup')}.tv_region_map"
+    tables.replace_table(lookup, name)
+    return tables.replace_table(lookup, name)
+
+
+def replace_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from regionlens.plans.jobs import GEO_CLUSTER
+    from regionlens.sources import tables
+
+    geo = _geo(spark, data_dir)
+    name = f"{_db(spark, 'rollup')}.geo_daily"
+    tables.replace_partitioned_table(geo.where(F.col("date") < F.lit(CUT_DATE).cast("date")), name, GEO_CLUSTER)
+    return tables.replace_partitioned_table(geo.where(F.col("date") >= F.lit(CUT_DATE).cast("date")), name, GEO_CLUSTER)
+
+
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from regionlens.plans.jobs import GEO_CLUSTER
+    from regionlens.sources import tables
+
+    geo = _geo(spark, data_dir)
+    name = f"{_db(spark, 'rollup')}.geo_daily"
+    tables.replace_partitioned_table(geo.where(F.col("date") < F.lit(CUT_DATE).cast("date")), name, GEO_CLUSTER)
+    later = geo.where(F.col("date") >= F.lit(CUT_DATE).cast("date"))
+    return tables.append_rows(later, name, schemas.GEO_DAILY_COLUMNS)
+
+
+def full_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.plans import jobs
+
+    db = _db(spark, "backfill")
+    return jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, RUN_DATE)
+
+
+def refresh_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.plans import jobs
+
+    db = _db(spark, "refresh")
+    jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, EARLIER_RUN_DATE)
+    return jobs.refresh_recent(spark, _events_path(data_dir), db, RUN_DATE)
+
+
+def session_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.plans import jobs
+
+    db = _db(spark, "sessions")
+    jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, EARLIER_RUN_DATE)
+    return jobs.session_table_refresh(spark, _events_path(data_dir), db, RUN_DATE)
+
+
+def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.plans import jobs
+
+    return jobs.event_quarantine(web_events(spark, data_dir), _db(spark, "quality"))
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.context import fresh_location
+    from regionlens.sources import files
+
+    report = region_metrics(spark, data_dir)
+    path = fresh_location(spark, "region-metrics-csv")
+    files.export_csv(report, path)
+    return files.read_csv(spark, path, report.schema)
+
+
+def city_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.context import fresh_location
+    from regionlens.sources import files
+
+    report = city_table(spark, data_dir).orderBy("rank")
+    path = fresh_location(spark, "city-table-csv")
+    files.export_csv(report, path, single_file=True)
+    return files.read_csv(spark, path, report.schema)
+
+
+def export_flights_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.context import fresh_location
+    from regionlens.sources import files
+
+    path = fresh_location(spark, "flights-json")
+    files.export_flights_json(flights_table(spark, data_dir), path)
+    return files.import_flights_json(spark, path)
+
+
+def load_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.context import fresh_location
+    from regionlens.sources import files
+
+    path = fresh_location(spark, "households-csv")
+    files.export_csv(households_table(spark, data_dir), path)
+    return files.load_households(spark, path)
+
+
+def _shards(lo: str, hi: str) -> str:
+    return f"shard BETWEEN '{lo.replace('-', '')}' AND '{hi.replace('-', '')}'"
+
+
+def _day_before(day: str) -> str:
+    import datetime as _dt
+
+    return (_dt.date.fromisoformat(day) - _dt.timedelta(days=1)).isoformat()
+
+
+def _window_start(as_of: str, days: int = 4) -> str:
+    import datetime as _dt
+
+    return (_dt.date.fromisoformat(as_of) - _dt.timedelta(days=days)).isoformat()
+
+
+def _refreshed(name: str, date_column: str) -> str:
+    """Old rows before the refresh window plus the window recomputed."""
+    from regionlens import reference_sql
+
+    first = _window_start(RUN_DATE)
+    older = reference_sql.render(
+        name,
+        event_filter=_shards(HISTORY_START, _day_before(EARLIER_RUN_DATE)),
+        date_filter=f"{date_column} < {_d(first)}",
+    )
+    lo, hi = first.replace("-", ""), RUN_DATE.replace("-", "")
+    window = reference_sql.render(
+        name,
+        event_filter=f"{_shards(first, RUN_DATE)} AND event_date BETWEEN '{lo}' AND '{hi}'",
+        date_filter="TRUE",
+    )
+    return f"{older}\nUNION ALL\n{window}"
+
+
+def reference_for_jobs(name: str) -> str | None:
+    """Reference SQL of the job and sink runs, or None when there is none."""
+    from regionlens import reference_sql
+
+    backfill_filter = _shards(HISTORY_START, _day_before(RUN_DATE))
+    cut = f"date >= {_d(CUT_DATE)}"
+    if name in ("build_region_map", "replace_table"):
+        return reference_sql.render("lookup_table")
+    if name == "full_backfill":
+        return reference_sql.render("rollup_between_shards", event_filter=backfill_filter, date_filter="TRUE")
+    if name == "replace_partitioned_table":
+        return reference_sql.render("rollup_between_shards", date_filter=cut)
+    if name == "append_rows":
+        return reference_sql.render("rollup_between_shards", date_filter="TRUE")
+    if name == "refresh_recent":
+        return _refreshed("rollup_between_shards", "date")
+    if name == "session_table_refresh":
+        return _refreshed("sessions_between_shards", "dt")
+    if name == "event_quarantine":
+        return reference_sql.render("quarantine_counts")
+    if name == "export_csv":
+        return reference("region_metrics")
+    if name == "city_table_csv":
+        return reference("city_table")
+    if name == "export_flights_json":
+        return "SELECT * FROM flights"
+    if name == "load_households":
+        return "SELECT * FROM households"
+    return None

@@ -16,7 +16,7 @@ _ROOT = Path(__file__).resolve().parent
 _PLACEHOLDER = re.compile(r"\{\{(\w+)\}\}")
 
 # Parameters every statement may use, with the values that select everything.
-DEFAULTS = {"event_filter": "TRUE"}
+DEFAULTS = {"event_filter": "TRUE", "date_filter": "TRUE"}
 
 
 def _find(name: str) -> Path:
