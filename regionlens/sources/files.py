@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from regionlens import schemas
 
@@ -14,7 +14,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
     "lineSep": "\n",
@@ -36,11 +35,30 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# A quoted empty field is read as this marker, then turned back into ''.
+# (Spark would otherwise read it as NULL, like an unquoted empty field.)
+_EMPTY_MARKER = "\u0000regionlens-empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by ``export_csv`` with the report's schema; bad lines fail."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").option(
-        "multiLine", "true"
-    ).csv(path)
+    """Read CSV written by ``export_csv`` with the report's schema; bad lines fail.
+
+    An empty field is NULL and a quoted empty field ``""`` is the empty string.
+    """
+    frame = (
+        spark.read.schema(schema).options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARKER)
+        .option("mode", "FAILFAST")
+        .option("multiLine", "true")
+        .csv(path)
+    )
+    columns = []
+    for field in schema.fields:
+        column = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            column = F.when(column == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(column).alias(field.name)
+        columns.append(column)
+    return frame.select(*columns)
 
 
 def load_households(spark: SparkSession, path: str) -> DataFrame:
