@@ -40,14 +40,28 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return read_table(spark, table, df.columns)
 
 
+def layout(df: DataFrame, partition_by: str, cluster_by: list[str]) -> DataFrame:
+    """Rows ranged on (date, cluster keys) over the shuffle partition count.
+
+    Each writer task holds a contiguous key range, so a date is written by
+    one task when small and split over several when large (no single-task
+    date), and rows of a date come out sorted by the cluster keys so Parquet
+    min/max statistics skip well.  The explicit partition count keeps
+    adaptive execution from merging the writers into one task.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [partition_by, *cluster_by]
+    return df.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+
+
 def replace_partitioned_table(
     df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date"
 ) -> DataFrame:
     """Replace ``table`` whole with ``df``, one folder per date, rows of a date
-    sorted by ``cluster_by`` so Parquet min/max statistics skip well."""
+    sorted by ``cluster_by``."""
     spark = df.sparkSession
     ensure_namespace(spark, table)
-    laid_out = df.repartition(partition_by).sortWithinPartitions(partition_by, *cluster_by)
+    laid_out = layout(df, partition_by, cluster_by)
     laid_out.write.mode("overwrite").partitionBy(partition_by).format("parquet").saveAsTable(table)
     return read_table(spark, table, df.columns)
 
@@ -99,7 +113,7 @@ def overwrite_partitions(df: DataFrame, table: str, cluster_by: list[str], parti
     """Replace the partitions of ``table`` for which ``df`` has rows; others stay."""
     spark = df.sparkSession
     order = _physical_order(spark, table)
-    laid_out = df.repartition(partition_by).sortWithinPartitions(partition_by, *cluster_by).select(*order)
+    laid_out = layout(df, partition_by, cluster_by).select(*order)
     with dynamic_partition_overwrite(spark):
         laid_out.write.insertInto(table, overwrite=True)
 
