@@ -30,11 +30,7 @@ JOB_QUERIES = [
 
 
 def _run(name):
-    for module in (runs, tabs):
-        fn = getattr(module, name, None) or getattr(module, f"{name}_run", None)
-        if fn is not None:
-            return fn
-    raise KeyError(name)
+    return getattr(tabs, f"{name}_run", None) or getattr(runs, name)
 
 
 @pytest.fixture(scope="module")
