@@ -130,12 +130,25 @@ HALO_BASE = ("2024-04-01", "2024-06-30")
 HALO_PERIOD = ("2024-07-01", "2025-06-30")
 
 
-def _geo(spark, data_dir):
-    return geo_daily(spark, data_dir)
+def _materialized(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` once below the shared folder and read it from there.
 
+    Reports read a rollup several times (current and comparison periods,
+    keys and sums); reading a written copy keeps the event pipeline from
+    running once per branch, as reading the stored rollup table does.
+    """
+    from regionlens.context import ensure_checkpoint_dir
 
-def _channels(spark, data_dir):
-    return geo_channel_daily(spark, data_dir)
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
+def stored_geo_daily(spark, data_dir):
+    return _materialized(geo_daily(spark, data_dir))
+
+
+def stored_geo_channel_daily(spark, data_dir):
+    return _materialized(geo_channel_daily(spark, data_dir))
 
 
 # -- reports --------------------------------------------------------------------
@@ -144,55 +157,55 @@ def _channels(spark, data_dir):
 def uk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.uk_kpis(_geo(spark, data_dir), *PERIOD)
+    return reports.uk_kpis(stored_geo_daily(spark, data_dir), *PERIOD)
 
 
 def region_league(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.region_league(_geo(spark, data_dir), households_table(spark, data_dir), *PERIOD)
+    return reports.region_league(stored_geo_daily(spark, data_dir), households_table(spark, data_dir), *PERIOD)
 
 
 def household_index(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.household_index(_geo(spark, data_dir), households_table(spark, data_dir), "revenue", *PERIOD)
+    return reports.household_index(stored_geo_daily(spark, data_dir), households_table(spark, data_dir), "revenue", *PERIOD)
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.revenue_share(_geo(spark, data_dir), *PERIOD)
+    return reports.revenue_share(stored_geo_daily(spark, data_dir), *PERIOD)
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.top_cities(_geo(spark, data_dir), "conversion_rate", *PERIOD, k=10)
+    return reports.top_cities(stored_geo_daily(spark, data_dir), "conversion_rate", *PERIOD, k=10)
 
 
 def region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.region_metrics(_geo(spark, data_dir), *PERIOD)
+    return reports.region_metrics(stored_geo_daily(spark, data_dir), *PERIOD)
 
 
 def city_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.city_table(_geo(spark, data_dir), *PERIOD, search="", sort="revenue", k=400)
+    return reports.city_table(stored_geo_daily(spark, data_dir), *PERIOD, search="", sort="revenue", k=400)
 
 
 def city_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.city_movers(_geo(spark, data_dir), "sessions", *QUARTER, *PREVIOUS_QUARTER, k=10)
+    return reports.city_movers(stored_geo_daily(spark, data_dir), "sessions", *QUARTER, *PREVIOUS_QUARTER, k=10)
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reports
 
-    return reports.map_points(_geo(spark, data_dir), region_map(spark, data_dir), "sessions", *PERIOD)
+    return reports.map_points(stored_geo_daily(spark, data_dir), region_map(spark, data_dir), "sessions", *PERIOD)
 
 
 def store_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,37 +217,37 @@ def store_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import trends
 
-    return trends.metric_trend(_geo(spark, data_dir), "engagement_rate", "week", "tv_region", *PERIOD)
+    return trends.metric_trend(stored_geo_daily(spark, data_dir), "engagement_rate", "week", "tv_region", *PERIOD)
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import trends
 
-    return trends.year_over_year(_geo(spark, data_dir), "revenue", "month", "nation", *PERIOD)
+    return trends.year_over_year(stored_geo_daily(spark, data_dir), "revenue", "month", "nation", *PERIOD)
 
 
 def period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import trends
 
-    return trends.period_over_period(_geo(spark, data_dir), "sessions", "week", "tv_region", *HALF_YEAR)
+    return trends.period_over_period(stored_geo_daily(spark, data_dir), "sessions", "week", "tv_region", *HALF_YEAR)
 
 
 def on_air(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import trends
 
-    return trends.on_air(_geo(spark, data_dir), flights_table(spark, data_dir), "transactions", "week", "tv_region", *PERIOD)
+    return trends.on_air(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), "transactions", "week", "tv_region", *PERIOD)
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import channel_reports
 
-    return channel_reports.channel_mix(_channels(spark, data_dir), "sessions", *PERIOD)
+    return channel_reports.channel_mix(stored_geo_channel_daily(spark, data_dir), "sessions", *PERIOD)
 
 
 def tv_halo(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import channel_reports
 
-    return channel_reports.tv_halo(_channels(spark, data_dir), "sessions", *HALO_PERIOD, *HALO_BASE)
+    return channel_reports.tv_halo(stored_geo_channel_daily(spark, data_dir), "sessions", *HALO_PERIOD, *HALO_BASE)
 
 
 # -- campaigns --------------------------------------------------------------------
@@ -245,7 +258,7 @@ CAMPAIGN_METRIC = "sessions"
 def flight_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import campaigns
 
-    return campaigns.flight_cohorts(_geo(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
+    return campaigns.flight_cohorts(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
 
 
 def baseline_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +331,8 @@ def region_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import audits
 
-    return audits.reconcile_rollups(_geo(spark, data_dir), _channels(spark, data_dir))
+    cls = _materialized(classified(spark, data_dir))
+    return audits.reconcile_rollups(rollups.geo_daily(cls), rollups.geo_channel_daily(cls))
 
 
 def geo_conflict_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +357,7 @@ def null_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.operators import reach
 
-    cls = classified(spark, data_dir)
+    cls = _materialized(classified(spark, data_dir))
     return reach.exact_period_users(cls, rollups.geo_daily(cls), *PERIOD)
 
 
@@ -444,7 +458,7 @@ def replace_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.plans.jobs import GEO_CLUSTER
     from regionlens.sources import tables
 
-    geo = _geo(spark, data_dir)
+    geo = stored_geo_daily(spark, data_dir)
     name = f"{_db(spark, 'rollup')}.geo_daily"
     tables.replace_partitioned_table(geo.where(F.col("date") < F.lit(CUT_DATE).cast("date")), name, GEO_CLUSTER)
     return tables.replace_partitioned_table(geo.where(F.col("date") >= F.lit(CUT_DATE).cast("date")), name, GEO_CLUSTER)
@@ -456,7 +470,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.plans.jobs import GEO_CLUSTER
     from regionlens.sources import tables
 
-    geo = _geo(spark, data_dir)
+    geo = stored_geo_daily(spark, data_dir)
     name = f"{_db(spark, 'rollup')}.geo_daily"
     tables.replace_partitioned_table(geo.where(F.col("date") < F.lit(CUT_DATE).cast("date")), name, GEO_CLUSTER)
     later = geo.where(F.col("date") >= F.lit(CUT_DATE).cast("date"))

@@ -115,18 +115,18 @@ def campaign_impact_tab(geo: DataFrame, flights: DataFrame, region_map: DataFram
 def overview_tab_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.plans import runs
 
-    return overview_tab(runs.geo_daily(spark, data_dir), runs.households_table(spark, data_dir), *runs.PERIOD)
+    return overview_tab(runs.stored_geo_daily(spark, data_dir), runs.households_table(spark, data_dir), *runs.PERIOD)
 
 
 def trends_tab_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.plans import runs
 
-    return trends_tab(runs.geo_daily(spark, data_dir), runs.flights_table(spark, data_dir), "revenue", "month", "tv_region", *runs.PERIOD)
+    return trends_tab(runs.stored_geo_daily(spark, data_dir), runs.flights_table(spark, data_dir), "revenue", "month", "tv_region", *runs.PERIOD)
 
 
 def campaign_impact_tab_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from regionlens.plans import runs
 
     return campaign_impact_tab(
-        runs.geo_daily(spark, data_dir), runs.flights_table(spark, data_dir), runs.region_map(spark, data_dir), runs.CAMPAIGN_METRIC
+        runs.stored_geo_daily(spark, data_dir), runs.flights_table(spark, data_dir), runs.region_map(spark, data_dir), runs.CAMPAIGN_METRIC
     )
