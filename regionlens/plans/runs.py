@@ -608,3 +608,9 @@ def reference_for_jobs(name: str) -> str | None:
     if name == "load_households":
         return "SELECT * FROM households"
     return None
+
+
+def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regionlens.operators import audits
+
+    return audits.lookup_coverage(classified(spark, data_dir))

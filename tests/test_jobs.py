@@ -23,7 +23,7 @@ def day(n: int) -> _dt.date:
 
 
 def base_events() -> list[tuple]:
-    """Two sessions a day for ten days, each with a view and most with a purchase."""
+    """Two made-up sessions a day for ten days, each with a view and most with a purchase."""
     rows = []
     for d in range(10):
         for s in range(2):

@@ -20,7 +20,7 @@ REPORT_QUERIES = [
     "campaign_uplift", "campaign_carryover", "incremental_volume", "flight_validation",
     "channel_rule_coverage", "unmapped_uk_cities", "late_arrivals", "duplicate_events",
     "region_map_audit", "reconcile_rollups", "geo_conflict_sessions", "midnight_split_sessions",
-    "null_user_activity", "exact_period_users",
+    "null_user_activity", "exact_period_users", "lookup_coverage",
 ]
 JOB_QUERIES = [
     "build_region_map", "replace_table", "replace_partitioned_table", "append_rows", "full_backfill",
