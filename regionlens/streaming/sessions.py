@@ -6,14 +6,16 @@ a table of mergeable per-session partial aggregates (``session_state``,
 partitioned by ``dt``).  Each micro-batch:
 
 1. aggregates its events to session partials, stamped with the batch id;
-2. merges them into the state rows of the dates it touches and rewrites
-   those date partitions (a row already stamped with this batch id is left
-   as it is, so a replayed batch after a failure never counts twice);
+2. merges them into the state rows of the (date, bucket) partitions it
+   touches and rewrites only those (a row already stamped with this batch id
+   is left as it is, so a replayed batch after a failure never counts twice);
 3. rebuilds the classified sessions, both rollups and the user sketches of
-   exactly those dates from the state.
+   exactly the touched dates from the state.
 
-Dates the batch does not touch are never read or rewritten, and no watermark
-drops late rows.  The query's checkpoint records which files each batch
+State is partitioned by date and by a hash bucket of the session id, so a
+late row for an old date rewrites one bucket of that date, not all of it.
+Partitions the batch does not touch are never read or rewritten, and no
+watermark drops late rows.  The query's checkpoint records which files each batch
 read, so a restarted query resumes where it stopped.
 """
 
@@ -34,6 +36,8 @@ from regionlens.functions import channels
 from regionlens.sources import tables
 
 STATE_CLUSTER = ["session_id"]
+# Hash buckets per date in the session state.
+STATE_BUCKETS = 16
 SESSION_CLUSTER = ["tv_region", "session_id"]
 GEO_CLUSTER = ["tv_region", "city"]
 CHANNEL_CLUSTER = ["tv_region", "channel"]
@@ -51,16 +55,31 @@ def _write(df: DataFrame, table: str, cluster: list[str], column: str) -> None:
         tables.replace_partitioned_table(df, table, cluster, column)
 
 
-def merge_into_state(batch: DataFrame, batch_id: int, db: str) -> list:
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.coalesce(F.col("session_id"), F.lit(""))), F.lit(buckets)).cast("int")
+
+
+def merge_into_state(batch: DataFrame, batch_id: int, db: str, buckets: int = STATE_BUCKETS) -> list:
     """Merge one batch of raw events into the session state; returns its dates."""
     spark = batch.sparkSession
     names = stream_tables(db)
-    partial = session_partials(flatten_events(batch)).withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-    dates = sorted(r[0] for r in partial.select("dt").distinct().collect())
-    if not dates:
+    partial = (
+        session_partials(flatten_events(batch))
+        .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+        .withColumn("bucket", _bucket(buckets))
+    )
+    touched = [(r[0], r[1]) for r in partial.select("dt", "bucket").distinct().collect()]
+    if not touched:
         return []
+    dates = sorted({d for d, _ in touched})
+    columns = PARTIAL_COLUMNS + ["last_batch", "bucket"]
     if spark.catalog.tableExists(names["session_state"]):
-        existing = spark.table(names["session_state"]).where(F.col("dt").isin(dates))
+        pairs = F.broadcast(spark.createDataFrame(touched, "dt date, bucket int"))
+        existing = (
+            spark.table(names["session_state"])
+            .where(F.col("dt").isin(dates) & F.col("bucket").isin(sorted({b for _, b in touched})))
+            .join(pairs, ["dt", "bucket"], "left_semi")
+        )
         applied = existing.where(F.col("last_batch") >= batch_id)
         pending = existing.where(F.col("last_batch") < batch_id)
         fresh = partial.alias("p").join(
@@ -68,20 +87,33 @@ def merge_into_state(batch: DataFrame, batch_id: int, db: str) -> list:
             (F.col("p.dt") == F.col("a.dt")) & F.col("p.session_id").eqNullSafe(F.col("a.session_id")),
             "left_anti",
         )
-        columns = PARTIAL_COLUMNS + ["last_batch"]
         merged = merge_partials(
             pending.select(*columns).unionByName(fresh.select(*columns)),
-            [F.max("last_batch").alias("last_batch")],
+            [F.max("last_batch").alias("last_batch"), F.first("bucket").alias("bucket")],
         )
         # The new state is read from the table it replaces: cut the lineage first.
         ensure_checkpoint_dir(spark)
         state = applied.select(*columns).unionByName(merged.select(*columns)).checkpoint()
-        tables.overwrite_partitions(state, names["session_state"], STATE_CLUSTER, "dt")
+        _overwrite_state(state, names["session_state"])
     else:
-        tables.replace_partitioned_table(partial, names["session_state"], STATE_CLUSTER, "dt")
+        _create_state(partial.select(*columns), names["session_state"])
     return dates
 
 
+def _create_state(state: DataFrame, table: str) -> None:
+    tables.ensure_namespace(state.sparkSession, table)
+    tables.layout(state, "dt", ["bucket", "session_id"]).write.partitionBy("dt", "bucket").format(
+        "parquet"
+    ).saveAsTable(table)
+
+
+def _overwrite_state(state: DataFrame, table: str) -> None:
+    spark = state.sparkSession
+    order = spark.table(table).columns
+    with tables.dynamic_partition_overwrite(spark):
+        tables.layout(state, "dt", ["bucket", "session_id"]).select(*order).write.insertInto(table, overwrite=True)
+
+
 def rebuild_dates(spark: SparkSession, db: str, dates: list, sketches: bool = False) -> None:
     """Rewrite sessions, rollups (and user sketches) of ``dates`` from the state."""
     names = stream_tables(db)
