@@ -6,6 +6,7 @@ Tables of one deployment live in one namespace ``db``:
 * ``sessions``          -- classified sessions, partitioned by ``dt``
 * ``geo_daily``         -- partitioned by ``date``, sorted by TV region and city
 * ``geo_channel_daily`` -- partitioned by ``date``, sorted by TV region and channel
+* ``user_sketches``     -- per-day HyperLogLog sketches of device ids per TV region
 * ``backfill_progress`` -- dates whose rollup partitions a backfill completed
 
 Every job first writes classified sessions to the session table and derives
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens import schemas
-from regionlens.operators import audits
+from regionlens.operators import audits, reach
 from regionlens.operators.rollups import classify, geo_channel_daily, geo_daily
 from regionlens.sources import tables
 from regionlens.sources.events import scan_event_shards
@@ -47,7 +48,10 @@ def _shard(day: _dt.date) -> str:
 
 
 def table_names(db: str) -> dict[str, str]:
-    names = ["tv_region_map", "sessions", "geo_daily", "geo_channel_daily", "backfill_progress", "event_quarantine"]
+    names = [
+        "tv_region_map", "sessions", "geo_daily", "geo_channel_daily", "user_sketches",
+        "backfill_progress", "event_quarantine",
+    ]
     return {n: f"{db}.{n}" for n in names}
 
 
@@ -84,6 +88,15 @@ def _write_dates(df: DataFrame, table: str, start, cluster: list[str], column: s
         tables.replace_partitioned_table(df, table, cluster, column)
 
 
+def _derived(sessions: DataFrame) -> list[tuple[str, DataFrame, list[str]]]:
+    """The tables derived from classified sessions, with their cluster keys."""
+    return [
+        ("geo_daily", geo_daily(sessions), GEO_CLUSTER),
+        ("geo_channel_daily", geo_channel_daily(sessions), CHANNEL_CLUSTER),
+        ("user_sketches", reach.daily_user_sketches(sessions), ["tv_region"]),
+    ]
+
+
 def _record_progress(spark: SparkSession, db: str, dates: list[_dt.date], reset: bool = False) -> None:
     frame = spark.createDataFrame([(d,) for d in dates], "date date")
     table = table_names(db)["backfill_progress"]
@@ -136,12 +149,11 @@ def full_backfill(
     dates = tables.partition_dates(spark, names["sessions"])
     for i, chunk in enumerate(_chunks(dates, chunk_days)):
         part = sessions.where(F.col("dt").between(chunk[0], chunk[-1])) if chunk else sessions
-        if i == 0:
-            tables.replace_partitioned_table(geo_daily(part), names["geo_daily"], GEO_CLUSTER)
-            tables.replace_partitioned_table(geo_channel_daily(part), names["geo_channel_daily"], CHANNEL_CLUSTER)
-        else:
-            tables.overwrite_partitions(geo_daily(part), names["geo_daily"], GEO_CLUSTER)
-            tables.overwrite_partitions(geo_channel_daily(part), names["geo_channel_daily"], CHANNEL_CLUSTER)
+        for key, frame, cluster in _derived(part):
+            if i == 0:
+                tables.replace_partitioned_table(frame, names[key], cluster)
+            else:
+                tables.overwrite_partitions(frame, names[key], cluster)
         _record_progress(spark, db, chunk)
         if on_chunk is not None:
             on_chunk(i, chunk)
@@ -173,7 +185,7 @@ def resume_backfill(
     missing = [d for d in expected if d not in done]
     if not missing:
         last = expected[-1] + _dt.timedelta(days=1) if expected else start
-        for key in ("geo_daily", "geo_channel_daily"):
+        for key in ("geo_daily", "geo_channel_daily", "user_sketches"):
             if _exists(spark, names[key]):
                 tables.delete_from_date(spark, names[key], last)
         return _read_geo(spark, db)
@@ -183,8 +195,8 @@ def resume_backfill(
     classified = _published_sessions(classify(recent, lookup))
     _write_dates(classified, names["sessions"], first, SESSION_CLUSTER, "dt", redo)
     sessions = _read_sessions(spark, db).where(F.col("dt") >= F.lit(first))
-    _write_dates(geo_daily(sessions), names["geo_daily"], first, GEO_CLUSTER, "date", redo)
-    _write_dates(geo_channel_daily(sessions), names["geo_channel_daily"], first, CHANNEL_CLUSTER, "date", redo)
+    for key, frame, cluster in _derived(sessions):
+        _write_dates(frame, names[key], first, cluster, "date", redo)
     _record_progress(spark, db, redo)
     return _read_geo(spark, db)
 
@@ -220,8 +232,8 @@ def refresh_recent(spark: SparkSession, events_path: str, db: str, as_of=None, d
     session_table_refresh(spark, events_path, db, as_of, days)
     window = _read_sessions(spark, db).where(F.col("dt") >= F.lit(first))
     new_dates = [d for d in tables.partition_dates(spark, names["sessions"]) if d >= first]
-    _write_dates(geo_daily(window), names["geo_daily"], first, GEO_CLUSTER, "date", new_dates)
-    _write_dates(geo_channel_daily(window), names["geo_channel_daily"], first, CHANNEL_CLUSTER, "date", new_dates)
+    for key, frame, cluster in _derived(window):
+        _write_dates(frame, names[key], first, cluster, "date", new_dates)
     return _read_geo(spark, db)
 
 
@@ -234,6 +246,12 @@ def remap_and_refresh(
     return refresh_recent(spark, events_path, db, as_of, days)
 
 
+def period_users(spark: SparkSession, db: str, start, end) -> DataFrame:
+    """Estimated distinct users per TV region and for the UK over any period,
+    from the stored per-day sketches (a union of a few kilobytes per day)."""
+    return reach.approx_period_users(spark.table(table_names(db)["user_sketches"]), start, end)
+
+
 def event_quarantine(events: DataFrame, db: str) -> DataFrame:
     """Write every raw event the rollups drop or read oddly, with its reasons,
     to the quarantine table (one folder per shard); return rows per reason."""

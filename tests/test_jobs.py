@@ -170,3 +170,15 @@ def test_build_region_map_rejects_repeats_and_writes_nothing(spark, db):
     with pytest.raises(RepeatedLookupKey):
         jobs.build_region_map(fx.lookup_frame(spark, rows), db)
     assert not spark.catalog.tableExists(f"{db}.tv_region_map")
+
+
+def test_period_users_from_stored_sketches(spark, db):
+    rows = base_events()
+    jobs.full_backfill(spark, write_events(spark, rows), fx.lookup_frame(spark), db, START, day(10))
+    sessions = tables.read_table(spark, f"{db}.sessions").where(F.col("dt").between(day(2), day(7)))
+    labelled = sessions.withColumn(
+        "label", F.explode(F.array(F.col("tv_region"), F.when(F.col("tv_region") != "Non-UK", F.lit("UK"))))
+    ).where(F.col("label").isNotNull())
+    exact = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count_distinct("user_pseudo_id").alias("n")).collect()}
+    approx = {r["tv_region"]: r["users_approx"] for r in jobs.period_users(spark, db, day(2), day(7)).collect()}
+    assert approx == exact
