@@ -40,18 +40,29 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return read_table(spark, table, df.columns)
 
 
-def layout(df: DataFrame, partition_by: str, cluster_by: list[str]) -> DataFrame:
-    """Rows ranged on (date, cluster keys) over the shuffle partition count.
-
-    Each writer task holds a contiguous key range, so a date is written by
-    one task when small and split over several when large (no single-task
-    date), and rows of a date come out sorted by the cluster keys so Parquet
-    min/max statistics skip well.  The explicit partition count keeps
-    adaptive execution from merging the writers into one task.
+# Tables whose rows per date stay small at any volume (aggregates per day and
+# place or channel) are hashed on the date; large ones are range-partitioned.
+SMALL_PER_DATE = ("geo_daily", "geo_channel_daily", "user_sketches", "tv_region_map")
+
+
+def layout(df: DataFrame, partition_by: str, cluster_by: list[str], by_range: bool = True) -> DataFrame:
+    """Writer layout over the shuffle partition count, rows sorted by
+    (date, cluster keys) so Parquet min/max statistics skip well.
+
+    ``by_range``: each writer holds a contiguous key range, so a large date is
+    split over several tasks instead of one (costs a sampling pass).  Without
+    it each date goes whole to one task by hash, which suits tables with few
+    rows per date.  The explicit partition count keeps adaptive execution
+    from merging the writers into one task.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [partition_by, *cluster_by]
-    return df.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    spread = df.repartitionByRange(tasks, *keys) if by_range else df.repartition(tasks, partition_by)
+    return spread.sortWithinPartitions(*keys)
+
+
+def _small_per_date(table: str) -> bool:
+    return table.rsplit(".", 1)[-1] in SMALL_PER_DATE
 
 
 def replace_partitioned_table(
@@ -61,7 +72,7 @@ def replace_partitioned_table(
     sorted by ``cluster_by``."""
     spark = df.sparkSession
     ensure_namespace(spark, table)
-    laid_out = layout(df, partition_by, cluster_by)
+    laid_out = layout(df, partition_by, cluster_by, not _small_per_date(table))
     laid_out.write.mode("overwrite").partitionBy(partition_by).format("parquet").saveAsTable(table)
     return read_table(spark, table, df.columns)
 
@@ -113,7 +124,7 @@ def overwrite_partitions(df: DataFrame, table: str, cluster_by: list[str], parti
     """Replace the partitions of ``table`` for which ``df`` has rows; others stay."""
     spark = df.sparkSession
     order = _physical_order(spark, table)
-    laid_out = layout(df, partition_by, cluster_by).select(*order)
+    laid_out = layout(df, partition_by, cluster_by, not _small_per_date(table)).select(*order)
     with dynamic_partition_overwrite(spark):
         laid_out.write.insertInto(table, overwrite=True)
 

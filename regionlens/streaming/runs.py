@@ -1,9 +1,8 @@
 """Streaming queries as functions of ``(spark, data_dir)``.
 
 The raw events are landed below the shared folder as one folder per shard,
-in shard order (a month of shards per write), the way the daily delivery
-fills a bucket; the stream then consumes them a few hundred files per
-micro-batch until none are left.
+in shard order, the way the daily delivery fills a bucket; the stream then
+consumes them a trigger's worth of files per micro-batch until none are left.
 """
 
 from __future__ import annotations
@@ -18,14 +17,19 @@ from regionlens.sources import tables
 from regionlens.streaming import sessions as stream
 
 FILES_PER_TRIGGER = 160
+# Few state buckets per date: the standard runs hold little data per date.
+STATE_BUCKETS = 2
 
 
-def land_shards(spark: SparkSession, data_dir: str, landing: str) -> None:
-    """Copy the events below ``landing`` as ``shard=<yyyyMMdd>`` folders, month by month."""
+def land_shards(spark: SparkSession, data_dir: str, landing: str, shards_per_write: int = FILES_PER_TRIGGER) -> None:
+    """Copy the events below ``landing`` as ``shard=<yyyyMMdd>`` folders (one
+    file each), in shard order: consecutive slices of shards per write, so
+    file arrival order follows shard order across micro-batches."""
     events = runs.web_events(spark, data_dir)
-    months = sorted(r[0] for r in events.select(F.substring("shard", 1, 6)).distinct().collect())
-    for month in months:
-        part = events.where(F.substring("shard", 1, 6) == F.lit(month))
+    shards = sorted(r[0] for r in events.select("shard").distinct().collect())
+    for i in range(0, len(shards), shards_per_write):
+        lo, hi = shards[i], shards[min(i + shards_per_write, len(shards)) - 1]
+        part = events.where(F.col("shard").between(lo, hi))
         part.repartition("shard").write.mode("append").partitionBy("shard").parquet(landing)
 
 
@@ -34,7 +38,8 @@ def _run(spark: SparkSession, data_dir: str, sketches: bool = False) -> str:
     jobs.build_region_map(runs.region_map(spark, data_dir), db)
     landing = fresh_location(spark, "landing")
     land_shards(spark, data_dir, landing)
-    query = stream.start(spark, landing, db, fresh_location(spark, "stream-checkpoint"), FILES_PER_TRIGGER, True, sketches)
+    checkpoint = fresh_location(spark, "stream-checkpoint")
+    query = stream.start(spark, landing, db, checkpoint, FILES_PER_TRIGGER, True, sketches, STATE_BUCKETS)
     query.awaitTermination()
     return db
 

@@ -36,8 +36,9 @@ from regionlens.functions import channels
 from regionlens.sources import tables
 
 STATE_CLUSTER = ["session_id"]
-# Hash buckets per date in the session state.
-STATE_BUCKETS = 16
+# Hash buckets per date in the session state; size it so one bucket of a
+# date is a comfortable single write (a few hundred MB) at your volume.
+STATE_BUCKETS = 8
 SESSION_CLUSTER = ["tv_region", "session_id"]
 GEO_CLUSTER = ["tv_region", "city"]
 CHANNEL_CLUSTER = ["tv_region", "channel"]
@@ -130,9 +131,11 @@ def rebuild_dates(spark: SparkSession, db: str, dates: list, sketches: bool = Fa
         _write(reach.daily_user_sketches(written), names["user_sketches"], ["tv_region"], "date")
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, db: str, sketches: bool = False) -> None:
+def upsert_batch(
+    batch: DataFrame, batch_id: int, db: str, sketches: bool = False, buckets: int = STATE_BUCKETS
+) -> None:
     """The foreachBatch body: merge the batch into state, rebuild its dates."""
-    dates = merge_into_state(batch, batch_id, db)
+    dates = merge_into_state(batch, batch_id, db, buckets)
     if dates:
         rebuild_dates(batch.sparkSession, db, dates, sketches)
 
@@ -145,6 +148,7 @@ def start(
     files_per_trigger: int = 100,
     available_now: bool = True,
     sketches: bool = False,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Start maintaining ``db``'s tables from event files landing below
     ``landing_path`` (one folder per shard, in arrival order).
@@ -157,7 +161,7 @@ def start(
         .parquet(landing_path)
     )
     writer = events.writeStream.foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch, batch_id, db, sketches)
+        lambda batch, batch_id: upsert_batch(batch, batch_id, db, sketches, buckets)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
