@@ -14,7 +14,6 @@ import datetime as _dt
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def ensure_namespace(spark: SparkSession, table: str, location: str | None = None) -> None:

@@ -1,7 +1,6 @@
 """Hand-derived answers for sessions, geography, channels and rollups."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from regionlens import schemas
 from regionlens.functions import channels

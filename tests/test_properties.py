@@ -5,7 +5,7 @@ import datetime as _dt
 import pytest
 from pyspark.sql import functions as F
 
-from regionlens.operators import campaigns, channel_reports, reach, reports
+from regionlens.operators import campaigns, channel_reports, reports
 from regionlens.plans import runs
 from regionlens import schemas
 

@@ -1,9 +1,7 @@
 """Streaming maintenance equals the batch result, across restarts and replays."""
 
-import datetime as _dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from regionlens import schemas
 from regionlens.context import fresh_database
