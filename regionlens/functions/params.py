@@ -58,3 +58,10 @@ def has_repeated_key(params: Column | str) -> Column:
     """True when some key occurs more than once in the list (NULL list: false)."""
     keys = _params(params)["key"]
     return F.coalesce(F.size(F.array_distinct(keys)) < F.size(keys), F.lit(False))
+
+
+def has_int_param(params: Column | str, key: str) -> Column:
+    """True when some entry named ``key`` carries a non-NULL integer slot."""
+    params = _params(params)
+    found = F.exists(params, lambda p: (p["key"] == F.lit(key)) & p["value"]["int_value"].isNotNull())
+    return F.coalesce(found, F.lit(False))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionlens.functions.params import event_param, event_param_text
+from regionlens.functions.params import event_param, event_param_text, has_int_param
 
 SESSION_ID_KEY = "ga_session_id"
 ENGAGED_KEY = "session_engaged"
@@ -55,10 +55,10 @@ def engaged_text_frame(events: DataFrame, on_repeat: str = "fail") -> DataFrame:
     )
 
 
-def drop_sessionless(events: DataFrame, on_repeat: str = "fail") -> DataFrame:
-    """Raw events that carry an integer ``ga_session_id``, all columns unchanged."""
-    sid = event_param("event_params", SESSION_ID_KEY, "int_value", on_repeat)
-    return events.where(sid.isNotNull())
+def drop_sessionless(events: DataFrame) -> DataFrame:
+    """Raw events with a ``ga_session_id`` entry holding an integer, all columns
+    unchanged; a session id given only as text does not count."""
+    return events.where(has_int_param("event_params", SESSION_ID_KEY))
 
 
 def session_key(user: Column | str, sid: Column | str) -> Column:
