@@ -130,3 +130,14 @@ def test_row_order_does_not_matter(spark):
     a = rollups.geo_daily(rollups.classify(fx.events_frame(spark, rows), fx.lookup_frame(spark)))
     b = rollups.geo_daily(rollups.classify(fx.events_frame(spark, rows[::-1]).repartition(3), fx.lookup_frame(spark)))
     assert_same_rows(a.collect(), b.collect(), "order")
+
+
+def test_drop_sessionless_needs_an_integer_session_id(spark):
+    rows = [
+        fx.event(fx.D1, 1, "u", 1, "purchase", revenue=1.0),
+        fx.event(fx.D1, 2, "u", None, "purchase", revenue=2.0, extra_params=[("ga_session_id", ("5", None))]),
+        fx.event(fx.D1, 3, "u", None, "purchase", revenue=3.0),
+        ("20240401", 4_000_000, "purchase", "u", None, None, (4.0,), None, "20240401"),
+    ]
+    kept = event_ops.drop_sessionless(fx.events_frame(spark, rows)).collect()
+    assert [r["event_timestamp"] for r in kept] == [1_000_000]

@@ -25,3 +25,21 @@ def test_scan_reads_only_needed_fields(spark, sf001):
     plan = _plan(runs.late_arrivals(spark, sf001))
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "event_params" not in schema and "geo" not in schema
+
+
+def test_shard_folders_are_pruned(spark, tmp_path):
+    from tests import fixtures as fx
+
+    rows = [fx.event(fx.D1, i, "u", 1, shard=f"202404{i:02d}") for i in range(1, 9)]
+    path = str(tmp_path / "events")
+    fx.events_frame(spark, rows).write.partitionBy("shard").parquet(path)
+    df = scan_event_shards(spark, path, "20240403", "20240405")
+    plan = _plan(df)
+    assert "PartitionFilters" in plan and "shard" in plan.split("PartitionFilters")[1][:300]
+    assert df.count() == 3
+
+
+def test_sessions_aggregate_before_the_shuffle(spark, sf001):
+    plan = _plan(runs.sessionize(spark, sf001))
+    exchange = plan.index("Exchange")
+    assert "partial_max" in plan[exchange:] or "partial_count" in plan[exchange:]
