@@ -8,14 +8,22 @@ the values a daily run over the whole history uses: the history starts on
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regionlens import schemas
+from regionlens import reference_sql, schemas
+from regionlens.context import ensure_checkpoint_dir, fresh_database, fresh_location
+from regionlens.operators import audits, campaigns, channel_reports, reach, reports, rollups, sessions, trends
 from regionlens.operators import events as event_ops
-from regionlens.operators import rollups, sessions
+from regionlens.operators.regions import join_region_map
+from regionlens.plans import jobs
+from regionlens.plans.jobs import GEO_CLUSTER
 from regionlens.sources import events as event_source
+from regionlens.sources import files, tables
 from regionlens.sources.events import read_web_events
-from regionlens.sources.lookup import read_region_map
+from regionlens.sources.lookup import prepare_region_map, read_region_map
 
 HISTORY_START = "2024-04-01"
 RUN_DATE = "2025-06-30"
@@ -93,8 +101,6 @@ def first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_tv_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators.regions import join_region_map
-
     flat = event_ops.flatten_events(web_events(spark, data_dir))
     labelled = join_region_map(sessions.sessionize(flat), region_map(spark, data_dir))
     return labelled.select("dt", "session_id", "country", "region", "city", "tv_region")
@@ -137,7 +143,6 @@ def _materialized(frame: DataFrame) -> DataFrame:
     keys and sums); reading a written copy keeps the event pipeline from
     running once per branch, as reading the stored rollup table does.
     """
-    from regionlens.context import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(frame.sparkSession)
     return frame.checkpoint(eager=True)
@@ -155,98 +160,66 @@ def stored_geo_channel_daily(spark, data_dir):
 
 
 def uk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.uk_kpis(stored_geo_daily(spark, data_dir), *PERIOD)
 
 
 def region_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.region_league(stored_geo_daily(spark, data_dir), households_table(spark, data_dir), *PERIOD)
 
 
 def household_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.household_index(stored_geo_daily(spark, data_dir), households_table(spark, data_dir), "revenue", *PERIOD)
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.revenue_share(stored_geo_daily(spark, data_dir), *PERIOD)
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.top_cities(stored_geo_daily(spark, data_dir), "conversion_rate", *PERIOD, k=10)
 
 
 def region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.region_metrics(stored_geo_daily(spark, data_dir), *PERIOD)
 
 
 def city_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.city_table(stored_geo_daily(spark, data_dir), *PERIOD, search="", sort="revenue", k=400)
 
 
 def city_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.city_movers(stored_geo_daily(spark, data_dir), "sessions", *QUARTER, *PREVIOUS_QUARTER, k=10)
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.map_points(stored_geo_daily(spark, data_dir), region_map(spark, data_dir), "sessions", *PERIOD)
 
 
 def store_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reports
-
     return reports.store_markers(map_points(spark, data_dir), stores_table(spark, data_dir))
 
 
 def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import trends
-
     return trends.metric_trend(stored_geo_daily(spark, data_dir), "engagement_rate", "week", "tv_region", *PERIOD)
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import trends
-
     return trends.year_over_year(stored_geo_daily(spark, data_dir), "revenue", "month", "nation", *PERIOD)
 
 
 def period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import trends
-
     return trends.period_over_period(stored_geo_daily(spark, data_dir), "sessions", "week", "tv_region", *HALF_YEAR)
 
 
 def on_air(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import trends
-
     return trends.on_air(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), "transactions", "week", "tv_region", *PERIOD)
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import channel_reports
-
     return channel_reports.channel_mix(stored_geo_channel_daily(spark, data_dir), "sessions", *PERIOD)
 
 
 def tv_halo(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import channel_reports
-
     return channel_reports.tv_halo(stored_geo_channel_daily(spark, data_dir), "sessions", *HALO_PERIOD, *HALO_BASE)
 
 
@@ -256,38 +229,26 @@ CAMPAIGN_METRIC = "sessions"
 
 
 def flight_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import campaigns
-
     return campaigns.flight_cohorts(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
 
 
 def baseline_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import campaigns
-
     return campaigns.baseline_index(flight_cohorts(spark, data_dir))
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import campaigns
-
     return campaigns.campaign_uplift(flight_cohorts(spark, data_dir))
 
 
 def campaign_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import campaigns
-
     return campaigns.campaign_carryover(flight_cohorts(spark, data_dir))
 
 
 def incremental_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import campaigns
-
     return campaigns.incremental_volume(flight_cohorts(spark, data_dir))
 
 
 def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import campaigns
-
     return campaigns.flight_validation(flights_table(spark, data_dir), region_map(spark, data_dir))
 
 
@@ -299,77 +260,53 @@ def _sessions(spark, data_dir):
 
 
 def channel_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     return audits.channel_rule_coverage(_sessions(spark, data_dir))
 
 
 def unmapped_uk_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     return audits.unmapped_uk_cities(classified(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     return audits.late_arrivals(web_events(spark, data_dir))
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     return audits.duplicate_events(web_events(spark, data_dir))
 
 
 def region_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     return audits.region_map_audit(region_map(spark, data_dir))
 
 
 def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     cls = _materialized(classified(spark, data_dir))
     return audits.reconcile_rollups(rollups.geo_daily(cls), rollups.geo_channel_daily(cls))
 
 
 def geo_conflict_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     flat = event_ops.flatten_events(web_events(spark, data_dir))
     return audits.geo_conflict_sessions(sessions.sessioned(flat))
 
 
 def midnight_split_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     return audits.midnight_split_sessions(_sessions(spark, data_dir))
 
 
 def null_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     return audits.null_user_activity(event_ops.flatten_events(web_events(spark, data_dir)))
 
 
 def exact_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reach
-
     cls = _materialized(classified(spark, data_dir))
     return reach.exact_period_users(cls, rollups.geo_daily(cls), *PERIOD)
 
 
 def approx_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reach
-
     return reach.approx_period_users(reach.daily_user_sketches(classified(spark, data_dir)), *PERIOD)
 
 
 def approx_city_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import reach
-
     return reach.approx_city_users(classified(spark, data_dir))
 
 
@@ -409,7 +346,6 @@ _REFERENCE_PARAMS = {
 
 def reference(name: str) -> str:
     """The reference SQL of the standard run ``name`` (DuckDB dialect)."""
-    from regionlens import reference_sql
 
     jobs_sql = reference_for_jobs(name)
     if jobs_sql is not None:
@@ -431,21 +367,14 @@ def _events_path(data_dir: str) -> str:
 
 
 def _db(spark: SparkSession, label: str) -> str:
-    from regionlens.context import fresh_database
-
     return fresh_database(spark, label)
 
 
 def build_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.plans import jobs
-
     return jobs.build_region_map(region_map(spark, data_dir), _db(spark, "lookup"))
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.sources import tables
-    from regionlens.sources.lookup import prepare_region_map
-
     lookup, _ = prepare_region_map(region_map(spark, data_dir))
     name = f"{_db(spark, 'lookup')}.tv_region_map"
     tables.replace_table(lookup, name)
@@ -453,11 +382,6 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from regionlens.plans.jobs import GEO_CLUSTER
-    from regionlens.sources import tables
-
     geo = stored_geo_daily(spark, data_dir)
     name = f"{_db(spark, 'rollup')}.geo_daily"
     tables.replace_partitioned_table(geo.where(F.col("date") < F.lit(CUT_DATE).cast("date")), name, GEO_CLUSTER)
@@ -465,11 +389,6 @@ def replace_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from regionlens.plans.jobs import GEO_CLUSTER
-    from regionlens.sources import tables
-
     geo = stored_geo_daily(spark, data_dir)
     name = f"{_db(spark, 'rollup')}.geo_daily"
     tables.replace_partitioned_table(geo.where(F.col("date") < F.lit(CUT_DATE).cast("date")), name, GEO_CLUSTER)
@@ -478,38 +397,27 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.plans import jobs
-
     db = _db(spark, "backfill")
     return jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, RUN_DATE)
 
 
 def refresh_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.plans import jobs
-
     db = _db(spark, "refresh")
     jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, EARLIER_RUN_DATE)
     return jobs.refresh_recent(spark, _events_path(data_dir), db, RUN_DATE)
 
 
 def session_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.plans import jobs
-
     db = _db(spark, "sessions")
     jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, EARLIER_RUN_DATE)
     return jobs.session_table_refresh(spark, _events_path(data_dir), db, RUN_DATE)
 
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.plans import jobs
-
     return jobs.event_quarantine(web_events(spark, data_dir), _db(spark, "quality"))
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.context import fresh_location
-    from regionlens.sources import files
-
     report = region_metrics(spark, data_dir)
     path = fresh_location(spark, "region-metrics-csv")
     files.export_csv(report, path)
@@ -517,9 +425,6 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.context import fresh_location
-    from regionlens.sources import files
-
     report = city_table(spark, data_dir).orderBy("rank")
     path = fresh_location(spark, "city-table-csv")
     files.export_csv(report, path, single_file=True)
@@ -527,18 +432,12 @@ def city_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_flights_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.context import fresh_location
-    from regionlens.sources import files
-
     path = fresh_location(spark, "flights-json")
     files.export_flights_json(flights_table(spark, data_dir), path)
     return files.import_flights_json(spark, path)
 
 
 def load_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.context import fresh_location
-    from regionlens.sources import files
-
     path = fresh_location(spark, "households-csv")
     files.export_csv(households_table(spark, data_dir), path)
     return files.load_households(spark, path)
@@ -549,20 +448,15 @@ def _shards(lo: str, hi: str) -> str:
 
 
 def _day_before(day: str) -> str:
-    import datetime as _dt
-
     return (_dt.date.fromisoformat(day) - _dt.timedelta(days=1)).isoformat()
 
 
 def _window_start(as_of: str, days: int = 4) -> str:
-    import datetime as _dt
-
     return (_dt.date.fromisoformat(as_of) - _dt.timedelta(days=days)).isoformat()
 
 
 def _refreshed(name: str, date_column: str) -> str:
     """Old rows before the refresh window plus the window recomputed."""
-    from regionlens import reference_sql
 
     first = _window_start(RUN_DATE)
     older = reference_sql.render(
@@ -581,7 +475,6 @@ def _refreshed(name: str, date_column: str) -> str:
 
 def reference_for_jobs(name: str) -> str | None:
     """Reference SQL of the job and sink runs, or None when there is none."""
-    from regionlens import reference_sql
 
     backfill_filter = _shards(HISTORY_START, _day_before(RUN_DATE))
     cut = f"date >= {_d(CUT_DATE)}"
@@ -611,6 +504,4 @@ def reference_for_jobs(name: str) -> str | None:
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from regionlens.operators import audits
-
     return audits.lookup_coverage(classified(spark, data_dir))
