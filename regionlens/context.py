@@ -42,10 +42,20 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = tempfile.mkdtemp(prefix="regionlens-")
         spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
+        context = _context(spark)
+        if context is not None:
+            context.setCheckpointDir(current)
     return current.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, never used path below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -62,6 +72,7 @@ def fresh_database(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``Dataset.checkpoint`` write below the shared folder."""
     folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
+    context = _context(spark)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{folder}/rdd-checkpoints")
     return folder
