@@ -246,6 +246,14 @@ def remap_and_refresh(
     return refresh_recent(spark, events_path, db, as_of, days)
 
 
+def exact_users(spark: SparkSession, db: str, start, end) -> DataFrame:
+    """Exact distinct users and sessions per TV region and for the UK over a
+    period, read from the stored session table (pruned to the period's date
+    partitions), beside the over-counting sum of stored rollup users."""
+    sessions = _read_sessions(spark, db).where(F.col("dt").between(_day(start), _day(end)))
+    return reach.exact_period_users(sessions, _read_geo(spark, db), start, end)
+
+
 def period_users(spark: SparkSession, db: str, start, end) -> DataFrame:
     """Estimated distinct users per TV region and for the UK over any period,
     from the stored per-day sketches (a union of a few kilobytes per day)."""

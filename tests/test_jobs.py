@@ -182,3 +182,13 @@ def test_period_users_from_stored_sketches(spark, db):
     exact = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count_distinct("user_pseudo_id").alias("n")).collect()}
     approx = {r["tv_region"]: r["users_approx"] for r in jobs.period_users(spark, db, day(2), day(7)).collect()}
     assert approx == exact
+
+
+def test_exact_users_from_stored_tables(spark, db):
+    from regionlens.operators.reach import exact_period_users
+
+    rows = base_events()
+    jobs.full_backfill(spark, write_events(spark, rows), fx.lookup_frame(spark), db, START, day(10))
+    classified = classify(fx.events_frame(spark, rows), fx.lookup_frame(spark))
+    expected = exact_period_users(classified, geo_daily(classified), day(1), day(6)).collect()
+    assert_same_rows(jobs.exact_users(spark, db, day(1), day(6)).collect(), expected, "exact users")
