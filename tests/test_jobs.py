@@ -192,3 +192,20 @@ def test_exact_users_from_stored_tables(spark, db):
     classified = classify(fx.events_frame(spark, rows), fx.lookup_frame(spark))
     expected = exact_period_users(classified, geo_daily(classified), day(1), day(6)).collect()
     assert_same_rows(jobs.exact_users(spark, db, day(1), day(6)).collect(), expected, "exact users")
+
+
+def test_command_line_backfill_and_refresh(spark, db, tmp_path):
+    from regionlens.plans import cli
+
+    rows = base_events()
+    events = write_events(spark, rows)
+    lookup = str(tmp_path / "lookup")
+    fx.lookup_frame(spark).write.parquet(lookup)
+    assert cli.main(["backfill", "--events", events, "--lookup", lookup, "--db", db,
+                     "--start", START.isoformat(), "--as-of", day(6).isoformat()]) == 0
+    assert cli.main(["refresh", "--events", events, "--db", db, "--as-of", day(9).isoformat()]) == 0
+    got = tables.read_table(spark, f"{db}.geo_daily", schemas.GEO_DAILY_COLUMNS).collect()
+    first = day(5)
+    expected = [r for r in expected_geo(spark, rows, lambda r: shard_date(r) <= day(5)) if r["date"] < first]
+    expected += expected_geo(spark, rows, lambda r: in_window(r, first, day(9)))
+    assert_same_rows(got, expected, "command line")
