@@ -254,6 +254,12 @@ def exact_users(spark: SparkSession, db: str, start, end) -> DataFrame:
     return reach.exact_period_users(sessions, _read_geo(spark, db), start, end)
 
 
+def city_reach(spark: SparkSession, db: str) -> DataFrame:
+    """Estimated distinct users per UK city and month over the stored session
+    table: one pass over sessions, never over raw events."""
+    return reach.approx_city_users(_read_sessions(spark, db))
+
+
 def period_users(spark: SparkSession, db: str, start, end) -> DataFrame:
     """Estimated distinct users per TV region and for the UK over any period,
     from the stored per-day sketches (a union of a few kilobytes per day)."""

@@ -141,3 +141,17 @@ def test_drop_sessionless_needs_an_integer_session_id(spark):
     ]
     kept = event_ops.drop_sessionless(fx.events_frame(spark, rows)).collect()
     assert [r["event_timestamp"] for r in kept] == [1_000_000]
+
+
+def test_city_reach_of_anonymous_only_city_is_zero(spark):
+    from regionlens.operators import reach
+
+    rows = [
+        fx.event(fx.D1, 1, None, 3, geo=(fx.UK, "England", "Leeds")),
+        fx.event(fx.D1, 2, "u1", 4, geo=(fx.UK, "England", "Durham")),
+        fx.event(fx.D1, 3, "u2", 4, geo=(fx.UK, "England", "Durham")),
+        fx.event(fx.D2, 4, "u1", 5, geo=(fx.UK, "England", "Durham")),
+    ]
+    classified = rollups.classify(fx.events_frame(spark, rows), fx.lookup_frame(spark))
+    got = {r["city"]: r["users_approx"] for r in reach.approx_city_users(classified).collect()}
+    assert got == {"Leeds": 0, "Durham": 2}
