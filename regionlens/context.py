@@ -32,20 +32,30 @@ def local_session(app: str = "regionlens", cores: str = "*", shuffle_partitions:
     return builder.getOrCreate()
 
 
+# Folders made for applications whose session names no shared folder.
+_FALLBACK_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, named by ``spark.checkpoint.dir``.
 
-    Jobs write their tables and lineage cuts beneath it.  When the session has
-    no such setting (a laptop or a test), a fresh folder is made and set.
+    Jobs write their tables and lineage cuts beneath it.  Without that
+    setting, the checkpoint folder already set on the SparkContext is used;
+    failing both (a laptop or a test), one fresh folder per application is
+    made and set as the checkpoint folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="regionlens-")
-        spark.conf.set("spark.checkpoint.dir", current)
-        context = _context(spark)
+    if current:
+        return current.rstrip("/")
+    context = _context(spark)
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    app = context.applicationId if context is not None else "session"
+    if app not in _FALLBACK_DIRS:
+        _FALLBACK_DIRS[app] = tempfile.mkdtemp(prefix="regionlens-")
         if context is not None:
-            context.setCheckpointDir(current)
-    return current.rstrip("/")
+            context.setCheckpointDir(_FALLBACK_DIRS[app])
+    return _FALLBACK_DIRS[app]
 
 
 def _context(spark: SparkSession):
