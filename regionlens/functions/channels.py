@@ -85,15 +85,20 @@ def channel_rule(ts: Column | str) -> Column:
     return expr.otherwise(F.lit(11))
 
 
-def channel(ts: Column | str) -> Column:
-    """Channel label of a first-touch struct ``(src, med, gclid)``; NULL struct is Direct."""
+def channel_of(source: Column, medium: Column, gclid: Column) -> Column:
+    """Channel label from separate source, medium and click id columns."""
     expr = None
-    for number, condition in rule_conditions(*_touch_fields(ts)):
+    for number, condition in rule_conditions(source, medium, gclid):
         label = F.lit(RULE_LABELS[number])
         expr = F.when(condition, label) if expr is None else expr.when(condition, label)
     return expr.otherwise(F.lit(RULE_LABELS[11]))
 
 
+def channel(ts: Column | str) -> Column:
+    """Channel label of a first-touch struct ``(src, med, gclid)``; NULL struct is Direct."""
+    return channel_of(*_touch_fields(ts))
+
+
 def rule_label(rule: Column | str) -> Column:
     """Label of a rule number column."""
     rule = F.col(rule) if isinstance(rule, str) else rule

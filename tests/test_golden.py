@@ -1,6 +1,7 @@
 """Hand-derived answers for sessions, geography, channels and rollups."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from regionlens import schemas
 from regionlens.functions import channels
@@ -38,6 +39,13 @@ def test_channel_cases(spark):
         assert (r["got_rule"], r["got"]) == (r["rule"], r["label"])
 
 
+def test_channel_of_separate_columns(spark):
+    df = spark.createDataFrame([(s, m, g, label) for s, m, g, _, label in fx.TRAFFIC_CASES],
+                               "src string, med string, gclid string, label string")
+    out = df.select(channels.channel_of(F.col("src"), F.col("med"), F.col("gclid")).alias("got"), "label").collect()
+    assert all(r["got"] == r["label"] for r in out)
+
+
 def test_no_touch_is_direct(spark):
     df = spark.createDataFrame([(None,)], "ts struct<src:string,med:string,gclid:string>")
     assert df.select(channels.channel("ts")).first()[0] == "Direct"
