@@ -23,6 +23,7 @@ from regionlens.llm.batches import add_text_columns
 SPACE = "▁"  # marks a space, and thereby the start of a word
 # Words and pairs remembered by one worker before it starts anew.
 MAX_WORDS = 1 << 19
+_NEVER = float("-inf")
 
 
 class Pieces:
@@ -36,6 +37,7 @@ class Pieces:
         special = {i for i in numbers if source.is_control(i) or source.is_unknown(i)}
         bytes_ = {int(source.id_to_piece(i)[3:5], 16): i for i in numbers if source.is_byte(i)}
         self.number = {source.id_to_piece(i): i for i in numbers if i not in special and not source.is_byte(i)}
+        self._names = {i: piece for piece, i in self.number.items()}
         self._score = {piece: source.get_score(i) for piece, i in self.number.items()}
         self._byte = [bytes_[b] for b in range(256)]
         lengths: dict[str, set[int]] = {}
@@ -51,7 +53,8 @@ class Pieces:
         # A line break that no piece holds ends a word as well.
         breaks = "" if any("\n" in piece for piece in self.number) else "\n"
         self._word = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n")
-        self._apart: dict[tuple[str, str], bool] = {}
+        self._packed = {piece: np.int32(i).tobytes() for piece, i in self.number.items()}
+        self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
 
     def encode(self, found: list[bytes]) -> list[bytes]:
@@ -71,50 +74,61 @@ class Pieces:
         return b"".join(map(self.surface.__getitem__, numbers.tolist()))[1:]
 
     def _learn(self, words: list[str]) -> None:
-        before, last = "", [""]  # last[i]: the piece that ends the encoding of the first i characters
+        # For each length of prefix, the number of the piece that ends its encoding, and the encoding.
+        before, last, encoded = "", [-1], [b""]
+        number, lengths, packed = self.number, self._lengths, self._packed
         for word in words:
-            shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1 :]
+            shared = 0
+            for one, other in zip(before, word):
+                if one != other:
+                    break
+                shared += 1
+            del last[shared + 1 :], encoded[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self._ending(word, end, last))
-            path, end = [], len(word)
-            while end:
-                path.append(last[end])
-                end -= len(last[end])
-            self._known[word] = np.array([i for piece in reversed(path) for i in self._numbers(piece)], np.int32).tobytes()
+                for length in lengths.get(word[end - 2 : end], ()) if end > 1 else ():
+                    if length > end:
+                        continue
+                    piece = word[end - length : end]
+                    own = number.get(piece)
+                    if own is not None and self._stay_apart(last[end - length], own, piece):
+                        break
+                else:
+                    piece = word[end - 1]
+                    own, length = number.get(piece, -2), 1
+                last.append(own)
+                encoded.append(encoded[end - length] + (packed.get(piece) or self._as_bytes(piece)))
+            self._known[word] = encoded[-1]
             before = word
 
-    def _ending(self, word: str, end: int, last: list[str]) -> str:
-        for length in self._lengths.get(word[end - 2 : end], ()) if end > 1 else ():
-            if length <= end:
-                piece = word[end - length : end]
-                if piece in self._score and self._stay_apart(last[end - length], piece):
-                    return piece
-        return word[end - 1]
+    def _stay_apart(self, left: int, right: int, piece: str) -> bool:
+        """Whether ``piece`` (number ``right``) may follow piece ``left``.
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        known = self._apart.get((left, right))
+        A negative ``left`` is the start of the word, or a character that is
+        no piece; trained models hold no piece with such a character.
+        """
+        key = (left + 1) << 32 | right
+        known = self._apart.get(key)
         if known is None:
-            known = self._merge(left + right) == [piece for piece in (left, right) if piece]
-            self._apart[left, right] = known
+            before = self._names[left] if left >= 0 else ""
+            known = self._apart[key] = self._merge(before + piece) == [part for part in (before, piece) if part]
         return known
 
     def _merge(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, the leftmost first, until none is left."""
-        parts = list(text)
-        while True:
-            best, at = None, 0
-            for i in range(len(parts) - 1):
-                score = self._score.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
+        parts, score = list(text), self._score
+        scores = [score.get(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > _NEVER:
+            at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def _numbers(self, piece: str) -> list[int]:
-        number = self.number.get(piece)
-        return [number] if number is not None else [self._byte[b] for b in piece.encode()]
+            del scores[at]
+            if at:
+                scores[at - 1] = score.get(parts[at - 1] + parts[at], _NEVER)
+            if at < len(scores):
+                scores[at] = score.get(parts[at] + parts[at + 1], _NEVER)
+        return parts
+
+    def _as_bytes(self, character: str) -> bytes:
+        return np.array([self._byte[b] for b in character.encode()], np.int32).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
