@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regionlens.llm import embeddings, mixing, pieces, quality, simhash, tokens
+from regionlens.llm import embeddings, mixing, pieces, quality, simhash, substrings, tokens
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,18 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.find_near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cutting repeated passages of 200 bytes leaves of every document."""
+    cut = substrings.remove_repeats(_documents(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
