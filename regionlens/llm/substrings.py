@@ -9,12 +9,16 @@ Neighbouring strings that choose the same suffix form a run, one row to sort.
 Sampled splitters deal the rows by their suffix's first bytes into ranges,
 which are sorted by these bytes, then by the run's whole content.  Runs with
 equal content repeat throughout.  Where only the suffix's start agrees, and at
-the ends of a range, every single string of the run is sorted and compared in
-the same way.  Strings are compared by 64-bit hashes.
+the ends of a range, the run is cut into groups of eight strings, counted from
+its suffix.  The strings of a group have all but seven bytes on either side in
+common, so the groups are sorted and compared in the same way, and what is
+still open is compared string by string.  Stretches of text are compared by
+64-bit hashes.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,6 +89,48 @@ def runs(text: bytes, length: int, piece: int = PIECE) -> Iterator[tuple[np.ndar
         yield first + begin, end - first, least[first], hashes.between(first, end + length - 1)
 
 
+def groups(text: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Groups of strings from runs: first start, number, common hash, bytes before and after it.
+
+    The two last hold seven bytes each, those that no string of the group has
+    as zero, and the place of the first and last string in the group on top.
+    """
+    hashes, width = Hashes(text), length - GRAM + 1
+    grams = hashes.every(GRAM)
+    suffix = np.array([start + int(grams[start : start + width].argmin()) for start in starts.tolist()])
+    top, low = (suffix - starts) // 8, (suffix - starts - counts + 1) // 8
+    many = top - low + 1
+    run = np.repeat(np.arange(len(starts)), many)
+    zero = suffix[run] - 8 * (top[run] - _within(many)) - 7  # start of the group's first string, were it whole
+    first = np.maximum(starts[run], zero) - zero
+    last = np.minimum((starts + counts)[run] - 1, zero + 7) - zero
+    before, after = (place.astype(np.uint64) << np.uint64(56) for place in (first, last))
+    for i in range(7):
+        shift = np.uint64(8 * i)
+        before |= np.where(i >= first, text[np.maximum(zero + i, 0)], 0).astype(np.uint64) << shift
+        after |= np.where(i < last, text[np.minimum(zero + length + i, len(text) - 1)], 0).astype(np.uint64) << shift
+    return zero + first, last - first + 1, hashes.between(zero + 7, zero + length), before, after
+
+
+def strings(common: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each string of some groups: the row of its group, and its hash."""
+    top = np.uint64(56)
+    first, last = ((side >> top).astype(np.int64) for side in (before, after))
+    many = last - first + 1
+    row = np.repeat(np.arange(len(common)), many)
+    place = (first[row] + _within(many)).astype(np.uint64)
+    inner = (np.uint64(1) << place * np.uint64(8)) - np.uint64(1)
+    seven = (np.uint64(1) << top) - np.uint64(1)
+    found = _mixed(common[row] + place)
+    found = _mixed(found ^ _mixed((before[row] & seven & ~inner) + np.uint64(1)))
+    return row, _mixed(found + _mixed((after[row] & inner) + np.uint64(2)))
+
+
+def _within(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each count in turn."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def with_neighbours(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple]:
     """Sorted rows, whether each equals the row before and after in each column, and the range's first and last row."""
     held, before = None, None
@@ -120,6 +166,8 @@ def repeated_spans(docs: DataFrame, length: int, piece: int = PIECE) -> DataFram
     ``doc`` and ``size`` must be equal; each counts by itself.
     """
 
+    place_n = ["doc", "size", "start", "n"]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
@@ -149,19 +197,36 @@ def repeated_spans(docs: DataFrame, length: int, piece: int = PIECE) -> DataFram
         for batch in batches:
             for doc, size, packed, some in zip(*(column.to_pylist() for column in batch.columns)):
                 text = np.frombuffer(_unpacked(packed, size), np.uint8)
-                for run in some:
-                    start, n = run["start"], run["n"]
-                    strings = Hashes(text[start : start + n + length - 1]).every(length)
-                    columns = [strings.view(np.int64), np.full(n, doc), np.full(n, size, np.int32), np.arange(start, start + n, dtype=np.int32)]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["string", "doc", "size", "start"])
+                some = np.array(sorted((run["start"], run["n"]) for run in some))
+                for part in np.split(some, np.flatnonzero(np.diff(some[:, 0] // piece)) + 1):
+                    begin = part[0, 0]
+                    start, n, *keys = groups(text[begin : part[-1].sum() + length - 1], part[:, 0] - begin, part[:, 1], length)
+                    columns = [key.view(np.int64) for key in keys]
+                    columns += [np.full(len(n), doc), np.full(len(n), size, np.int32), (start + begin).astype(np.int32), n.astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["common", "before", "after", *place_n])
+
+    def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Groups that repeat, and the single strings of those that may in part."""
+        for rows, same, ends in with_neighbours(batches, ["common", "before", "after"]):
+            (core_a, core_b), whole_a, whole_b = same[0], *(np.logical_and.reduce([s[i] for s in same]) for i in (0, 1))
+            whole = whole_a | whole_b
+            partly = (core_a & ~whole_a) | (core_b & ~whole_b) | ends.any(axis=0)
+            known = pa.RecordBatch.from_arrays([pa.nulls(rows.num_rows, pa.int64()), *rows.columns[3:]], names=["string", *place_n])
+            yield known.filter(pa.array(whole))
+            open_ = rows.filter(pa.array(partly))
+            row, string = strings(*(open_.column(i).to_numpy().view(np.uint64) for i in range(3)))
+            of = open_.select(["doc", "size"]).take(pa.array(row))
+            start = open_.column("start").to_numpy()[row] + _within(open_.column("n").to_numpy())
+            columns = [pa.array(string.view(np.int64)), *of.columns, pa.array(start.astype(np.int32)), pa.array(np.ones(len(row), np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["string", *place_n])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Strings that repeat, and the first and last of the range."""
         for rows, ((before, after),), ends in with_neighbours(batches, ["string"]):
             end = ends.any(axis=0)
             string = pa.array(rows.column(0).to_numpy(), mask=~end)
-            yield pa.RecordBatch.from_arrays([string, *rows.columns[1:]], names=rows.schema.names).filter(
-                pa.array(before | after | end)
-            )
+            columns = [string, *rows.columns[1:], pa.array(before | after)]
+            yield pa.RecordBatch.from_arrays(columns, names=["string", *place_n, "repeats"]).filter(pa.array(before | after | end))
 
     order = ["lead", "content", "doc", "start"]
     place = "doc bigint, size int, start int"
@@ -174,14 +239,26 @@ def repeated_spans(docs: DataFrame, length: int, piece: int = PIECE) -> DataFram
         .checkpoint()
     )
     some = marked.where("partly").groupBy("doc", "size").agg(F.collect_set(F.struct("start", "n")).alias("some"))
-    strings = packed_texts(docs).join(some, ["doc", "size"]).select("doc", "size", "packed", "some").mapInArrow(split, f"string bigint, {place}")
+    place_kinds = "doc bigint, size int, start int, n int"
+    order = ["common", "before", "after", "doc", "start"]
+    grouped = (
+        packed_texts(docs)
+        .join(some, ["doc", "size"])
+        .select("doc", "size", "packed", "some")
+        .mapInArrow(split, f"common bigint, before bigint, after bigint, {place_kinds}")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(compare_groups, f"string bigint, {place_kinds}")
+        .checkpoint()
+    )
     order = ["string", "doc", "start"]
-    matched = strings.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(match, f"string bigint, {place}").checkpoint()
+    single = grouped.where("string is not null").repartitionByRange(*order).sortWithinPartitions(*order)
+    single = single.mapInArrow(match, f"string bigint, {place_kinds}, repeats boolean").checkpoint()
     # First and last strings of the ranges, two for each, are compared across the ranges.
-    ends = matched.where("string is not null")
+    ends = single.where("string is not null")
     across = ends.groupBy("string").count().where("count > 1")
-    single = matched.where("string is null").unionByName(ends.join(across, "string", "left_semi"))
-    return marked.where("whole").select("doc", "size", "start", "n").union(single.select("doc", "size", "start", F.lit(1)))
+    found = [marked.where("whole"), grouped.where("string is null"), single.where("repeats"), ends.join(across, "string", "left_semi")]
+    return functools.reduce(DataFrame.union, (part.select(*place_n) for part in found))
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
