@@ -96,3 +96,29 @@ def plan_mix(
         taken.cast("long").alias("taken"),
         F.try_divide(F.col("done"), F.col("target")).alias("finish"),
     )
+
+
+def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", n_chars: str = "n_chars", **options) -> DataFrame:
+    """The mixed documents, in the order of their virtual finish times.
+
+    A document served twice gives two rows; one at the cut keeps its first
+    words.  Takes the options of ``plan_mix``, and expects unique keys.
+    """
+    plan = plan_mix(docs, key=key, text=text, **options).where("taken > 0")
+    servings = F.transform(
+        F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1),
+        lambda i: F.struct(
+            (F.col("finish") + i * F.col("source_size") / F.col("target")).alias("finish"),
+            F.least(F.col("size"), F.col("taken") - i * F.col("size")).alias("words"),
+        ),
+    )
+    plan = plan.select(F.col(key).alias("_key"), F.col("size").alias("_size"), F.explode(servings).alias("_serving"))
+    served = docs.join(plan, docs[f"`{key}`"] == plan["_key"])
+    space = r"[\x20\x09-\x0D]"
+    parts = F.split(text, rf"(?<=[^\x20\x09-\x0D])(?={space})")
+    words = F.col("_serving.words")
+    first = F.array_join(F.slice(parts, F.lit(1), words.cast("int")), "")
+    served = served.withColumn(text, F.when(words < F.col("_size"), first).otherwise(F.col(text)))
+    if n_chars in docs.columns:
+        served = served.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
+    return served.sort("_serving.finish", "_key").select(*[f"`{name}`" for name in docs.columns])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.llm import embeddings, mixing, pieces, quality, simhash, substrings, tokens
+from regionlens.llm import embeddings, language_model, licenses, mixing, pieces, quality, simhash, substrings, tokens
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.judge(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.find_licenses(_documents(spark, data_dir))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(_documents(spark, data_dir), held_out)

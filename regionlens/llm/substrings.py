@@ -327,3 +327,19 @@ def _joined(starts: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
     starts, ends = starts[order], np.maximum.accumulate((starts + lengths)[order])
     new = np.flatnonzero(np.r_[True, starts[1:] > ends[:-1]])
     return list(zip(starts[new].tolist(), ends[np.r_[new[1:] - 1, len(ends) - 1]].tolist()))
+
+
+def cut_documents(docs: DataFrame, length: int = 200, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
+    """``docs`` with repeated strings cut from its texts, and the number of characters renewed.
+
+    A character that a cut leaves in part goes as well.  All rows and columns
+    stay; a text may end up empty.
+    """
+    rest = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != text])
+    cut = remove_repeats(docs.select(rest.alias("row"), docs[f"`{text}`"].alias("text")), length, "row")
+    kept = F.col("kept").cast("string")
+    whole = F.when(F.size("removed") > 0, F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit(""))).otherwise(kept)
+    found = cut.select("row.*", whole.alias(text))
+    if n_chars in docs.columns:
+        found = found.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
+    return found.select(*[f"`{name}`" for name in docs.columns])
