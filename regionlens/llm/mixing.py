@@ -9,6 +9,7 @@ target exceeds its size is served a second time from its start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from regionlens.context import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Documents per group of the running count; groups are summed before they are counted through.
-GROUP_ROWS = 20_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: int) -> DataFrame:
@@ -71,7 +70,8 @@ def plan_mix(
         F.coalesce(F.regexp_count(docs[f"`{text}`"], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(docs[f"`{key}`"].cast("string"), F.lit(seed)), 1).alias("turn"),
     ).checkpoint()
-    groups = max(1, rows.count() // GROUP_ROWS)
+    # Groups are summed, then counted through: as many groups as rows in each, so that neither grows large.
+    groups = 1 + math.isqrt(rows.count())
     rows = rows.withColumn("part", F.floor(F.col("turn") / F.lit(2.0**63) * groups))
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     sizes = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))

@@ -22,8 +22,7 @@ def targets(sizes, weights=(5, 2, 1), share=1.5):
     return found
 
 
-def test_mix_reaches_its_targets(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "GROUP_ROWS", 5)
+def test_mix_reaches_its_targets(spark):
     rows = documents()
     docs = spark.createDataFrame(rows, SCHEMA)
     found = mixing.plan_mix(docs).collect()
