@@ -27,12 +27,12 @@ PHASES = ("baseline", "flight", "carryover")
 
 
 def unique_flights(flights: DataFrame) -> DataFrame:
-    """Identical repeated flight rows count once; NULL day counts take the defaults."""
-    return flights.distinct().select(
+    """Flights with default day counts filled in; rows then equal count once."""
+    return flights.select(
         "flight_id", "start_date", "end_date", "test_regions", "control_regions",
         F.coalesce("baseline_days", F.lit(DEFAULT_BASELINE_DAYS)).alias("baseline_days"),
         F.coalesce("carryover_days", F.lit(DEFAULT_CARRYOVER_DAYS)).alias("carryover_days"),
-    )
+    ).distinct()
 
 
 def _in_both() -> F.Column:
@@ -82,9 +82,18 @@ def flight_validation(flights: DataFrame, region_map: DataFrame) -> DataFrame:
     )
 
 
-def flight_cohorts(geo: DataFrame, flights: DataFrame, metric: str) -> DataFrame:
+def _per_flight(cohorts: DataFrame) -> list[str]:
+    """Keys of one flight: its whole definition where the cohorts carry it, since ids may repeat."""
+    return ["flight_id", *(["flight"] if "flight" in cohorts.columns else [])]
+
+
+def flight_cohorts(geo: DataFrame, flights: DataFrame, metric: str, keep_flight: bool = False) -> DataFrame:
     """Daily test and control totals per usable flight, tagged by phase.
 
+    Different flights under one id give rows of their own.  ``keep_flight``
+    adds each row's flight definition as ``flight``, by which the functions
+    below tell such flights apart.
+
     Dates run from the baseline start to the carryover end, clipped to the
     first and last dates of ``geo``; a day without rows is 0.
     """
@@ -93,12 +102,14 @@ def flight_cohorts(geo: DataFrame, flights: DataFrame, metric: str) -> DataFrame
     daily = geo.groupBy("date", "tv_region").agg(F.sum(value).alias("_v"))
     bounds = geo.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     usable = usable_flights(flights)
+    usable = usable.withColumn("flight", F.struct(*usable.columns))
     if bounds["lo"] is None:
-        return _empty_cohorts(usable)
+        empty = _empty_cohorts(usable)
+        return empty if keep_flight else empty.drop("flight")
     lo = F.greatest(F.date_sub("start_date", F.col("baseline_days")), F.lit(bounds["lo"]))
     hi = F.least(F.date_add("end_date", F.col("carryover_days")), F.lit(bounds["hi"]))
     days = usable.where(lo <= hi).select(
-        "flight_id", "start_date", "end_date", "test_regions", "control_regions",
+        "flight_id", "flight", "start_date", "end_date", "test_regions", "control_regions",
         F.explode(F.sequence(lo, hi)).alias("date"),
     )
     phase = (
@@ -107,37 +118,36 @@ def flight_cohorts(geo: DataFrame, flights: DataFrame, metric: str) -> DataFrame
         .otherwise("carryover")
     )
     cohort_days = days.select(
-        "flight_id", "date", phase.alias("phase"),
+        "flight_id", "flight", "date", phase.alias("phase"),
         F.explode(F.array(
             F.struct(F.lit("test").alias("cohort"), F.array_distinct("test_regions").alias("regions")),
             F.struct(F.lit("control").alias("cohort"), F.array_distinct("control_regions").alias("regions")),
         )).alias("_c"),
-    ).select("flight_id", "date", "phase", F.col("_c.cohort").alias("cohort"), F.col("_c.regions").alias("regions"))
+    ).select("flight_id", "flight", "date", "phase", F.col("_c.cohort").alias("cohort"), F.col("_c.regions").alias("regions"))
     per_region = cohort_days.select(
-        "flight_id", "cohort", "date", "phase", F.explode("regions").alias("tv_region")
+        "flight_id", "flight", "cohort", "date", "phase", F.explode("regions").alias("tv_region")
     )
     joined = per_region.join(daily, ["date", "tv_region"], "left")
     total = F.coalesce(F.sum("_v"), F.lit(0))
     value_out = F.round(total.cast(MONEY), 2).cast("double") if metric == "revenue" else total.cast("double")
-    return joined.groupBy("flight_id", "cohort", "date", "phase").agg(value_out.alias("value")).select(
-        "flight_id", "cohort", "date", "phase", "value"
-    )
+    totals = joined.groupBy("flight_id", "flight", "cohort", "date", "phase").agg(value_out.alias("value"))
+    return totals.select("flight_id", "cohort", "date", "phase", "value", *["flight"] * keep_flight)
 
 
 def _empty_cohorts(usable: DataFrame) -> DataFrame:
     return usable.where(F.lit(False)).select(
         "flight_id", F.lit("test").alias("cohort"), F.col("start_date").alias("date"),
-        F.lit("baseline").alias("phase"), F.lit(0.0).alias("value"),
+        F.lit("baseline").alias("phase"), F.lit(0.0).alias("value"), "flight",
     )
 
 
 def baseline_index(cohorts: DataFrame) -> DataFrame:
     """Each cohort's daily value as 100 x value / its baseline daily mean."""
-    per_cohort = Window.partitionBy("flight_id", "cohort")
+    per_cohort = Window.partitionBy(*_per_flight(cohorts), "cohort")
     base_mean = F.avg(F.when(F.col("phase") == "baseline", F.col("value"))).over(per_cohort)
     return cohorts.withColumn("base_mean", base_mean).withColumn(
         "index", F.try_divide(100 * F.col("value"), F.col("base_mean"))
-    )
+    ).drop("flight")
 
 
 def _phase_sums(cohorts: DataFrame) -> DataFrame:
@@ -146,7 +156,7 @@ def _phase_sums(cohorts: DataFrame) -> DataFrame:
         for phase in PHASES:
             condition = (F.col("cohort") == cohort) & (F.col("phase") == phase)
             aggs.append(F.coalesce(F.sum(F.when(condition, F.col("value"))), F.lit(0.0)).alias(f"{letter}_{phase}"))
-    return cohorts.groupBy("flight_id").agg(*aggs)
+    return cohorts.groupBy(*_per_flight(cohorts)).agg(*aggs)
 
 
 def _compare(test, control, test_base, control_base):

@@ -64,3 +64,30 @@ def tv_halo(channels: DataFrame, metric: str, start, end, base_start, base_end)
         "week", "tv_region", "value", "days", "daily_mean", "base_mean",
         F.try_divide(100 * F.col("daily_mean"), F.col("base_mean")).alias("index"),
     )
+
+
+def weekly_channel_trend(channels: DataFrame, start, end) -> DataFrame:
+    """UK sessions and revenue per week and channel, beside the same days 364 days earlier.
+
+    Every channel seen in either span has a row for every week; missing data
+    is 0.
+    """
+    uk = channels.where(is_uk("tv_region"))
+    earlier = uk.withColumn("date", F.date_add("date", 364))
+    spans = [frame.where(in_period("date", start, end)).select("date", "channel", "sessions", "revenue", F.lit(prior).alias("prior"))
+             for frame, prior in ((uk, False), (earlier, True))]
+    rows = spans[0].union(spans[1])
+
+    def total(metric: str, prior: bool):
+        return F.sum(F.when(F.col("prior") == prior, F.col(metric).cast(MONEY)).otherwise(0))
+
+    weekly = rows.groupBy(bucket_of("date", "week").alias("week"), "channel").agg(*[
+        (F.round(total("revenue", prior), 2).cast("double") if metric == "revenue" else total("sessions", prior).cast("bigint")).alias(
+            "prior_" * prior + metric
+        )
+        for prior in (False, True) for metric in ("sessions", "revenue")
+    ])
+    grid = rows.select("channel").distinct().withColumn("week", F.explode(bucket_starts(start, end, "week")))
+    return grid.join(weekly, ["week", "channel"], "left").fillna(0).select(
+        "week", "channel", "sessions", "revenue", "prior_sessions", "prior_revenue"
+    )

@@ -7,7 +7,7 @@ HyperLogLog sketches, which stay small and can be unioned for any period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlens.functions.dates import in_period
@@ -66,3 +66,31 @@ def approx_city_users(classified: DataFrame) -> DataFrame:
         F.hll_sketch_agg("user_pseudo_id", SKETCH_LG_K).alias("_s")
     )
     return per_month.select("month", "region", "city", F.hll_sketch_estimate("_s").cast("bigint").alias("users_approx"))
+
+
+def daily_city_sketches(classified: DataFrame) -> DataFrame:
+    """One sketch of device ids per UK city and day; NULL where no event had an id."""
+    rows = classified.where(is_uk("tv_region") & (F.col("city") != F.lit(NOT_SET)))
+    return daily_user_sketches(rows, ["region", "city"])
+
+
+def city_reach_movers(sketches: DataFrame, month, comparison_month) -> DataFrame:
+    """Cities present in either month, ranked by the change in estimated users.
+
+    ``sketches`` comes from ``daily_city_sketches``; each month is given by any
+    of its dates.  Ties rank by region and city.
+    """
+    of = F.trunc("date", "month")
+    now, before = (F.trunc(F.lit(str(day)).cast("date"), "month") for day in (month, comparison_month))
+
+    def users(when):
+        merged = F.hll_union_agg(F.when(of == when, F.col("users_sketch")), True)
+        return F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).cast("bigint")
+
+    cities = sketches.where((of == now) | (of == before)).groupBy("region", "city").agg(
+        users(now).alias("current_users"), users(before).alias("previous_users")
+    )
+    cities = cities.withColumn("change", F.col("current_users") - F.col("previous_users"))
+    # One row per city: a bounded table, ranked in one place.
+    order = Window.orderBy(F.abs("change").desc(), "region", "city")
+    return cities.select(F.row_number().over(order).alias("rank"), "region", "city", "current_users", "previous_users", "change")

@@ -83,9 +83,9 @@ def _read_geo(spark: SparkSession, db: str) -> DataFrame:
 def _write_dates(df: DataFrame, table: str, start, cluster: list[str], column: str, new_dates) -> None:
     """Make the table's rows dated ``start`` or later exactly ``df``."""
     if _exists(df.sparkSession, table):
-        tables.replace_date_range(df, table, start, None, cluster, column, new_dates)
+        tables.replace_date_range(df, table, start, None, cluster, column, new_dates, by_range=column == "dt")
     else:
-        tables.replace_partitioned_table(df, table, cluster, column)
+        tables.replace_partitioned_table(df, table, cluster, column, by_range=column == "dt")
 
 
 def _derived(sessions: DataFrame) -> list[tuple[str, DataFrame, list[str]]]:
@@ -97,8 +97,10 @@ def _derived(sessions: DataFrame) -> list[tuple[str, DataFrame, list[str]]]:
     ]
 
 
-def _record_progress(spark: SparkSession, db: str, dates: list[_dt.date], reset: bool = False) -> None:
-    frame = spark.createDataFrame([(d,) for d in dates], "date date")
+def _record_progress(
+    spark: SparkSession, db: str, dates: list[_dt.date], start: _dt.date, as_of: _dt.date, reset: bool = False
+) -> None:
+    frame = spark.createDataFrame([(d, start, as_of) for d in dates], "date date, start date, as_of date")
     table = table_names(db)["backfill_progress"]
     if reset or not _exists(spark, table):
         tables.replace_table(frame, table)
@@ -121,6 +123,19 @@ def _chunks(dates: list[_dt.date], chunk_days: int | None) -> list[list[_dt.date
     return out
 
 
+def session_table_backfill(
+    spark: SparkSession, events_path: str, region_map: DataFrame, db: str, start=BACKFILL_START, as_of=None
+) -> DataFrame:
+    """Rebuild the lookup and replace the session table whole from every shard
+    between ``start`` and the day before ``as_of``."""
+    start, as_of = _day(start), _day(as_of)
+    lookup = build_region_map(region_map, db)
+    events = scan_event_shards(spark, events_path, _shard(start), _shard(as_of - _dt.timedelta(days=1)))
+    classified = _published_sessions(classify(events, lookup))
+    tables.replace_partitioned_table(classified, table_names(db)["sessions"], SESSION_CLUSTER, "dt", by_range=True)
+    return _read_sessions(spark, db)
+
+
 def full_backfill(
     spark: SparkSession,
     events_path: str,
@@ -140,12 +155,9 @@ def full_backfill(
     """
     names = table_names(db)
     start, as_of = _day(start), _day(as_of)
-    lookup = build_region_map(region_map, db)
-    events = scan_event_shards(spark, events_path, _shard(start), _shard(as_of - _dt.timedelta(days=1)))
-    classified = _published_sessions(classify(events, lookup))
-    tables.replace_partitioned_table(classified, names["sessions"], SESSION_CLUSTER, "dt")
-    _record_progress(spark, db, [], reset=True)
-    sessions = _read_sessions(spark, db)
+    # Nothing of an earlier run counts as done once this one changes a table.
+    _record_progress(spark, db, [], start, as_of, reset=True)
+    sessions = session_table_backfill(spark, events_path, region_map, db, start, as_of)
     dates = tables.partition_dates(spark, names["sessions"])
     for i, chunk in enumerate(_chunks(dates, chunk_days)):
         part = sessions.where(F.col("dt").between(chunk[0], chunk[-1])) if chunk else sessions
@@ -154,7 +166,7 @@ def full_backfill(
                 tables.replace_partitioned_table(frame, names[key], cluster)
             else:
                 tables.overwrite_partitions(frame, names[key], cluster)
-        _record_progress(spark, db, chunk)
+        _record_progress(spark, db, chunk, start, as_of)
         if on_chunk is not None:
             on_chunk(i, chunk)
     return _read_geo(spark, db)
@@ -181,7 +193,8 @@ def resume_backfill(
     if _exists(spark, names["backfill_progress"]) and _exists(spark, names["geo_daily"]) and _exists(
         spark, names["geo_channel_daily"]
     ):
-        done = {r[0] for r in spark.table(names["backfill_progress"]).collect()}
+        progress = spark.table(names["backfill_progress"]).where((F.col("start") == F.lit(start)) & (F.col("as_of") == F.lit(as_of)))
+        done = {r["date"] for r in progress.select("date").collect()}
     missing = [d for d in expected if d not in done]
     if not missing:
         last = expected[-1] + _dt.timedelta(days=1) if expected else start
@@ -193,11 +206,13 @@ def resume_backfill(
     redo = [d for d in expected if d >= first]
     recent = events.where(F.col("event_date") >= F.lit(_shard(first)))
     classified = _published_sessions(classify(recent, lookup))
-    _write_dates(classified, names["sessions"], first, SESSION_CLUSTER, "dt", redo)
+    # A date may have events but no session any more: keep only the dates that sessions have.
+    held = [r[0] for r in classified.select("dt").distinct().collect()]
+    _write_dates(classified, names["sessions"], first, SESSION_CLUSTER, "dt", held)
     sessions = _read_sessions(spark, db).where(F.col("dt") >= F.lit(first))
     for key, frame, cluster in _derived(sessions):
-        _write_dates(frame, names[key], first, cluster, "date", redo)
-    _record_progress(spark, db, redo)
+        _write_dates(frame, names[key], first, cluster, "date", held)
+    _record_progress(spark, db, redo, start, as_of)
     return _read_geo(spark, db)
 
 
@@ -254,6 +269,18 @@ def exact_users(spark: SparkSession, db: str, start, end) -> DataFrame:
     return reach.exact_period_users(sessions, _read_geo(spark, db), start, end)
 
 
+def city_reach_movers(spark: SparkSession, db: str, month, comparison_month) -> DataFrame:
+    """UK cities by the change of their estimated users between two months.
+
+    The session table is summed up once, to one sketch per city and day in
+    ``city_sketches``; both months are merged from these.
+    """
+    table = f"{db}.city_sketches"
+    daily = reach.daily_city_sketches(_read_sessions(spark, db))
+    stored = tables.replace_partitioned_table(daily, table, ["region", "city"])
+    return reach.city_reach_movers(stored, month, comparison_month)
+
+
 def city_reach(spark: SparkSession, db: str) -> DataFrame:
     """Estimated distinct users per UK city and month over the stored session
     table: one pass over sessions, never over raw events."""
@@ -271,5 +298,5 @@ def event_quarantine(events: DataFrame, db: str) -> DataFrame:
     to the quarantine table (one folder per shard); return rows per reason."""
     flagged = audits.quarantine_reasons(events).where(F.size("reasons") > 0)
     table = table_names(db)["event_quarantine"]
-    tables.replace_partitioned_table(flagged, table, ["event_date"], "shard")
+    tables.replace_partitioned_table(flagged, table, ["event_date", "event_timestamp"], "shard", by_range=True)
     return audits.quarantine_counts(events.sparkSession.table(table))

@@ -219,6 +219,10 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_reports.channel_mix(stored_geo_channel_daily(spark, data_dir), "sessions", *PERIOD)
 
 
+def weekly_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_reports.weekly_channel_trend(geo_channel_daily(spark, data_dir), *QUARTER)
+
+
 def tv_halo(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_reports.tv_halo(stored_geo_channel_daily(spark, data_dir), "sessions", *HALO_PERIOD, *HALO_BASE)
 
@@ -232,20 +236,26 @@ def flight_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.flight_cohorts(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
 
 
+def _cohorts_by_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.flight_cohorts(
+        stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC, keep_flight=True
+    )
+
+
 def baseline_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaigns.baseline_index(flight_cohorts(spark, data_dir))
+    return campaigns.baseline_index(_cohorts_by_flight(spark, data_dir))
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaigns.campaign_uplift(flight_cohorts(spark, data_dir))
+    return campaigns.campaign_uplift(_cohorts_by_flight(spark, data_dir))
 
 
 def campaign_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaigns.campaign_carryover(flight_cohorts(spark, data_dir))
+    return campaigns.campaign_carryover(_cohorts_by_flight(spark, data_dir))
 
 
 def incremental_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaigns.incremental_volume(flight_cohorts(spark, data_dir))
+    return campaigns.incremental_volume(_cohorts_by_flight(spark, data_dir))
 
 
 def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,6 +417,18 @@ def refresh_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_recent(spark, _events_path(data_dir), db, RUN_DATE)
 
 
+def session_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = _db(spark, "sessions")
+    return jobs.session_table_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, RUN_DATE)
+
+
+def city_reach_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = _db(spark, "reach")
+    # Every shard, those of the run date included.
+    jobs.session_table_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, "2025-07-01")
+    return jobs.city_reach_movers(spark, db, "2025-05-01", "2024-05-01")
+
+
 def session_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     db = _db(spark, "sessions")
     jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, EARLIER_RUN_DATE)

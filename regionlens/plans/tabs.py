@@ -57,20 +57,20 @@ def trends_tab(geo: DataFrame, flights: DataFrame, metric: str, grain: str, by:
 
 
 def campaign_impact_tab(geo: DataFrame, flights: DataFrame, region_map: DataFrame, metric: str) -> DataFrame:
-    """One row per flight id: issues, whether it is analysed, and its results.
+    """One row per flight, or per id of flights that cannot be analysed: issues, whether it is analysed, and its results.
 
     Every figure comes from one aggregation of the daily cohorts: phase sums
     and day counts give uplift, carryover, incremental volume and the mean
     baseline index of each cohort during the flight.
     """
-    cohorts = campaigns.flight_cohorts(geo, flights, metric)
+    cohorts = campaigns.flight_cohorts(geo, flights, metric, keep_flight=True)
     aggs = []
     for cohort, letter in (("test", "t"), ("control", "c")):
         for phase in campaigns.PHASES:
             hit = (F.col("cohort") == cohort) & (F.col("phase") == phase)
             aggs.append(F.coalesce(F.sum(F.when(hit, F.col("value"))), F.lit(0.0)).alias(f"{letter}_{phase}"))
             aggs.append(F.count(F.when(hit, F.lit(1))).alias(f"{letter}_{phase}_days"))
-    sums = cohorts.groupBy("flight_id").agg(*aggs)
+    sums = cohorts.groupBy("flight_id", "flight").agg(*aggs)
 
     def compare(test, control):
         expected = F.try_divide(control * F.col("t_baseline"), F.col("c_baseline"))
@@ -86,7 +86,7 @@ def campaign_impact_tab(geo: DataFrame, flights: DataFrame, region_map: DataFram
     ce, ci, cu = compare(F.col("t_carryover"), F.col("c_carryover"))
     te, ti, tu = compare(F.col("t_flight") + F.col("t_carryover"), F.col("c_flight") + F.col("c_carryover"))
     results = sums.select(
-        "flight_id",
+        "flight_id", "flight.start_date", "flight.end_date",
         F.col("t_baseline").alias("test_baseline"), F.col("c_baseline").alias("control_baseline"),
         F.col("t_flight").alias("test_flight"), F.col("c_flight").alias("control_flight"),
         fe.alias("flight_expected"), fi.alias("flight_incremental"), fu.alias("flight_uplift_pct"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from regionlens import schemas
 
@@ -29,8 +29,10 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     Fields holding commas, quotes or line breaks are quoted with doubled inner
     quotes, NULL is an empty field and an empty string is ``""``.  With
     ``single_file`` the rows keep their order in one file (for small, ranked
-    reports).
+    reports).  Lists and other nested values are written as JSON text.
     """
+    nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    df = df.withColumns({name: F.to_json(f"`{name}`") for name in nested})
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
@@ -66,10 +68,8 @@ def load_households(spark: SparkSession, path: str) -> DataFrame:
     not a whole number fails the load.  Region text is kept as written."""
     return (
         spark.read.schema(schemas.HOUSEHOLDS)
-        .option("header", "true")
+        .options(**CSV_OPTIONS)
         .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -82,7 +82,7 @@ def import_flights_json(spark: SparkSession, path: str) -> DataFrame:
     text; a malformed object fails the import.  Repeated objects stay repeated.
     """
     options = {"mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
-    text = F.trim(F.col("value"))
+    text = F.btrim("value", F.lit(" \t\r\n\ufeff"))
     as_array = F.from_json(text, ArrayType(schemas.FLIGHTS), options)
     lines = F.filter(F.split(text, "\\r?\\n"), lambda line: F.trim(line) != "")
     as_lines = F.transform(lines, lambda line: F.from_json(line, schemas.FLIGHTS, options))
@@ -96,8 +96,3 @@ def export_flights_json(flights: DataFrame, path: str) -> None:
     flights.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd").option(
         "ignoreNullFields", "false"
     ).json(path)
-
-
-def read_flights_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Flights from JSON Lines written by ``export_flights_json``."""
-    return spark.read.schema(schemas.FLIGHTS).option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd").json(path)

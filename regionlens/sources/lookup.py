@@ -21,11 +21,6 @@ def read_region_map(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.REGION_MAP).parquet(path)
 
 
-def region_map_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """The lookup from literal ``(region, city, tv_region, lat, lng)`` tuples."""
-    return spark.createDataFrame(rows, schemas.REGION_MAP)
-
-
 def clean_region_map(region_map: DataFrame) -> DataFrame:
     """Typed lookup: double quotes removed from city names, nothing else changed."""
     return region_map.select(

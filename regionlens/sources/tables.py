@@ -11,8 +11,10 @@ warehouse table, without rewriting untouched dates.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,17 +33,40 @@ def read_table(spark: SparkSession, table: str, columns: list[str] | None = None
     return frame.select(*columns) if columns else frame
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as ``table`` whole, creating the namespace; returns it read back."""
+def ensure_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Register ``table`` with the columns of ``df`` unless it already has them.
+
+    Registering comes before any write, so a stopped run never leaves files
+    without a table.  Files left in the table's folder without an entry, by
+    whatever means, are taken over; the next replacement removes them.
+    """
     spark = df.sparkSession
     ensure_namespace(spark, table)
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return read_table(spark, table, df.columns)
+    wanted = sorted((name.lower(), kind) for name, kind in df.dtypes)
+    if spark.catalog.tableExists(table):
+        parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        if sorted((n.lower(), k) for n, k in spark.table(table).dtypes) == wanted and parts == list(partition_by):
+            return
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    try:
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{parts}")
+    except PySparkException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        namespace, _, name = table.rpartition(".")
+        folder = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{parts} LOCATION '{folder}/{name.lower()}'")
 
 
-# Tables whose rows per date stay small at any volume (aggregates per day and
-# place or channel) are hashed on the date; large ones are range-partitioned.
-SMALL_PER_DATE = ("geo_daily", "geo_channel_daily", "user_sketches", "tv_region_map")
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as ``table`` whole, creating the namespace; returns it read back."""
+    spark = df.sparkSession
+    ensure_table(df, table)
+    with partition_overwrite(spark, "static"):
+        df.select(*_physical_order(spark, table)).write.insertInto(table, overwrite=True)
+    return read_table(spark, table, df.columns)
 
 
 def layout(df: DataFrame, partition_by: str, cluster_by: list[str], by_range: bool = True) -> DataFrame:
@@ -60,19 +85,16 @@ def layout(df: DataFrame, partition_by: str, cluster_by: list[str], by_range: bo
     return spread.sortWithinPartitions(*keys)
 
 
-def _small_per_date(table: str) -> bool:
-    return table.rsplit(".", 1)[-1] in SMALL_PER_DATE
-
-
 def replace_partitioned_table(
-    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date"
+    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", by_range: bool = False
 ) -> DataFrame:
     """Replace ``table`` whole with ``df``, one folder per date, rows of a date
-    sorted by ``cluster_by``."""
+    sorted by ``cluster_by``.  ``by_range`` splits large dates (see ``layout``)."""
     spark = df.sparkSession
-    ensure_namespace(spark, table)
-    laid_out = layout(df, partition_by, cluster_by, not _small_per_date(table))
-    laid_out.write.mode("overwrite").partitionBy(partition_by).format("parquet").saveAsTable(table)
+    ensure_table(df, table, [partition_by])
+    laid_out = layout(df, partition_by, cluster_by, by_range).select(*_physical_order(spark, table))
+    with partition_overwrite(spark, "static"):
+        laid_out.write.insertInto(table, overwrite=True)
     return read_table(spark, table, df.columns)
 
 
@@ -104,11 +126,11 @@ def delete_from_date(spark: SparkSession, table: str, start, column: str = "date
 
 
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Overwrite only the partitions present in the written data."""
+def partition_overwrite(spark: SparkSession, mode: str):
+    """Overwrite the partitions present in the written data (``dynamic``) or all (``static``)."""
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
@@ -119,18 +141,20 @@ def _physical_order(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def overwrite_partitions(df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date") -> None:
+def overwrite_partitions(
+    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", by_range: bool = False
+) -> None:
     """Replace the partitions of ``table`` for which ``df`` has rows; others stay."""
     spark = df.sparkSession
     order = _physical_order(spark, table)
-    laid_out = layout(df, partition_by, cluster_by, not _small_per_date(table)).select(*order)
-    with dynamic_partition_overwrite(spark):
+    laid_out = layout(df, partition_by, cluster_by, by_range).select(*order)
+    with partition_overwrite(spark, "dynamic"):
         laid_out.write.insertInto(table, overwrite=True)
 
 
 def replace_date_range(
     df: DataFrame, table: str, start, end, cluster_by: list[str], partition_by: str = "date",
-    new_dates: list[_dt.date] | None = None,
+    new_dates: list[_dt.date] | None = None, by_range: bool = False,
 ) -> None:
     """Make the table's rows dated in ``[start, end]`` (``end`` None: no upper
     bound) exactly ``df``: write its dates first, then drop the range's other
@@ -141,7 +165,7 @@ def replace_date_range(
     if new_dates is None:
         new_dates = [r[0] for r in df.select(partition_by).distinct().collect()]
     if new_dates:
-        overwrite_partitions(df, table, cluster_by, partition_by)
+        overwrite_partitions(df, table, cluster_by, partition_by, by_range)
     keep = set(new_dates)
     stale = [
         d for d in partition_dates(spark, table)

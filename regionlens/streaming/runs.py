@@ -17,20 +17,17 @@ from regionlens.sources import tables
 from regionlens.streaming import sessions as stream
 
 FILES_PER_TRIGGER = 160
-# Few state buckets per date: the standard runs hold little data per date.
-STATE_BUCKETS = 2
 
 
 def land_shards(spark: SparkSession, data_dir: str, landing: str, shards_per_write: int = FILES_PER_TRIGGER) -> None:
-    """Copy the events below ``landing`` as ``shard=<yyyyMMdd>`` folders (one
-    file each), in shard order: consecutive slices of shards per write, so
+    """Copy the events below ``landing`` as ``shard=<yyyyMMdd>`` folders, in shard order: consecutive slices of shards per write, so
     file arrival order follows shard order across micro-batches."""
     events = runs.web_events(spark, data_dir)
     shards = sorted(r[0] for r in events.select("shard").distinct().collect())
     for i in range(0, len(shards), shards_per_write):
         lo, hi = shards[i], shards[min(i + shards_per_write, len(shards)) - 1]
         part = events.where(F.col("shard").between(lo, hi))
-        part.repartition("shard").write.mode("append").partitionBy("shard").parquet(landing)
+        part.repartitionByRange("shard", "event_timestamp").write.mode("append").partitionBy("shard").parquet(landing)
 
 
 def _run(spark: SparkSession, data_dir: str, sketches: bool = False) -> str:
@@ -39,7 +36,7 @@ def _run(spark: SparkSession, data_dir: str, sketches: bool = False) -> str:
     landing = fresh_location(spark, "landing")
     land_shards(spark, data_dir, landing)
     checkpoint = fresh_location(spark, "stream-checkpoint")
-    query = stream.start(spark, landing, db, checkpoint, FILES_PER_TRIGGER, True, sketches, STATE_BUCKETS)
+    query = stream.start(spark, landing, db, checkpoint, FILES_PER_TRIGGER, True, sketches)
     query.awaitTermination()
     return db
 

@@ -2,21 +2,18 @@
 
 Rows of one session can arrive in several shards, late ones of any age, and a
 late event can change a session's place or first touch.  So the stream keeps
-a table of mergeable per-session partial aggregates (``session_state``,
-partitioned by ``dt``).  Each micro-batch:
-
-1. aggregates its events to session partials, stamped with the batch id;
-2. merges them into the state rows of the (date, bucket) partitions it
-   touches and rewrites only those (a row already stamped with this batch id
-   is left as it is, so a replayed batch after a failure never counts twice);
-3. rebuilds the classified sessions, both rollups and the user sketches of
-   exactly the touched dates from the state.
-
-State is partitioned by date and by a hash bucket of the session id, so a
-late row for an old date rewrites one bucket of that date, not all of it.
-Partitions the batch does not touch are never read or rewritten, and no
-watermark drops late rows.  The query's checkpoint records which files each batch
-read, so a restarted query resumes where it stopped.
+mergeable per-session partial aggregates in ``session_state``, partitioned by
+query, batch and ``dt``.  Each micro-batch:
+
+1. aggregates its events to session partials and writes them as its own
+   partitions, so a batch that is run again replaces only what it wrote, and
+   no batch ever rewrites what another one left;
+2. merges the partials of exactly the dates it touched and rebuilds their
+   classified sessions, both rollups and the user sketches.
+
+No watermark drops late rows.  The query's checkpoint records which files each
+batch read, so a restarted query resumes where it stopped.  A query with a new
+checkpoint reads every file again and therefore starts from an empty state.
 """
 
 from __future__ import annotations
@@ -26,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regionlens import schemas
-from regionlens.context import ensure_checkpoint_dir
 from regionlens.operators import reach
 from regionlens.operators.events import flatten_events
 from regionlens.operators.regions import join_region_map
@@ -35,10 +31,6 @@ from regionlens.operators.sessions import PARTIAL_COLUMNS, finish_sessions, merg
 from regionlens.functions import channels
 from regionlens.sources import tables
 
-STATE_CLUSTER = ["session_id"]
-# Hash buckets per date in the session state; size it so one bucket of a
-# date is a comfortable single write (a few hundred MB) at your volume.
-STATE_BUCKETS = 8
 SESSION_CLUSTER = ["tv_region", "session_id"]
 GEO_CLUSTER = ["tv_region", "city"]
 CHANNEL_CLUSTER = ["tv_region", "channel"]
@@ -49,81 +41,44 @@ def stream_tables(db: str) -> dict[str, str]:
     return {n: f"{db}.{n}" for n in names}
 
 
-def _write(df: DataFrame, table: str, cluster: list[str], column: str) -> None:
-    if df.sparkSession.catalog.tableExists(table):
-        tables.overwrite_partitions(df, table, cluster, column)
-    else:
-        tables.replace_partitioned_table(df, table, cluster, column)
+def _write(df: DataFrame, table: str, cluster: list[str], column: str, by_range: bool = False) -> None:
+    tables.ensure_table(df, table, [column])
+    tables.overwrite_partitions(df, table, cluster, column, by_range)
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.coalesce(F.col("session_id"), F.lit(""))), F.lit(buckets)).cast("int")
+def current_query(spark: SparkSession) -> str:
+    """Id of the streaming query that runs this batch; its checkpoint keeps it over restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
 
 
-def merge_into_state(batch: DataFrame, batch_id: int, db: str, buckets: int = STATE_BUCKETS) -> list:
-    """Merge one batch of raw events into the session state; returns its dates."""
+def add_to_state(batch: DataFrame, batch_id: int, db: str) -> list:
+    """Write one batch of raw events as session partials; returns its dates."""
     spark = batch.sparkSession
-    names = stream_tables(db)
-    partial = (
-        session_partials(flatten_events(batch))
-        .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-        .withColumn("bucket", _bucket(buckets))
-    )
-    touched = [(r[0], r[1]) for r in partial.select("dt", "bucket").distinct().collect()]
-    if not touched:
-        return []
-    dates = sorted({d for d, _ in touched})
-    columns = PARTIAL_COLUMNS + ["last_batch", "bucket"]
-    if spark.catalog.tableExists(names["session_state"]):
-        pairs = F.broadcast(spark.createDataFrame(touched, "dt date, bucket int"))
-        existing = (
-            spark.table(names["session_state"])
-            .where(F.col("dt").isin(dates) & F.col("bucket").isin(sorted({b for _, b in touched})))
-            .join(pairs, ["dt", "bucket"], "left_semi")
-        )
-        applied = existing.where(F.col("last_batch") >= batch_id)
-        pending = existing.where(F.col("last_batch") < batch_id)
-        fresh = partial.alias("p").join(
-            applied.select("dt", "session_id").alias("a"),
-            (F.col("p.dt") == F.col("a.dt")) & F.col("p.session_id").eqNullSafe(F.col("a.session_id")),
-            "left_anti",
-        )
-        merged = merge_partials(
-            pending.select(*columns).unionByName(fresh.select(*columns)),
-            [F.max("last_batch").alias("last_batch"), F.first("bucket").alias("bucket")],
-        )
-        # The new state is read from the table it replaces: cut the lineage first.
-        ensure_checkpoint_dir(spark)
-        state = applied.select(*columns).unionByName(merged.select(*columns)).checkpoint()
-        _overwrite_state(state, names["session_state"])
-    else:
-        _create_state(partial.select(*columns), names["session_state"])
-    return dates
-
-
-def _create_state(state: DataFrame, table: str) -> None:
-    tables.ensure_namespace(state.sparkSession, table)
-    tables.layout(state, "dt", ["bucket", "session_id"]).write.partitionBy("dt", "bucket").format(
-        "parquet"
-    ).saveAsTable(table)
-
-
-def _overwrite_state(state: DataFrame, table: str) -> None:
-    spark = state.sparkSession
-    order = spark.table(table).columns
-    with tables.dynamic_partition_overwrite(spark):
-        tables.layout(state, "dt", ["bucket", "session_id"]).select(*order).write.insertInto(table, overwrite=True)
+    table, query = stream_tables(db)["session_state"], current_query(spark)
+    partial = session_partials(flatten_events(batch)).withColumns(
+        {"query": F.lit(query), "batch": F.lit(batch_id).cast("bigint")}
+    ).select(*[c for c in PARTIAL_COLUMNS if c != "dt"], "query", "batch", "dt")
+    tables.ensure_table(partial, table, ["query", "batch", "dt"])
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        if not row[0].startswith(f"query={query}/"):
+            values = ", ".join("{}='{}'".format(*part.split("=", 1)) for part in row[0].split("/"))
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({values})")
+    with tables.partition_overwrite(spark, "dynamic"):
+        tables.layout(partial, "dt", ["session_id"]).write.insertInto(table, overwrite=True)
+    own = spark.table(table).where((F.col("query") == F.lit(query)) & (F.col("batch") == F.lit(batch_id)))
+    return sorted(row[0] for row in own.select("dt").distinct().collect())
 
 
 def rebuild_dates(spark: SparkSession, db: str, dates: list, sketches: bool = False) -> None:
     """Rewrite sessions, rollups (and user sketches) of ``dates`` from the state."""
     names = stream_tables(db)
-    state = spark.table(names["session_state"]).where(F.col("dt").isin(dates))
+    own = (F.col("query") == F.lit(current_query(spark))) & F.col("dt").isin(dates)
+    state = merge_partials(spark.table(names["session_state"]).where(own))
     sessions = join_region_map(finish_sessions(state), spark.table(names["tv_region_map"]))
     classified = sessions.withColumn("channel", channels.channel(F.col("ts"))).withColumn(
         "revenue", F.col("revenue").cast("double")
     ).select(*schemas.CLASSIFIED_COLUMNS)
-    _write(classified, names["sessions"], SESSION_CLUSTER, "dt")
+    _write(classified, names["sessions"], SESSION_CLUSTER, "dt", by_range=True)
     written = spark.table(names["sessions"]).where(F.col("dt").isin(dates))
     _write(geo_daily(written), names["geo_daily"], GEO_CLUSTER, "date")
     _write(geo_channel_daily(written), names["geo_channel_daily"], CHANNEL_CLUSTER, "date")
@@ -131,11 +86,9 @@ def rebuild_dates(spark: SparkSession, db: str, dates: list, sketches: bool = Fa
         _write(reach.daily_user_sketches(written), names["user_sketches"], ["tv_region"], "date")
 
 
-def upsert_batch(
-    batch: DataFrame, batch_id: int, db: str, sketches: bool = False, buckets: int = STATE_BUCKETS
-) -> None:
-    """The foreachBatch body: merge the batch into state, rebuild its dates."""
-    dates = merge_into_state(batch, batch_id, db, buckets)
+def upsert_batch(batch: DataFrame, batch_id: int, db: str, sketches: bool = False) -> None:
+    """The foreachBatch body: add the batch to the state, rebuild its dates."""
+    dates = add_to_state(batch, batch_id, db)
     if dates:
         rebuild_dates(batch.sparkSession, db, dates, sketches)
 
@@ -148,7 +101,6 @@ def start(
     files_per_trigger: int = 100,
     available_now: bool = True,
     sketches: bool = False,
-    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Start maintaining ``db``'s tables from event files landing below
     ``landing_path`` (one folder per shard, in arrival order).
@@ -161,7 +113,7 @@ def start(
         .parquet(landing_path)
     )
     writer = events.writeStream.foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch, batch_id, db, sketches, buckets)
+        lambda batch, batch_id: upsert_batch(batch, batch_id, db, sketches)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -61,3 +61,19 @@ def test_malformed_flight_json_fails(spark):
         handle.write('[{"flight_id": "f1", "start_date": "not a date"}, {"flight_id": ]')
     with pytest.raises(Exception):
         files.import_flights_json(spark, f"{folder}/bad.json").collect()
+
+
+def test_files_written_by_people_and_reports_read_back(spark):
+    folder = _folder()
+    # Made-up region name with quotes and a comma, as a report writes it.
+    homes = spark.createDataFrame([('A "b", c', 5), (" D ", 6)], schemas.HOUSEHOLDS)
+    files.export_csv(homes, f"{folder}/homes")
+    assert sorted(files.load_households(spark, f"{folder}/homes").collect()) == sorted(homes.collect())
+    with open(f"{folder}/flights.json", "w") as handle:
+        handle.write('\r\n\t[{"flight_id": "f", "start_date": "2024-01-15", "end_date": "2024-01-21", '
+                     '"test_regions": ["A"], "control_regions": ["B"]}]\n')
+    assert [r["flight_id"] for r in files.import_flights_json(spark, f"{folder}/flights.json").collect()] == ["f"]
+    lists = spark.createDataFrame([("f", ["a, b", "c"])], "flight_id string, issues array<string>")
+    files.export_csv(lists, f"{folder}/lists")
+    back = spark.read.options(**files.CSV_OPTIONS).csv(f"{folder}/lists").first()
+    assert tuple(back) == ("f", '["a, b","c"]')

@@ -2,6 +2,7 @@
 
 import datetime as _dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,3 +210,43 @@ def test_command_line_backfill_and_refresh(spark, db, tmp_path):
     expected = [r for r in expected_geo(spark, rows, lambda r: shard_date(r) <= day(5)) if r["date"] < first]
     expected += expected_geo(spark, rows, lambda r: in_window(r, first, day(9)))
     assert_same_rows(got, expected, "command line")
+
+
+def test_backfill_takes_over_files_of_a_killed_run(spark):
+    path, db = write_events(spark, base_events()), fresh_database(spark, "leftovers")
+    whole = jobs.full_backfill(spark, path, fx.lookup_frame(spark), db, START, day(10)).collect()
+    other = fresh_database(spark, "killed")
+    folder = spark.catalog.getDatabase(other).locationUri.removeprefix("file:")
+    for table in ("tv_region_map", "sessions", "geo_daily", "backfill_progress"):
+        left = Path(folder, table, "_temporary", "0")
+        left.mkdir(parents=True)
+        (left / "part-0").write_text("made up: the rest of a stopped write")
+    for _ in range(2):
+        got = jobs.full_backfill(spark, path, fx.lookup_frame(spark), other, START, day(10)).collect()
+        assert_same_rows(got, whole, "over leftovers")
+
+
+def test_resume_after_a_second_backfill_stopped_early(spark):
+    rows = base_events()
+    path, db = write_events(spark, rows), fresh_database(spark, "second")
+    jobs.full_backfill(spark, path, fx.lookup_frame(spark), db, START, day(10))
+    moved = fx.lookup_frame(spark).withColumn("tv_region", F.lit("Elsewhere"))
+    broken = moved.union(moved)  # repeated keys stop the run before it writes a table
+    with pytest.raises(Exception):
+        jobs.full_backfill(spark, path, broken, db, START, day(10))
+    got = jobs.resume_backfill(spark, path, moved, db, START, day(10)).collect()
+    expected = jobs.full_backfill(spark, path, moved, fresh_database(spark, "fresh"), START, day(10)).collect()
+    assert_same_rows(got, expected, "resumed with the new lookup")
+
+
+def test_resume_drops_a_date_that_lost_its_sessions(spark):
+    rows = base_events()
+    db = fresh_database(spark, "lost")
+    jobs.full_backfill(spark, write_events(spark, rows), fx.lookup_frame(spark), db, START, day(10))
+    gone = max(r[0] for r in rows)
+    bare = [(*r[:4], None, *r[5:]) if r[0] == gone else r for r in rows]  # events without parameters
+    path = write_events(spark, bare)
+    spark.sql(f"TRUNCATE TABLE {db}.backfill_progress")
+    got = jobs.resume_backfill(spark, path, fx.lookup_frame(spark), db, START, day(10)).collect()
+    expected = jobs.full_backfill(spark, path, fx.lookup_frame(spark), fresh_database(spark, "bare"), START, day(10)).collect()
+    assert_same_rows(got, expected, "without the lost date")

@@ -5,7 +5,7 @@ import datetime as _dt
 import pytest
 
 from regionlens import schemas
-from regionlens.operators import campaigns, reports
+from regionlens.operators import campaigns, channel_reports, reach, reports
 
 DAY = _dt.date(2024, 3, 1)
 
@@ -93,3 +93,41 @@ def test_uplift_is_null_without_control_baseline(spark):
     row = campaigns.campaign_uplift(cohorts).first()
     assert row["expected"] is None and row["incremental"] is None and row["uplift_pct"] is None
     assert row["control_flight"] == pytest.approx(0.0)
+
+
+def test_flights_that_share_an_id_stay_apart(spark):
+    days = [DAY + _dt.timedelta(days=i) for i in range(60)]
+    geo = _geo(spark, [(d, "England", "X", t, 5, 0, 0.0) for d in days for t in ("T", "C")])
+    flights = spark.createDataFrame([
+        ("f", days[30], days[34], ["T"], ["C"], None, None),
+        ("f", days[30], days[34], ["T"], ["C"], 28, 7),         # the same with the defaults written out
+        ("f", days[40], days[41], ["T"], ["C"], 3, 2),          # another flight
+    ], schemas.FLIGHTS)
+    plain = campaigns.flight_cohorts(geo, flights, "sessions")
+    assert plain.columns == ["flight_id", "cohort", "date", "phase", "value"]
+    assert plain.count() == 2 * (40 + 7) and {r["value"] for r in plain.collect()} == {5.0}
+    cohorts = campaigns.flight_cohorts(geo, flights, "sessions", keep_flight=True)
+    assert sorted(r["test_flight"] for r in campaigns.campaign_uplift(cohorts).collect()) == [10.0, 25.0]
+    assert sorted(r["test_carryover"] for r in campaigns.campaign_carryover(cohorts).collect()) == [10.0, 35.0]
+    assert campaigns.incremental_volume(cohorts).count() == 6
+    assert {r["index"] for r in campaigns.baseline_index(cohorts).collect()} == {100.0}
+
+
+def test_weekly_channel_trend_pairs_weekdays(spark):
+    now, before = _dt.date(2025, 4, 1), _dt.date(2024, 4, 2)  # both Tuesdays
+    rows = [(now, "A", "Email", 3, 1.005), (before, "B", "Email", 2, 1.0), (before, "A", "Direct", 4, 2.0),
+            (now, "Non-UK", "Email", 9, 9.0), (_dt.date(2024, 4, 1), "A", "Email", 7, 7.0)]
+    frame = spark.createDataFrame(rows, "date date, tv_region string, channel string, sessions bigint, revenue double")
+    got = {(str(r[0]), *r[1:]) for r in channel_reports.weekly_channel_trend(frame, "2025-04-01", "2025-04-08").collect()}
+    assert got == {("2025-03-31", "Email", 3, 1.01, 2, 1.0), ("2025-03-31", "Direct", 0, 0.0, 4, 2.0),
+                   ("2025-04-07", "Email", 0, 0.0, 0, 0.0), ("2025-04-07", "Direct", 0, 0.0, 0, 0.0)}
+
+
+def test_city_reach_movers_rank_by_change(spark):
+    may, year_before = _dt.date(2025, 5, 3), _dt.date(2024, 5, 9)
+    rows = [(may, "England", "Up", "A", f"u{i}") for i in range(6)] + [(may + _dt.timedelta(days=1), "England", "Up", "A", "u1")]
+    rows += [(year_before, "England", "Down", "A", f"u{i}") for i in range(4)] + [(may, "England", "Anonymous", "A", None)]
+    rows += [(may, "England", "(not set)", "A", "x"), (may, "Paris", "Paris", "Non-UK", "x")]
+    sessions = spark.createDataFrame(rows, "dt date, region string, city string, tv_region string, user_pseudo_id string")
+    got = reach.city_reach_movers(reach.daily_city_sketches(sessions), "2025-05-01", "2024-05-01").collect()
+    assert [tuple(r) for r in got] == [(1, "England", "Up", 6, 0, 6), (2, "England", "Down", 0, 4, -4), (3, "England", "Anonymous", 0, 0, 0)]

@@ -5,7 +5,7 @@ import tempfile
 
 from regionlens import schemas
 from regionlens.context import fresh_database
-from regionlens.operators.rollups import classify, geo_daily
+from regionlens.operators.rollups import classify, geo_channel_daily, geo_daily
 from regionlens.plans import jobs
 from regionlens.sources import tables
 from regionlens.streaming import sessions as stream
@@ -50,3 +50,19 @@ def test_replayed_batch_counts_once(spark):
     expected = geo_daily(classify(fx.events_frame(spark, rows), fx.lookup_frame(spark))).collect()
     got = tables.read_table(spark, f"{db}.geo_daily", schemas.GEO_DAILY_COLUMNS).collect()
     assert_same_rows(got, expected, "replayed")
+
+
+def test_new_checkpoint_starts_from_an_empty_state(spark):
+    rows = base_events()
+    folder = tempfile.mkdtemp(prefix="regionlens-stream-")
+    db = fresh_database(spark, "newcheckpoint")
+    jobs.build_region_map(fx.lookup_frame(spark), db)
+    _land(spark, rows, f"{folder}/landing")
+    for checkpoint in ("first", "second"):
+        stream.start(spark, f"{folder}/landing", db, f"{folder}/{checkpoint}", files_per_trigger=4).awaitTermination()
+    classified = classify(fx.events_frame(spark, rows), fx.lookup_frame(spark))
+    got = tables.read_table(spark, f"{db}.geo_daily", schemas.GEO_DAILY_COLUMNS).collect()
+    assert_same_rows(got, geo_daily(classified).collect(), "after a new checkpoint")
+    channels = tables.read_table(spark, f"{db}.geo_channel_daily", schemas.GEO_CHANNEL_DAILY_COLUMNS).collect()
+    assert_same_rows(channels, geo_channel_daily(classified).collect(), "channels")
+    assert spark.table(f"{db}.session_state").select("query").distinct().count() == 1
