@@ -18,8 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionlens.functions.dates import bucket_of, bucket_starts, date_lit, in_period
 from regionlens.functions.dimensions import sized_broadcast
-from regionlens.functions.metrics import MEASURES, MONEY, check_metric
+from regionlens.functions.geography import NON_UK, UK_OTHER
+from regionlens.functions.metrics import MEASURES, MONEY, check_metric, measure_sum
 
 DEFAULT_BASELINE_DAYS = 28
 DEFAULT_CARRYOVER_DAYS = 7
@@ -211,3 +213,34 @@ def incremental_volume(cohorts: DataFrame) -> DataFrame:
         "flight_id", "span", "actual", "control",
         expected.alias("expected"), incremental.alias("incremental"), uplift.alias("uplift_pct"),
     )
+
+
+def control_region_match(geo: DataFrame, metric: str, start, end) -> DataFrame:
+    """For each mapped TV region the others, ranked by how alike their weeks run.
+
+    Compares sums of a stored measure over the weeks that lie wholly in the
+    period, missing data as 0, by Pearson correlation (NULL where a region's
+    weeks are all equal).  ``volume_ratio`` is the other region's total over
+    the region's own.  A pair is correlated once and listed both ways.  A
+    period without a whole week gives no rows.
+    """
+    check_metric(metric, MEASURES)
+    rows = geo.where(in_period("date", start, end) & ~F.col("tv_region").isin(NON_UK, UK_OTHER))
+    weekly = rows.groupBy("tv_region", bucket_of("date", "week").alias("week")).agg(measure_sum(metric).alias("value"))
+    whole = F.filter(bucket_starts(start, end, "week"), lambda w: (w >= date_lit(start)) & (F.date_add(w, 6) <= date_lit(end)))
+    grid = weekly.select("tv_region").distinct().withColumn("week", F.explode(whole))
+    series = grid.join(weekly, ["tv_region", "week"], "left").fillna(0.0, ["value"]).select("week", "tv_region", "value")
+    both = series.toDF("week", "a", "x").join(series.toDF("week", "b", "y"), "week").where("a < b")
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    # corr() fails on equal values instead of returning NULL.
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    pairs = both.groupBy("a", "b").agg(
+        F.when(varied, F.round(correlation, 6)).alias("correlation"), F.sum("x").alias("x"), F.sum("y").alias("y")
+    )
+    ways = F.array(*[
+        F.struct(F.col(test).alias("test_region"), F.col(control).alias("control_region"), F.col("correlation"),
+                 F.try_divide(F.col(other), F.col(own)).alias("volume_ratio"))
+        for test, control, own, other in (("a", "b", "x", "y"), ("b", "a", "y", "x"))
+    ])
+    order = Window.partitionBy("test_region").orderBy(F.col("correlation").desc_nulls_last(), "control_region")
+    return pairs.select(F.explode(ways).alias("way")).select("way.*").withColumn("rank", F.row_number().over(order).cast("int"))

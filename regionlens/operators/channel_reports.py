@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regionlens.functions.dates import bucket_of, bucket_starts, date_lit, days_between, in_period
 from regionlens.functions.geography import is_uk
-from regionlens.functions.metrics import CHANNEL_MEASURES, MONEY, check_metric, measure_sum
+from regionlens.functions.metrics import CHANNEL_MEASURES, MONEY, check_metric, measure_sum, money_sum
 
 # Channels that respond to TV without a click: the halo is read from these.
 HALO_CHANNELS = ["Direct", "Organic Search"]
@@ -91,3 +91,52 @@ def weekly_channel_trend(channels: DataFrame, start, end) -> DataFrame:
     return grid.join(weekly, ["week", "channel"], "left").fillna(0).select(
         "week", "channel", "sessions", "revenue", "prior_sessions", "prior_revenue"
     )
+
+
+DIRECT = "Direct"
+
+
+def credited_channel_revenue(classified: DataFrame, start, end, lookback: int = 90) -> DataFrame:
+    """Purchases per TV region and channel, with direct ones credited to an earlier channel.
+
+    A purchase in a direct session goes to the channel of the same user's
+    latest earlier session that was not direct, if that is at most
+    ``lookback`` days old; otherwise it stays direct.  The ``own_`` columns
+    count every purchase under its session's channel.  Sessions without a
+    device id keep their own channel.
+
+    Users' days are summed up first and searched one row per day, so a device
+    with very many sessions is never ordered in one piece.  ``classified`` is
+    read twice and should be a stored table.
+    """
+    bought = (F.col("dt") >= date_lit(start)) & (F.col("transactions") > 0)
+    indirect = F.col("channel") != F.lit(DIRECT)
+    # A session id is the device id, a dash and the session's number.
+    number = F.expr("cast(substring(session_id, length(user_pseudo_id) + 2) as bigint)")
+    rows = classified.where(F.col("dt").between(F.date_sub(date_lit(start), lookback), date_lit(end))).where(bought | indirect)
+    rows = rows.select("dt", "user_pseudo_id", number.alias("number"), "tv_region", "channel", "transactions", "revenue")
+    days = rows.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id", "dt").agg(
+        F.max(F.when(indirect, F.struct("number", "channel"))).alias("latest")
+    )
+    earlier_days = Window.partitionBy("user_pseudo_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.when(F.col("latest").isNotNull(), F.struct("dt", F.col("latest.channel").alias("channel")))
+    days = days.withColumn("before", F.last(seen, ignorenulls=True).over(earlier_days))
+    days = days.where(F.datediff("dt", "before.dt") <= lookback).select("user_pseudo_id", "dt", F.col("before.channel").alias("before"))
+    same_day = Window.partitionBy("user_pseudo_id", "dt").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("today", F.last(F.when(indirect, F.col("channel")), ignorenulls=True).over(same_day))
+    rows = rows.where(bought).join(days, ["user_pseudo_id", "dt"], "left")
+    credited = F.when(indirect | F.col("user_pseudo_id").isNull(), F.col("channel")).otherwise(
+        F.coalesce("today", "before", "channel")
+    )
+    both = F.array(F.struct(credited.alias("channel"), F.lit(False).alias("own")), F.struct("channel", F.lit(True).alias("own")))
+    counted = rows.select("tv_region", F.explode(both).alias("way"), "transactions", "revenue").select(
+        "tv_region", "way.*", "transactions", "revenue"
+    )
+
+    def total(metric: str, own: bool):
+        value = F.when(F.col("own") == F.lit(own), F.col(metric)).otherwise(0)
+        return (money_sum(value) if metric == "revenue" else F.sum(value).cast("bigint")).alias("own_" * own + metric)
+
+    return counted.groupBy("tv_region", "channel").agg(
+        *[total(metric, own) for own in (False, True) for metric in ("transactions", "revenue")]
+    )

@@ -9,7 +9,7 @@ Totals across regions use a window over the few aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlens.functions.dates import in_period
@@ -17,6 +17,7 @@ from regionlens.functions.dimensions import sized_broadcast
 from regionlens.functions.geography import HOME_COUNTRY, NOT_SET, is_uk
 from regionlens.functions.metrics import (
     MEASURES,
+    MONEY,
     RATIOS,
     check_metric,
     measure_sum,
@@ -188,3 +189,51 @@ def store_markers(points: DataFrame, stores: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("value"),
     )
     return cities.unionByName(shops)
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def distance_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
+    """Great-circle distance between two points given in degrees."""
+    lat_a, lng_a, lat_b, lng_b = (F.radians(value) for value in (lat_a, lng_a, lat_b, lng_b))
+    half = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lng_b - lng_a) / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def store_catchments(
+    geo: DataFrame, region_map: DataFrame, stores: DataFrame, start, end, home: str = HOME_COUNTRY
+) -> DataFrame:
+    """Per store, the traffic of the lookup cities to which it is the nearest.
+
+    Stores without coordinates are left out and identical rows count once; a
+    store without cities has zeros.  Equal distances go to the least name,
+    then latitude, then longitude.  ``mean_km`` weighs cities by sessions.
+    Traffic is summed to one row per city before any distance is taken.
+    """
+    lookup, n = prepare_region_map(region_map)
+    shops = stores.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("name", "lat", "lng").distinct()
+    rows = geo.where(in_period("date", start, end) & (F.col("country") == F.lit(home)))
+    per_city = rows.groupBy("region", "city").agg(
+        F.sum("sessions").alias("sessions"),
+        F.sum("transactions").alias("transactions"),
+        F.sum(F.col("revenue").cast(MONEY)).cast(MONEY).alias("revenue"),
+    )
+    cities = per_city.join(maybe_broadcast(lookup, n), ["region", "city"])
+    # The shops travel as one value, so cities meet them without a join.
+    listed = shops.agg(F.collect_list(F.struct("name", "lat", "lng"))).scalar()
+    nearest = F.array_min(F.transform("shops", lambda shop: F.struct(
+        distance_km(F.col("lat"), F.col("lng"), shop["lat"], shop["lng"]).alias("km"), shop.alias("shop")
+    )))
+    served = cities.withColumn("shops", listed).withColumn("nearest", nearest).select(
+        "nearest.shop.*", F.lit(1).alias("cities"), "sessions", "transactions", "revenue",
+        (F.col("nearest.km") * F.col("sessions")).alias("km"),
+    )
+    nothing = shops.select("*", *[F.lit(0).alias(name) for name in ("cities", "sessions", "transactions", "revenue", "km")])
+    # Without any shop a city has no nearest one.
+    found = served.where(F.col("lat").isNotNull()).union(nothing).groupBy("name", "lat", "lng").agg(
+        *[F.sum(name).cast("bigint").alias(name) for name in ("cities", "sessions", "transactions")],
+        money_sum("revenue").alias("revenue"),
+        F.sum("km").alias("km"),
+    )
+    return found.withColumn("mean_km", ratio(F.col("km"), F.col("sessions"))).drop("km")

@@ -64,6 +64,12 @@ def geo_daily(classified: DataFrame) -> DataFrame:
     return _rollup(classified, keys, True).select(*schemas.GEO_DAILY_COLUMNS)
 
 
+def geo_daily_users(classified: DataFrame) -> DataFrame:
+    """The distinct users of each ``geo_daily`` row, without its other measures."""
+    keys = ["country", "region", "city", "tv_region"]
+    return classified.groupBy(F.col("dt").alias("date"), *keys).agg(F.count_distinct("user_pseudo_id").alias("users"))
+
+
 def geo_channel_daily(classified: DataFrame) -> DataFrame:
     """The same measures (no new users) by date, TV region and channel."""
     keys = [F.col("dt").alias("date"), "tv_region", "channel"]

@@ -123,6 +123,35 @@ def _chunks(dates: list[_dt.date], chunk_days: int | None) -> list[list[_dt.date
     return out
 
 
+def write_tables(classified: DataFrame, db: str) -> None:
+    """Replace the session table with ``classified`` and the tables derived from it, whole."""
+    names = table_names(db)
+    tables.replace_partitioned_table(_published_sessions(classified), names["sessions"], SESSION_CLUSTER, "dt", by_range=True)
+    for key, frame, cluster in _derived(_read_sessions(classified.sparkSession, db)):
+        tables.replace_partitioned_table(frame, names[key], cluster)
+
+
+def rewrite_dates(sessions: DataFrame, db: str, dates: list[_dt.date]) -> None:
+    """Make the rows of ``dates`` in all tables those of ``sessions``, a stored copy.
+
+    ``geo_daily`` comes last: a date that differs there may be open in the
+    other tables, one that does not is finished in all of them.
+    """
+    if not dates:
+        return
+    spark, names = sessions.sparkSession, table_names(db)
+    part = sessions.where(F.col("dt").isin(dates))
+    held = {row[0] for row in part.select("dt").distinct().collect()}
+    gone = [day for day in dates if day not in held]
+    frames = {key: (frame, cluster, "date") for key, frame, cluster in _derived(part)}
+    frames = {"sessions": (part, SESSION_CLUSTER, "dt"), **frames}
+    for key in ("sessions", "user_sketches", "geo_channel_daily", "geo_daily"):
+        frame, cluster, column = frames[key]
+        if held:
+            tables.overwrite_partitions(frame, names[key], cluster, column, by_range=key == "sessions")
+        tables.drop_partitions(spark, names[key], column, gone)
+
+
 def session_table_backfill(
     spark: SparkSession, events_path: str, region_map: DataFrame, db: str, start=BACKFILL_START, as_of=None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens import reference_sql, schemas
-from regionlens.context import ensure_checkpoint_dir, fresh_database, fresh_location
+from regionlens.context import fresh_database, fresh_location
 from regionlens.operators import audits, campaigns, channel_reports, reach, reports, rollups, sessions, trends
 from regionlens.operators import events as event_ops
 from regionlens.operators.regions import join_region_map
@@ -139,13 +139,14 @@ HALO_PERIOD = ("2024-07-01", "2025-06-30")
 def _materialized(frame: DataFrame) -> DataFrame:
     """Write ``frame`` once below the shared folder and read it from there.
 
-    Reports read a rollup several times (current and comparison periods,
+    Some reports read a rollup several times (current and comparison periods,
     keys and sums); reading a written copy keeps the event pipeline from
-    running once per branch, as reading the stored rollup table does.
+    running once per branch, as reading the stored rollup table does.  Each
+    branch reads only its columns of the Parquet copy.
     """
-
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    path = fresh_location(frame.sparkSession, "stored")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def stored_geo_daily(spark, data_dir):
@@ -160,39 +161,59 @@ def stored_geo_channel_daily(spark, data_dir):
 
 
 def uk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.uk_kpis(stored_geo_daily(spark, data_dir), *PERIOD)
+    return reports.uk_kpis(geo_daily(spark, data_dir), *PERIOD)
 
 
 def region_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.region_league(stored_geo_daily(spark, data_dir), households_table(spark, data_dir), *PERIOD)
+    return reports.region_league(geo_daily(spark, data_dir), households_table(spark, data_dir), *PERIOD)
 
 
 def household_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.household_index(stored_geo_daily(spark, data_dir), households_table(spark, data_dir), "revenue", *PERIOD)
+    return reports.household_index(geo_daily(spark, data_dir), households_table(spark, data_dir), "revenue", *PERIOD)
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_share(stored_geo_daily(spark, data_dir), *PERIOD)
+    return reports.revenue_share(geo_daily(spark, data_dir), *PERIOD)
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_cities(stored_geo_daily(spark, data_dir), "conversion_rate", *PERIOD, k=10)
+    return reports.top_cities(geo_daily(spark, data_dir), "conversion_rate", *PERIOD, k=10)
 
 
 def region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.region_metrics(stored_geo_daily(spark, data_dir), *PERIOD)
+    return reports.region_metrics(geo_daily(spark, data_dir), *PERIOD)
 
 
 def city_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.city_table(stored_geo_daily(spark, data_dir), *PERIOD, search="", sort="revenue", k=400)
+    return reports.city_table(geo_daily(spark, data_dir), *PERIOD, search="", sort="revenue", k=400)
 
 
 def city_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.city_movers(stored_geo_daily(spark, data_dir), "sessions", *QUARTER, *PREVIOUS_QUARTER, k=10)
+    # Sessions never span dates, so only the events of both quarters are read.
+    first, last = (day.replace("-", "") for day in (PREVIOUS_QUARTER[0], QUARTER[1]))
+    events = web_events(spark, data_dir).where(F.col("event_date").between(first, last))
+    geo = _materialized(rollups.geo_daily(rollups.classify(events, region_map(spark, data_dir))))
+    return reports.city_movers(geo, "sessions", *QUARTER, *PREVIOUS_QUARTER, k=10)
+
+
+def store_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_catchments(
+        geo_daily(spark, data_dir), region_map(spark, data_dir), stores_table(spark, data_dir), *QUARTER
+    )
+
+
+def control_region_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.control_region_match(stored_geo_daily(spark, data_dir), CAMPAIGN_METRIC, *PERIOD)
+
+
+def credited_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["dt", "session_id", "user_pseudo_id", "tv_region", "channel", "transactions", "revenue"]
+    rows = _materialized(classified(spark, data_dir).select(*columns))
+    return channel_reports.credited_channel_revenue(rows, *HALF_YEAR)
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.map_points(stored_geo_daily(spark, data_dir), region_map(spark, data_dir), "sessions", *PERIOD)
+    return reports.map_points(geo_daily(spark, data_dir), region_map(spark, data_dir), "sessions", *PERIOD)
 
 
 def store_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +237,7 @@ def on_air(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_reports.channel_mix(stored_geo_channel_daily(spark, data_dir), "sessions", *PERIOD)
+    return channel_reports.channel_mix(geo_channel_daily(spark, data_dir), "sessions", *PERIOD)
 
 
 def weekly_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +311,7 @@ def region_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    cls = _materialized(classified(spark, data_dir))
+    cls = _materialized(classified(spark, data_dir).drop("ts"))
     return audits.reconcile_rollups(rollups.geo_daily(cls), rollups.geo_channel_daily(cls))
 
 
@@ -308,8 +329,9 @@ def null_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    cls = _materialized(classified(spark, data_dir))
-    return reach.exact_period_users(cls, rollups.geo_daily(cls), *PERIOD)
+    columns = ["dt", "session_id", "user_pseudo_id", "country", "region", "city", "tv_region"]
+    cls = _materialized(classified(spark, data_dir).select(*columns))
+    return reach.exact_period_users(cls, rollups.geo_daily_users(cls), *PERIOD)
 
 
 def approx_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
