@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlens.context import ensure_checkpoint_dir
+from regionlens.llm.identity import identity, one_of_each
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -53,6 +54,7 @@ def plan_mix(
     key: str = "doc_id",
     source: str = "source",
     text: str = "text",
+    shuffle_by: str | None = None,
 ) -> DataFrame:
     """What the mix takes of each document.
 
@@ -61,14 +63,15 @@ def plan_mix(
     counted) and ``finish`` (virtual finish time of the first serving).  The
     document at the cut is taken in part.  A null text has no words; null
     sources form one source; a document without words is never taken.  The
-    order depends on the key and ``seed`` alone, so reruns agree.
+    order depends on the key and ``seed`` alone, so reruns agree; ``shuffle_by``
+    names a column, or a field of the key, to hash in place of the key.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(
         docs[f"`{key}`"].alias("key"),
         docs[f"`{source}`"].alias("source"),
         F.coalesce(F.regexp_count(docs[f"`{text}`"], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(docs[f"`{key}`"].cast("string"), F.lit(seed)), 1).alias("turn"),
+        F.shiftrightunsigned(F.xxhash64(F.col(shuffle_by or f"`{key}`").cast("string"), F.lit(seed)), 1).alias("turn"),
     ).checkpoint()
     # Groups are summed, then counted through: as many groups as rows in each, so that neither grows large.
     groups = 1 + math.isqrt(rows.count())
@@ -102,9 +105,15 @@ def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", n_chars: st
     """The mixed documents, in the order of their virtual finish times.
 
     A document served twice gives two rows; one at the cut keeps its first
-    words.  Takes the options of ``plan_mix``, and expects unique keys.
+    words.  Takes the options of ``plan_mix``.  Rows with a null or repeated
+    key are documents of their own, equal rows too.
     """
-    plan = plan_mix(docs, key=key, text=text, **options).where("taken > 0")
+    source = options.pop("source", "source")
+    marked = docs.select(
+        identity(docs, key).alias("own"), docs[f"`{source}`"].alias("source"), docs[f"`{text}`"].alias("text")
+    )
+    plan = plan_mix(marked, key="own", shuffle_by="own.key", **options).where("taken > 0").checkpoint()
+    docs = one_of_each(docs, key, plan.groupBy("own").count().where("count > 1").select("own"))
     servings = F.transform(
         F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1),
         lambda i: F.struct(
@@ -112,8 +121,8 @@ def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", n_chars: st
             F.least(F.col("size"), F.col("taken") - i * F.col("size")).alias("words"),
         ),
     )
-    plan = plan.select(F.col(key).alias("_key"), F.col("size").alias("_size"), F.explode(servings).alias("_serving"))
-    served = docs.join(plan, docs[f"`{key}`"] == plan["_key"])
+    plan = plan.select(F.col("own").alias("_own"), F.col("size").alias("_size"), F.explode(servings).alias("_serving"))
+    served = docs.join(plan, identity(docs, key) == plan["_own"])
     space = r"[\x20\x09-\x0D]"
     parts = F.split(text, rf"(?<=[^\x20\x09-\x0D])(?={space})")
     words = F.col("_serving.words")
@@ -121,4 +130,4 @@ def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", n_chars: st
     served = served.withColumn(text, F.when(words < F.col("_size"), first).otherwise(F.col(text)))
     if n_chars in docs.columns:
         served = served.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
-    return served.sort("_serving.finish", "_key").select(*[f"`{name}`" for name in docs.columns])
+    return served.sort("_serving.finish", "_own").select(*[f"`{name}`" for name in docs.columns])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from regionlens.context import ensure_checkpoint_dir
 from regionlens.llm.batches import add_text_columns, whole_groups
 from regionlens.llm.components import connected_components
+from regionlens.llm.identity import identity, one_of_each
 
 SEED = 42
 # Comparisons (one fingerprint, one block) held in memory at a time.
@@ -183,10 +184,14 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that name their component: one of each group of near duplicates.
+    """One document of each group of near duplicates: the one with the smallest key.
 
-    Expects unique keys; columns are unchanged.
+    Columns are unchanged.  Null keys count as smallest, and rows that repeat
+    one key are told apart by their content; of rows equal in every column
+    one stays.
     """
-    found = find_near_duplicates(docs, shingle, radius, key, text)
-    first = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_first"))
-    return docs.join(first, docs[f"`{key}`"] == first["_first"], "left_semi")
+    marked = docs.select(identity(docs, key).alias("own"), docs[f"`{text}`"].alias("text"))
+    found = find_near_duplicates(marked, shingle, radius, "own", "text")
+    first = found.where(F.col("own") == F.col("component_id")).groupBy("own").count().checkpoint()
+    kept = docs.join(first, identity(docs, key) == first["own"], "left_semi")
+    return one_of_each(kept, key, first.where("count > 1").select("own"))

@@ -23,12 +23,15 @@ def test_cut_texts_stay_readable(spark):
 
 
 def test_mixed_rows_hold_the_planned_words(spark):
-    rows = [r for r in documents() if r[0] not in (None, 13)]
+    rows = documents()
+    rows.append(rows[-1])  # equal in every column
     rows += [(500 + i, "  " + "\n ".join(words(i, 30)) + " ", "en", "b", 1, "", "") for i in range(20)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    taken = {r.doc_id: r.taken for r in mixing.plan_mix(docs).collect()}
+    taken = Counter()
+    for r in mixing.plan_mix(docs).collect():
+        taken[r.doc_id] += r.taken
     mixed, got = mixing.mix(docs).collect(), Counter()
     for r in mixed:
         got[r.doc_id] += len(r.text.encode().split())
         assert next(own[1] for own in rows if own[0] == r.doc_id).startswith(r.text)
-    assert +Counter(taken) == got and len(mixed) > len(got)
+    assert +taken == got and len(mixed) > len(got)

@@ -64,9 +64,18 @@ def test_pairs_across_plane_blocks():
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = spark.createDataFrame([r for r in documents() if r[0] not in (None, 13)], SCHEMA)
+    rows = documents()
+    docs = spark.createDataFrame(rows, SCHEMA)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.schema == docs.schema
-    ids = {r.doc_id for r in kept.collect()}
-    assert {0, 3, 8, 100} <= ids and not ids & {2, 4, 5}
+    ids = [r.doc_id for r in kept.collect()]
+    label = components([fingerprint(r[1]) for r in rows], 2)
+    firsts = {own: min((r[0] is not None, r[0] or 0) for r, other in zip(rows, label) if other == own) for own in set(label)}
+    assert sorted((i is not None, i or 0) for i in ids) == sorted(firsts.values())
+    assert ids.count(None) == ids.count(13) == 1  # null and repeated keys
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_equal_rows_leave_one(spark):
+    docs = spark.createDataFrame([documents()[0]] * 3 + [documents()[12]] * 2, SCHEMA)
+    assert sorted(repr(r.doc_id) for r in simhash.drop_near_duplicates(docs).collect()) == ["0", "None"]
