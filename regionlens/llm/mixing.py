@@ -101,33 +101,25 @@ def plan_mix(
     )
 
 
-def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", n_chars: str = "n_chars", **options) -> DataFrame:
+def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The mixed documents, in the order of their virtual finish times.
 
-    A document served twice gives two rows; one at the cut keeps its first
-    words.  Takes the options of ``plan_mix``.  Rows with a null or repeated
+    A document served twice gives two rows.  One at the cut is served whole or
+    not at all, whichever leaves its source nearer the target, so no text loses
+    its end.  Takes the options of ``plan_mix``.  Rows with a null or repeated
     key are documents of their own, equal rows too.
     """
     source = options.pop("source", "source")
     marked = docs.select(
         identity(docs, key).alias("own"), docs[f"`{source}`"].alias("source"), docs[f"`{text}`"].alias("text")
     )
-    plan = plan_mix(marked, key="own", shuffle_by="own.key", **options).where("taken > 0").checkpoint()
+    plan = plan_mix(marked, key="own", shuffle_by="own.key", **options).where("taken > 0")
+    plan = plan.withColumn("servings", F.floor(F.col("taken") / F.col("size") + 0.5)).where("servings > 0").checkpoint()
     docs = one_of_each(docs, key, plan.groupBy("own").count().where("count > 1").select("own"))
     servings = F.transform(
-        F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1),
-        lambda i: F.struct(
-            (F.col("finish") + i * F.col("source_size") / F.col("target")).alias("finish"),
-            F.least(F.col("size"), F.col("taken") - i * F.col("size")).alias("words"),
-        ),
+        F.sequence(F.lit(0), F.col("servings") - 1),
+        lambda i: F.col("finish") + i * F.col("source_size") / F.col("target"),
     )
-    plan = plan.select(F.col("own").alias("_own"), F.col("size").alias("_size"), F.explode(servings).alias("_serving"))
+    plan = plan.select(F.col("own").alias("_own"), F.explode(servings).alias("_finish"))
     served = docs.join(plan, identity(docs, key) == plan["_own"])
-    space = r"[\x20\x09-\x0D]"
-    parts = F.split(text, rf"(?<=[^\x20\x09-\x0D])(?={space})")
-    words = F.col("_serving.words")
-    first = F.array_join(F.slice(parts, F.lit(1), words.cast("int")), "")
-    served = served.withColumn(text, F.when(words < F.col("_size"), first).otherwise(F.col(text)))
-    if n_chars in docs.columns:
-        served = served.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
-    return served.sort("_serving.finish", "_own").select(*[f"`{name}`" for name in docs.columns])
+    return served.sort("_finish", "_own").select(*[f"`{name}`" for name in docs.columns])

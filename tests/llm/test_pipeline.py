@@ -22,16 +22,23 @@ def test_cut_texts_stay_readable(spark):
     assert found == {1: ("ab", 2), 2: ("xyc", 3), 3: ("", 0)}
 
 
-def test_mixed_rows_hold_the_planned_words(spark):
+def test_mixed_rows_are_whole_and_as_many_as_planned(spark):
     rows = documents()
     rows.append(rows[-1])  # equal in every column
     rows += [(500 + i, "  " + "\n ".join(words(i, 30)) + " ", "en", "b", 1, "", "") for i in range(20)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    taken = Counter()
+    planned, partly = Counter(), 0
     for r in mixing.plan_mix(docs).collect():
-        taken[r.doc_id] += r.taken
-    mixed, got = mixing.mix(docs).collect(), Counter()
-    for r in mixed:
-        got[r.doc_id] += len(r.text.encode().split())
-        assert next(own[1] for own in rows if own[0] == r.doc_id).startswith(r.text)
-    assert +taken == got and len(mixed) > len(got)
+        whole, rest = divmod(r.taken, r["size"]) if r["size"] else (0, 0)
+        planned[r.doc_id] += whole + (2 * rest >= r["size"] > 0)
+        partly += rest > 0
+    mixed = mixing.mix(docs).collect()
+    assert partly and all(tuple(r) in rows for r in mixed)
+    assert +planned == Counter(r.doc_id for r in mixed) and len(mixed) > len(+planned)
+
+
+def test_a_long_document_at_the_cut_keeps_its_end(spark):
+    # Targets of 45 and 9 words: the first is nearer to all of its document, the second to none.
+    docs = spark.createDataFrame([(1, " ".join(words(1, 60)), "a"), (2, " ".join(words(2, 48)), "b")], "doc_id int, text string, source string")
+    found = mixing.mix(docs, weights=(5, 1), share=0.5).collect()
+    assert [(r.doc_id, r.text) for r in found] == [(1, " ".join(words(1, 60)))]
