@@ -279,7 +279,7 @@ def _unpacked(packed: bytes, size: int) -> bytes:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", piece: int = PIECE
+    docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", piece: int = PIECE, whole_characters: bool = False
 ) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts elsewhere.
 
@@ -288,7 +288,8 @@ def remove_repeats(
     the key, ``n_bytes``, ``removed`` (start and end of each stretch cut) and
     ``kept`` (the other bytes).  A null text is empty.  Repeated rows count as
     separate texts, so both lose what they share; null keys are kept.  Long
-    texts are read ``piece`` strings at a time.
+    texts are read ``piece`` strings at a time.  With ``whole_characters``, a
+    character that a stretch covers in part stays: as a whole it differs.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     if length <= GRAM:
@@ -307,6 +308,8 @@ def remove_repeats(
             for own, total, first, many in zip(packed.to_pylist(), size.to_pylist(), start, n):
                 data = _unpacked(own, total)
                 gone = _joined(first.values.to_numpy(), many.values.to_numpy() + length - 1) if first.is_valid else []
+                if whole_characters:
+                    gone = [_between_characters(data, *pair) for pair in gone]
                 edges = [0, *(edge for pair in gone for edge in pair), total]
                 removed.append([{"start": a, "end": b} for a, b in gone])
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -329,17 +332,21 @@ def _joined(starts: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), ends[np.r_[new[1:] - 1, len(ends) - 1]].tolist()))
 
 
+def _between_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The stretch without the UTF-8 characters that it holds only in part."""
+    first = lambda i: i == len(data) or data[i] & 0xC0 != 0x80
+    return next(filter(first, range(start, start + 4)), start), next(filter(first, range(end, end - 4, -1)), end)
+
+
 def cut_documents(docs: DataFrame, length: int = 200, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
     """``docs`` with repeated strings cut from its texts, and the number of characters renewed.
 
-    A character that a cut leaves in part goes as well.  All rows and columns
-    stay; a text may end up empty.
+    Cuts fall between characters.  All rows and columns stay; a text may end up
+    empty.
     """
     rest = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != text])
-    cut = remove_repeats(docs.select(rest.alias("row"), docs[f"`{text}`"].alias("text")), length, "row")
-    kept = F.col("kept").cast("string")
-    whole = F.when(F.size("removed") > 0, F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit(""))).otherwise(kept)
-    found = cut.select("row.*", whole.alias(text))
+    cut = remove_repeats(docs.select(rest.alias("row"), docs[f"`{text}`"].alias("text")), length, "row", whole_characters=True)
+    found = cut.select("row.*", F.col("kept").cast("string").alias(text))
     if n_chars in docs.columns:
         found = found.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
     return found.select(*[f"`{name}`" for name in docs.columns])

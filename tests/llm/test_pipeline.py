@@ -42,3 +42,11 @@ def test_a_long_document_at_the_cut_keeps_its_end(spark):
     docs = spark.createDataFrame([(1, " ".join(words(1, 60)), "a"), (2, " ".join(words(2, 48)), "b")], "doc_id int, text string, source string")
     found = mixing.mix(docs, weights=(5, 1), share=0.5).collect()
     assert [(r.doc_id, r.text) for r in found] == [(1, " ".join(words(1, 60)))]
+
+
+def test_cuts_keep_characters_that_do_not_repeat(spark):
+    # Made-up texts: the passage ends within a character, and one text holds replacement characters of its own.
+    shared = "".join(words(3, 80))
+    rows = [(1, f"\ufffda中{shared}é\ufffd"), (2, f"b丮{shared}è")]
+    found = substrings.cut_documents(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "\ufffda中é\ufffd", 2: "b丮è"}
