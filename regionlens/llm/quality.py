@@ -30,14 +30,15 @@ class Rules:
     ``max_repeat_words`` of its words in repeated three-word windows, with
     more than ``max_covered`` of its words inside passages of
     ``min_passage`` words or more that repeat, or with one repeated passage
-    longer than ``max_passage`` words.
+    longer than ``max_passage`` words.  The last two lie just above the most
+    found in documents labelled good: 0.28 of the words and 13 words.
     """
 
     min_words: int = 50
     max_repeat_words: float = 0.5
     min_passage: int = 8
-    max_covered: float = 0.4
-    max_passage: int = 200
+    max_covered: float = 0.3
+    max_passage: int = 20
 
 
 COLUMNS = (

@@ -69,6 +69,19 @@ def test_verdict_limits_share_and_length_of_repeats(spark):
     assert {r.doc_id: r.kept for r in quality.judge(docs).collect()} == {1: True, 2: False, 3: True}
 
 
+def test_repeated_passages_decide_where_the_base_rule_does_not(spark):
+    plain = [f"w{i}" for i in range(1000)]
+    # Passages of ten words, each twice and apart from the others.
+    passages = [word for i in range(12) for word in (*plain[i % 6 * 10 :][:10], f"x{i}")]
+    rows = [
+        (1, " ".join(passages + plain[100:320])),  # 120 of 352 words
+        (2, " ".join(passages + plain[100:420])),  # 120 of 452 words
+        (3, " ".join(plain + plain[:21])),
+    ]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in found} == {1: (False, False), 2: (False, True), 3: (False, False)}
+
+
 def test_kept_rows_keep_their_columns(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     kept = quality.keep_good(docs)
