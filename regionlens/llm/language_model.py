@@ -1,10 +1,11 @@
-"""Texts scored by an interpolated modified Kneser-Ney model of word pairs.
-
-Word pairs are counted in the tasks that read the texts, then dealt by the hash
-of their first word into shards of bounded size.  A shard's pairs, first words
-and second words are stored as sorted arrays of hashes beside their counts, in
-a folder that all workers mount.  Workers map these arrays into memory and look
-up the distinct words and pairs of a few texts at a time.
+"""Texts scored by an interpolated modified Kneser-Ney model of three words.
+
+Triples of words are counted in the tasks that read the texts, then dealt by the
+hash of their middle word into shards of bounded size.  So a shard has all that
+follows its pairs of first words, and all that stands before its pairs of last
+words.  Triples, pairs and words are stored as sorted arrays of hashes beside
+their counts, in a folder that all workers mount.  Workers map these arrays into
+memory and look up the distinct triples of a few texts at a time.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from regionlens.llm.batches import add_text_columns, slices, texts, whole_groups
 
 # Text behind one shard of the model.
 SHARD_BYTES = 12 << 20
-# Distinct pairs that a counting task holds before it passes them on.
-HELD_PAIRS = 4 << 20
+# Distinct triples that a counting task holds before it passes them on.
+HELD_TRIPLES = 4 << 20
 # No word holds a space, so these stand apart from all words.
 _START, _END = b" start", b" end"
 
@@ -56,6 +57,19 @@ def pairs(own: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
     return before * words + own
 
 
+def triples(own: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Distinct triples: first, middle and last word, each token's triple, and how often each stands.
+
+    Two starts stand before each text.
+    """
+    pair, back = np.unique(pairs(own, sizes, words), return_inverse=True)
+    context = np.r_[0, back[:-1] + 1] if len(own) else own
+    context[np.cumsum(sizes) - sizes] = 0
+    triple, back, n = np.unique(context * words + own, return_inverse=True, return_counts=True)
+    context = np.r_[0, pair][triple // words]
+    return context // words, context % words, triple % words, back, n
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
@@ -111,6 +125,16 @@ def _look_up(folder: str, kind: str, hashes: np.ndarray, shard: np.ndarray, colu
     return found
 
 
+def _small(values: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def _kinds(n: np.ndarray) -> list[np.ndarray]:
+    """To be summed: counts, and which are 1, 2 and more."""
+    return [n, n == 1, n == 2, n > 2]
+
+
 def _by_count(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
@@ -126,7 +150,7 @@ def discounts(by_count: list[int]) -> np.ndarray:
 
 
 def train(docs: DataFrame, folder: str, text: str = "text") -> dict[str, int]:
-    """Count the texts' word pairs into ``folder``; returns the model's totals."""
+    """Count the texts' triples of words into ``folder``; returns the model's totals."""
     size = docs.agg(F.sum(F.octet_length(docs[f"`{text}`"]))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
 
@@ -135,44 +159,54 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> dict[str, int]:
         for whole in batches:
             for batch in slices(whole, text):
                 hashes, own, sizes = tokens(texts(batch, text))
-                found, n = np.unique(pairs(own, sizes, len(hashes)), return_counts=True)
-                held.append((hashes[found // len(hashes)], hashes[found % len(hashes)], n))
-                if sum(len(part[0]) for part in held) > HELD_PAIRS:
+                first, middle, last, _, n = triples(own, sizes, len(hashes))
+                held.append((hashes[middle], hashes[first], hashes[last], n))
+                if sum(len(part[0]) for part in held) > HELD_TRIPLES:
                     yield pack(held)
                     held = []
         if held:
             yield pack(held)
 
     def pack(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        """One row for each shard; first words are written once for all their pairs."""
-        (first, second), (n,) = _summed([np.concatenate([part[i] for part in held]) for i in (0, 1)], [np.concatenate([part[2] for part in held])])
+        """One row for each shard; middle words are written once for all their triples."""
+        (middle, first, last), (n,) = _summed([np.concatenate([part[i] for part in held]) for i in range(3)], [np.concatenate([part[3] for part in held])])
         rows = []
-        shard = shard_of(first, shards)
-        for at in np.split(np.arange(len(first)), np.flatnonzero(np.diff(shard)) + 1):
-            heads = at[0] + np.flatnonzero(np.r_[True, np.diff(first[at]) != 0])
+        shard = shard_of(middle, shards)
+        for at in np.split(np.arange(len(middle)), np.flatnonzero(np.diff(shard)) + 1):
+            heads = at[0] + np.flatnonzero(np.r_[True, np.diff(middle[at]) != 0])
             many = np.diff(np.r_[heads, at[-1] + 1])
-            rows.append((shard[at[0]], first[heads].tobytes(), _packed(many), second[at].tobytes(), _packed(n[at])))
-        kinds = [pa.int32(), *[pa.binary()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "first", "many", "second", "n"])
+            rows.append((shard[at[0]], middle[heads].tobytes(), _packed(many), first[at].tobytes(), last[at].tobytes(), _packed(n[at])))
+        kinds = [pa.int32(), *[pa.binary()] * 5]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "middle", "many", "first", "last", "n"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, lambda batch: batch.column(0).to_numpy()):
             rows = table.to_pylist()
             for number in dict.fromkeys(row["shard"] for row in rows):
                 parts = [row for row in rows if row["shard"] == number]
-                first = np.concatenate([np.repeat(np.frombuffer(p["first"], np.uint64), _unpacked(p["many"])) for p in parts])
-                second = np.concatenate([np.frombuffer(p["second"], np.uint64) for p in parts])
-                (first, second), (n,) = _summed([first, second], [np.concatenate([_unpacked(p["n"]) for p in parts])])
-                order = np.argsort(keys := pair_hash(first, second))
+                middle = np.concatenate([np.repeat(np.frombuffer(p["middle"], np.uint64), _unpacked(p["many"])) for p in parts])
+                first, last = (np.concatenate([np.frombuffer(p[name], np.uint64) for p in parts]) for name in ("first", "last"))
+                (middle, first, last), (n,) = _summed([middle, first, last], [np.concatenate([_unpacked(p["n"]) for p in parts])])
+                context = pair_hash(first, middle)
+                order = np.argsort(keys := pair_hash(context, last))
+                _store(folder, f"triple-{number}", keys[order])
+                _store(folder, f"triple-n-{number}", _small(n[order, None]))
+                (keys,), sums = _summed([context], _kinds(n))
+                _store(folder, f"context-{number}", keys)
+                _store(folder, f"context-n-{number}", _small(np.stack(sums, axis=1)))
+                # From here on, a pair counts by the number of words before it.
+                (middle, last), (total, before) = _summed([middle, last], [n, np.ones(len(n), np.int64)])
+                order = np.argsort(keys := pair_hash(middle, last))
                 _store(folder, f"pair-{number}", keys[order])
-                _store(folder, f"pair-n-{number}", n[order, None].astype(np.uint32))
-                (heads,), sums = _summed([first], [n, n == 1, n == 2, n > 2])
-                _store(folder, f"first-{number}", heads)
-                _store(folder, f"first-n-{number}", np.stack(sums, axis=1).astype(np.int64))
-                (words,), (total, before) = _summed([second], [n, np.ones(len(n), np.int64)])
+                _store(folder, f"pair-n-{number}", _small(before[order, None]))
+                (keys,), sums = _summed([middle], _kinds(before))
+                _store(folder, f"middle-{number}", keys)
+                _store(folder, f"middle-n-{number}", _small(np.stack(sums, axis=1)))
+                of_pairs = _by_count(before)
+                (words,), (total, before) = _summed([last], [total, np.ones(len(last), np.int64)])
                 # Numbers of counts 1 to 4 travel as a shard of their own.
                 columns = [np.r_[shard_of(words, shards), [-1] * 4], np.r_[words, np.arange(4, dtype=np.uint64)].view(np.int64)]
-                columns += [np.r_[total, _by_count(n)], np.r_[before, [0] * 4]]
+                columns += [np.r_[total, _by_count(n)], np.r_[before, of_pairs]]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shard", "word", "n", "before"])
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +216,7 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> dict[str, int]:
                 own = shard == number
                 (keys,), (total, pairs_) = _summed([words[own].view(np.uint64)], [n[own], before[own]])
                 if number < 0:
-                    found = {f"pairs_{i + 1}": total[i] for i in range(4)}
+                    found = {f"{kind}_{i + 1}": n[i] for kind, n in (("triples", total), ("pairs", pairs_)) for i in range(4)}
                 else:
                     _store(folder, f"word-{number}", keys)
                     _store(folder, f"word-n-{number}", np.stack([total, pairs_], axis=1))
@@ -190,11 +224,11 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> dict[str, int]:
                     found |= {f"words_{i + 1}": value for i, value in enumerate(_by_count(pairs_))}
                 yield pa.RecordBatch.from_pydict({"name": list(found), "value": [int(v) for v in found.values()]})
 
-    counted = docs.select(docs[f"`{text}`"].alias(text)).mapInArrow(count, "shard int, first binary, many binary, second binary, n binary")
+    counted = docs.select(docs[f"`{text}`"].alias(text)).mapInArrow(count, "shard int, middle binary, many binary, first binary, last binary, n binary")
     words = counted.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, "shard bigint, word bigint, n bigint, before bigint")
     totals = words.repartition("shard").sortWithinPartitions("shard").mapInArrow(store_words, "name string, value bigint")
     found = {row["name"]: row["value"] for row in totals.groupBy("name").agg(F.sum("value").alias("value")).collect()}
-    names = ["tokens", "words", "pairs", *(f"{kind}_{i}" for kind in ("pairs", "words") for i in range(1, 5))]
+    names = ["tokens", "words", "pairs", *(f"{kind}_{i}" for kind in ("triples", "pairs", "words") for i in range(1, 5))]
     return {name: found.get(name, 0) for name in names} | {"shards": shards}
 
 
@@ -207,24 +241,31 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed[:-8], 4 * size, "zstd", asbytes=True), np.uint32).astype(np.int64)
 
 
+def _interpolated(n: np.ndarray, sums: np.ndarray, take: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Chances by counts after a context; what is taken off them goes by the ``lower`` chances."""
+    total, *kinds = sums.T
+    seen = np.maximum(total, 1)
+    left = np.where(total > 0, take[1:] @ np.stack(kinds) / seen, 1.0)
+    return np.maximum(n - take[np.minimum(n, 3)], 0) / seen + left * lower
+
+
 def score(found: list[bytes], folder: str, totals: dict[str, int]) -> dict:
     """Number of tokens, known tokens, and both models' log10 probability of each text."""
     hashes, own, sizes = tokens(found)
     shards, choices = totals["shards"], totals["words"] + 1
     count, before = _look_up(folder, "word", hashes, shard_of(hashes, shards), 2).T
-    of_pairs, of_words = (discounts([totals[f"{kind}_{i}"] for i in range(1, 5)]) for kind in ("pairs", "words"))
+    of_triples, of_pairs, of_words = (discounts([totals[f"{kind}_{i}"] for i in range(1, 5)]) for kind in ("triples", "pairs", "words"))
     # Every word's share by the number of words it follows; what is taken off goes to all words alike.
     once, twice = totals["words_1"], totals["words_2"]
     spare = of_words[1:] @ [once, twice, totals["words"] - once - twice] / totals["pairs"] if totals["pairs"] else 1.0
     alone = np.maximum(before - of_words[np.minimum(before, 3)], 0) / max(totals["pairs"], 1) + spare / choices
-    pair, back = np.unique(pairs(own, sizes, len(hashes)), return_inverse=True)
-    first, second = hashes[pair // len(hashes)], hashes[pair % len(hashes)]
-    shard = shard_of(first, shards)
-    n = _look_up(folder, "pair", pair_hash(first, second), shard, 1)[:, 0]
-    total, *kinds = _look_up(folder, "first", first, shard, 4).T
-    seen = np.maximum(total, 1)
-    left = np.where(total > 0, of_pairs[1:] @ np.stack(kinds) / seen, 1.0)
-    chance = np.maximum(n - of_pairs[np.minimum(n, 3)], 0) / seen + left * alone[pair % len(hashes)]
+    first, middle, last, back, _ = triples(own, sizes, len(hashes))
+    shard, context = shard_of(hashes[middle], shards), pair_hash(hashes[first], hashes[middle])
+    look_up = lambda kind, keys, columns: _look_up(folder, kind, keys, shard, columns)
+    n = look_up("pair", pair_hash(hashes[middle], hashes[last]), 1)[:, 0]
+    chance = _interpolated(n, look_up("middle", hashes[middle], 4), of_pairs, alone[last])
+    n = look_up("triple", pair_hash(context, hashes[last]), 1)[:, 0]
+    chance = _interpolated(n, look_up("context", context, 4), of_triples, chance)
     plain = np.log10((count + 1) / (totals["tokens"] + choices))
     text = np.repeat(np.arange(len(found)), sizes)
     return {

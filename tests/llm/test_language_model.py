@@ -14,16 +14,18 @@ def spoken(text):
 
 def expected(rows, held):
     """The same model from dictionaries, token by token."""
-    pairs, words = Counter(), Counter()
+    triples, words = Counter(), Counter()
     for row in rows:
         if not held(row):
             own = spoken(row[1])
             words.update(own)
-            pairs.update(zip(["start", *own], own))
-    before, after = Counter(w for _, w in pairs), defaultdict(list)
-    for (h, _), n in pairs.items():
-        after[h].append(n)
-    take = [language_model.discounts([sum(n == k for n in c.values()) for k in range(1, 5)]) for c in (pairs, before)]
+            triples.update(zip(["start", "start", *own], ["start", *own], own))
+    pairs, after = Counter((h, w) for _, h, w in triples), defaultdict(list)
+    before = Counter(w for _, w in pairs)
+    for found in (triples, pairs):
+        for (*h, _), n in found.items():
+            after[tuple(h)].append(n)
+    take = [language_model.discounts([sum(n == k for n in c.values()) for k in range(1, 5)]) for c in (triples, before, pairs)]
     total = sum(before.values())
     spare = sum(take[1][min(n, 3)] for n in before.values()) / total
 
@@ -31,18 +33,21 @@ def expected(rows, held):
         return max(before[w] - take[1][min(before[w], 3)], 0) / total + spare / (len(words) + 1)
 
     def chance(h, w):
-        if h not in after:
+        if not h:
             return alone(w)
-        n, seen = pairs[h, w], sum(after[h])
-        return max(n - take[0][min(n, 3)], 0) / seen + sum(take[0][min(k, 3)] for k in after[h]) / seen * alone(w)
+        if h not in after:
+            return chance(h[1:], w)
+        counts, off = (triples, take[0]) if len(h) == 2 else (pairs, take[2])
+        n, seen = counts[*h, w], sum(after[h])
+        return max(n - off[min(n, 3)], 0) / seen + sum(off[min(k, 3)] for k in after[h]) / seen * chance(h[1:], w)
 
     everything = [*words, "never seen"]
-    for h in ("start", "nothing", next(iter(words))):  # a distribution
+    for h in (("start", "start"), ("nothing", "nothing"), ("nothing", next(iter(words))), next(iter(triples))[1:]):  # a distribution
         assert math.isclose(sum(chance(h, w) for w in everything), 1)
     for row in rows:
         own = spoken(row[1])
         base = sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in own)
-        score = sum(math.log10(chance(h, w)) for h, w in zip(["start", *own], own))
+        score = sum(math.log10(chance(tuple(h), w)) for *h, w in zip(["start", "start", *own], ["start", *own], own))
         yield row[0], held(row), len(own), sum(w in words for w in own), words.total(), base, score
 
 
