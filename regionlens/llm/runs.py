@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.llm import embeddings, language_model, licenses, mixing, pieces, quality, simhash, substrings, tokens
+from regionlens.context import fresh_location
+from regionlens.llm import embeddings, language_model, licenses, mixing, pieces, quality, secrets, simhash, substrings, tokens
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
-    return mixing.plan_mix(_documents(spark, data_dir))
+    plan = mixing.plan_mix(_documents(spark, data_dir))
+    first = ["doc_id", "size", "source_size", "target", "taken"]
+    return plan.select(*first, *[name for name in plan.columns if name not in first])
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return quality.judge(_documents(spark, data_dir).select("doc_id", "text"))
+    judged = quality.judge(_documents(spark, data_dir).select("doc_id", "text"))
+    first = [
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+    ]
+    return judged.select(*first, *[name for name in judged.columns if name not in first])
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +79,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_documents(_documents(spark, data_dir), held_out)
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, searched with a new ledger."""
+    found = secrets.scan(_documents(spark, data_dir), fresh_location(spark, "secret-ledger"))
+    return secrets.summarize(found, ["assign", "access", "hex"])
