@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every entry point wants: exact UTC date handling and adaptive
 # execution (runtime partition coalescing and skew-join splitting).
@@ -71,6 +71,17 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(frame: DataFrame, label: str = "stored") -> DataFrame:
+    """Write ``frame`` once below the shared folder and read it from there.
+
+    What is derived from the copy several times does not run its source again,
+    reads only the columns it needs, and allows the source to be overwritten.
+    """
+    path = fresh_location(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def fresh_database(spark: SparkSession, label: str) -> str:
     """Create a new namespace whose tables live below the shared folder."""
     name = f"{label}_{uuid.uuid4().hex[:10]}"

@@ -161,7 +161,8 @@ def _phase_sums(cohorts: DataFrame) -> DataFrame:
     return cohorts.groupBy(*_per_flight(cohorts)).agg(*aggs)
 
 
-def _compare(test, control, test_base, control_base):
+def compare_phases(test, control, test_base, control_base):
+    """What the control regions predict for the test regions, the difference from it, and that in percent."""
     expected = F.try_divide(control * test_base, control_base)
     incremental = test - expected
     return expected, incremental, F.try_divide(100 * incremental, expected)
@@ -170,7 +171,7 @@ def _compare(test, control, test_base, control_base):
 def _phase_uplift(cohorts: DataFrame, phase: str) -> DataFrame:
     sums = _phase_sums(cohorts)
     t, c = F.col(f"t_{phase}"), F.col(f"c_{phase}")
-    expected, incremental, uplift = _compare(t, c, F.col("t_baseline"), F.col("c_baseline"))
+    expected, incremental, uplift = compare_phases(t, c, F.col("t_baseline"), F.col("c_baseline"))
     return sums.select(
         "flight_id",
         F.col("t_baseline").alias("test_baseline"),
@@ -208,7 +209,7 @@ def incremental_volume(cohorts: DataFrame) -> DataFrame:
     rows = sums.select("flight_id", "t_baseline", "c_baseline", F.explode(spans).alias("_s")).select(
         "flight_id", "t_baseline", "c_baseline", "_s.span", "_s.actual", "_s.control"
     )
-    expected, incremental, uplift = _compare(F.col("actual"), F.col("control"), F.col("t_baseline"), F.col("c_baseline"))
+    expected, incremental, uplift = compare_phases(F.col("actual"), F.col("control"), F.col("t_baseline"), F.col("c_baseline"))
     return rows.select(
         "flight_id", "span", "actual", "control",
         expected.alias("expected"), incremental.alias("incremental"), uplift.alias("uplift_pct"),

@@ -11,12 +11,13 @@ SESSION_ID_KEY = "ga_session_id"
 ENGAGED_KEY = "session_engaged"
 
 
-def flatten_events(events: DataFrame, on_repeat: str = "fail") -> DataFrame:
+def flatten_events(events: DataFrame, on_repeat: str = "fail", shard: bool = False) -> DataFrame:
     """One flat row per raw event with the fields the sessions need.
 
     ``dt`` parses ``event_date`` as yyyyMMdd; ``sid`` is the integer slot of
     ``ga_session_id``; ``engaged`` is the text of ``session_engaged`` (string
-    slot first).  NULL structs or parameter lists give NULL fields.
+    slot first).  NULL structs or parameter lists give NULL fields.  ``shard``
+    adds the delivery that held the event.
     """
     return events.select(
         F.to_date("event_date", "yyyyMMdd").alias("dt"),
@@ -32,6 +33,7 @@ def flatten_events(events: DataFrame, on_repeat: str = "fail") -> DataFrame:
         F.col("collected_traffic_source.manual_source").alias("src"),
         F.col("collected_traffic_source.manual_medium").alias("med"),
         F.col("collected_traffic_source.gclid").alias("gclid"),
+        *["shard"] * shard,
     )
 
 

@@ -8,6 +8,7 @@ Tables of one deployment live in one namespace ``db``:
 * ``geo_channel_daily`` -- partitioned by ``date``, sorted by TV region and channel
 * ``user_sketches``     -- per-day HyperLogLog sketches of device ids per TV region
 * ``backfill_progress`` -- dates whose rollup partitions a backfill completed
+* ``event_ledger``      -- the events that repaired dates were checked against
 
 Every job first writes classified sessions to the session table and derives
 both rollups from that table.  The written table is the lineage cut: the
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from regionlens import schemas
 from regionlens.operators import audits, reach
+from regionlens.operators.events import drop_sessionless
 from regionlens.operators.rollups import classify, geo_channel_daily, geo_daily
+from regionlens.plans import event_ledger
 from regionlens.sources import tables
 from regionlens.sources.events import scan_event_shards
 from regionlens.sources.lookup import prepare_region_map
@@ -72,6 +75,12 @@ def _published_sessions(classified: DataFrame) -> DataFrame:
     return classified.withColumn("revenue", F.col("revenue").cast("double")).select(*schemas.CLASSIFIED_COLUMNS)
 
 
+def _session_dates(events: DataFrame) -> list[_dt.date]:
+    """Dates that have sessions, found without building any."""
+    dates = drop_sessionless(events).select(F.to_date("event_date", "yyyyMMdd")).distinct()
+    return [row[0] for row in dates.collect()]
+
+
 def _read_sessions(spark: SparkSession, db: str) -> DataFrame:
     return tables.read_table(spark, table_names(db)["sessions"], schemas.CLASSIFIED_COLUMNS)
 
@@ -126,6 +135,7 @@ def _chunks(dates: list[_dt.date], chunk_days: int | None) -> list[list[_dt.date
 def write_tables(classified: DataFrame, db: str) -> None:
     """Replace the session table with ``classified`` and the tables derived from it, whole."""
     names = table_names(db)
+    event_ledger.strike(classified.sparkSession, db)
     tables.replace_partitioned_table(_published_sessions(classified), names["sessions"], SESSION_CLUSTER, "dt", by_range=True)
     for key, frame, cluster in _derived(_read_sessions(classified.sparkSession, db)):
         tables.replace_partitioned_table(frame, names[key], cluster)
@@ -158,6 +168,7 @@ def session_table_backfill(
     """Rebuild the lookup and replace the session table whole from every shard
     between ``start`` and the day before ``as_of``."""
     start, as_of = _day(start), _day(as_of)
+    event_ledger.strike(spark, db)
     lookup = build_region_map(region_map, db)
     events = scan_event_shards(spark, events_path, _shard(start), _shard(as_of - _dt.timedelta(days=1)))
     classified = _published_sessions(classify(events, lookup))
@@ -231,12 +242,13 @@ def resume_backfill(
             if _exists(spark, names[key]):
                 tables.delete_from_date(spark, names[key], last)
         return _read_geo(spark, db)
+    event_ledger.strike(spark, db)
     first = missing[0]
     redo = [d for d in expected if d >= first]
     recent = events.where(F.col("event_date") >= F.lit(_shard(first)))
     classified = _published_sessions(classify(recent, lookup))
     # A date may have events but no session any more: keep only the dates that sessions have.
-    held = [r[0] for r in classified.select("dt").distinct().collect()]
+    held = _session_dates(recent)
     _write_dates(classified, names["sessions"], first, SESSION_CLUSTER, "dt", held)
     sessions = _read_sessions(spark, db).where(F.col("dt") >= F.lit(first))
     for key, frame, cluster in _derived(sessions):
@@ -258,8 +270,8 @@ def session_table_refresh(spark: SparkSession, events_path: str, db: str, as_of=
     events = scan_event_shards(spark, events_path, lo, hi).where(F.col("event_date").between(lo, hi))
     lookup = spark.table(names["tv_region_map"])
     classified = _published_sessions(classify(events, lookup))
-    new_dates = [r[0] for r in classified.select("dt").distinct().collect()]
-    _write_dates(classified, names["sessions"], first, SESSION_CLUSTER, "dt", new_dates)
+    event_ledger.strike(spark, db, first, as_of)
+    _write_dates(classified, names["sessions"], first, SESSION_CLUSTER, "dt", _session_dates(events))
     return _read_sessions(spark, db)
 
 

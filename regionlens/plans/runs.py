@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens import reference_sql, schemas
-from regionlens.context import fresh_database, fresh_location
-from regionlens.operators import audits, campaigns, channel_reports, reach, reports, rollups, sessions, trends
+from regionlens.context import fresh_database, fresh_location, stored_copy
+from regionlens.operators import audits, campaign_evidence, campaigns, channel_reports, reach, reports, rollups, sessions, trends
 from regionlens.operators import events as event_ops
 from regionlens.operators.regions import join_region_map
-from regionlens.plans import jobs
+from regionlens.plans import exports, jobs
 from regionlens.plans.jobs import GEO_CLUSTER
 from regionlens.sources import events as event_source
 from regionlens.sources import files, tables
@@ -136,25 +136,12 @@ HALO_BASE = ("2024-04-01", "2024-06-30")
 HALO_PERIOD = ("2024-07-01", "2025-06-30")
 
 
-def _materialized(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` once below the shared folder and read it from there.
-
-    Some reports read a rollup several times (current and comparison periods,
-    keys and sums); reading a written copy keeps the event pipeline from
-    running once per branch, as reading the stored rollup table does.  Each
-    branch reads only its columns of the Parquet copy.
-    """
-    path = fresh_location(frame.sparkSession, "stored")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def stored_geo_daily(spark, data_dir):
-    return _materialized(geo_daily(spark, data_dir))
+    return stored_copy(geo_daily(spark, data_dir))
 
 
 def stored_geo_channel_daily(spark, data_dir):
-    return _materialized(geo_channel_daily(spark, data_dir))
+    return stored_copy(geo_channel_daily(spark, data_dir))
 
 
 # -- reports --------------------------------------------------------------------
@@ -192,7 +179,7 @@ def city_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     # Sessions never span dates, so only the events of both quarters are read.
     first, last = (day.replace("-", "") for day in (PREVIOUS_QUARTER[0], QUARTER[1]))
     events = web_events(spark, data_dir).where(F.col("event_date").between(first, last))
-    geo = _materialized(rollups.geo_daily(rollups.classify(events, region_map(spark, data_dir))))
+    geo = stored_copy(rollups.geo_daily(rollups.classify(events, region_map(spark, data_dir))))
     return reports.city_movers(geo, "sessions", *QUARTER, *PREVIOUS_QUARTER, k=10)
 
 
@@ -208,7 +195,7 @@ def control_region_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credited_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["dt", "session_id", "user_pseudo_id", "tv_region", "channel", "transactions", "revenue"]
-    rows = _materialized(classified(spark, data_dir).select(*columns))
+    rows = stored_copy(classified(spark, data_dir).select(*columns))
     return channel_reports.credited_channel_revenue(rows, *HALF_YEAR)
 
 
@@ -279,6 +266,10 @@ def incremental_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.incremental_volume(_cohorts_by_flight(spark, data_dir))
 
 
+def campaign_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_evidence.placebo_test(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
+
+
 def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.flight_validation(flights_table(spark, data_dir), region_map(spark, data_dir))
 
@@ -311,7 +302,7 @@ def region_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    cls = _materialized(classified(spark, data_dir).drop("ts"))
+    cls = stored_copy(classified(spark, data_dir).drop("ts"))
     return audits.reconcile_rollups(rollups.geo_daily(cls), rollups.geo_channel_daily(cls))
 
 
@@ -330,7 +321,7 @@ def null_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["dt", "session_id", "user_pseudo_id", "country", "region", "city", "tv_region"]
-    cls = _materialized(classified(spark, data_dir).select(*columns))
+    cls = stored_copy(classified(spark, data_dir).select(*columns))
     return reach.exact_period_users(cls, rollups.geo_daily_users(cls), *PERIOD)
 
 
@@ -475,6 +466,15 @@ def city_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, path, report.schema)
 
 
+def agency_csv_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = stored_copy(classified(spark, data_dir).drop("ts"))
+    pack = exports.tab_reports(
+        stored_copy(rollups.geo_daily(rows)), stored_copy(rollups.geo_channel_daily(rows)), households_table(spark, data_dir),
+        stores_table(spark, data_dir), flights_table(spark, data_dir), region_map(spark, data_dir), *QUARTER,
+    )
+    return exports.export_pack(pack, fresh_location(spark, "agency-pack"))
+
+
 def export_flights_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_location(spark, "flights-json")
     files.export_flights_json(flights_table(spark, data_dir), path)

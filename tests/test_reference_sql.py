@@ -17,7 +17,7 @@ REPORT_QUERIES = [
     "uk_kpis", "region_league", "household_index", "revenue_share", "top_cities", "region_metrics",
     "city_table", "city_movers", "map_points", "store_markers", "metric_trend", "year_over_year",
     "period_over_period", "on_air", "channel_mix", "tv_halo", "flight_cohorts", "baseline_index",
-    "campaign_uplift", "campaign_carryover", "incremental_volume", "flight_validation",
+    "campaign_uplift", "campaign_carryover", "incremental_volume", "campaign_placebo_test", "flight_validation",
     "channel_rule_coverage", "unmapped_uk_cities", "late_arrivals", "duplicate_events",
     "region_map_audit", "reconcile_rollups", "geo_conflict_sessions", "midnight_split_sessions",
     "null_user_activity", "exact_period_users", "lookup_coverage",

@@ -60,6 +60,41 @@ def test_repair_rebuilds_only_wrong_dates(spark, monkeypatch, stop):
     assert repairs.repair_late_dates(spark, path, db, START, day(10)).count() == 0
 
 
+def test_only_dates_whose_events_changed_are_built_again(spark, monkeypatch):
+    lookup, rows = fx.lookup_frame(spark), base_events()
+    db, whole = fresh_database(spark, "repair"), fresh_database(spark, "whole")
+    built = []
+    monkeypatch.setattr(repairs, "classify", lambda events, lookup: built.append(
+        {row[0] for row in events.select("event_date").distinct().collect()}) or classify(events, lookup))
+    text = lambda *days: {day(n).strftime("%Y%m%d") for n in days}
+
+    path = write_events(spark, rows)
+    jobs.full_backfill(spark, path, lookup, db, START, day(10))
+    assert repairs.repair_late_dates(spark, path, db, START, day(10)).count() == 0
+    # Late: a new session, and a view that changes no stored row.  Restated: a purchase for another amount.
+    late = [fx.event(day(2), 999, "u9", 999, shard="20240109"), fx.event(day(3), 301, "u0", 30, shard="20240109")]
+    restated = [(*row[:6], (1.0,), *row[7:]) if row[0] in text(7) and row[6] else row for row in rows]
+    path = write_events(spark, restated + late)
+    assert {row.date for row in repairs.repair_late_dates(spark, path, db, START, day(10)).collect()} == {day(2), day(7)}
+    jobs.full_backfill(spark, path, lookup, whole, START, day(10))
+    assert_same_tables(spark, db, whole)
+    # A date that a table lost, those of a refresh, and none.
+    tables.drop_partitions(spark, f"{db}.geo_daily", "date", [day(1)])
+    assert [row.date for row in repairs.repair_late_dates(spark, path, db, START, day(10)).collect()] == [day(1)]
+    jobs.refresh_recent(spark, path, db, day(9), days=1)
+    assert repairs.repair_late_dates(spark, path, db, START, day(10)).count() == 0
+    assert repairs.repair_late_dates(spark, path, db, START, day(10)).count() == 0
+    assert built == [text(*range(10)), text(2, 3, 7), text(1), text(8, 9), set()]
+    # An edited lookup carried through all dates leaves nothing to check, one that was not leaves all.
+    edited = fx.lookup_frame(spark, [(r, c, "North" if c == "Leeds" else t, a, b) for r, c, t, a, b in fx.test_lookup_rows()])
+    repairs.relabel_history(edited, db)
+    assert repairs.repair_late_dates(spark, path, db, START, day(10)).count() == 0
+    jobs.build_region_map(lookup, db)
+    assert repairs.repair_late_dates(spark, path, db, START, day(10)).count() == 6
+    assert built[5:] == [set(), text(*range(10))]
+    assert_same_tables(spark, db, whole)
+
+
 @pytest.mark.parametrize("stop", [None, "geo_daily"])
 def test_relabel_carries_an_edited_lookup_through_history(spark, monkeypatch, stop):
     rows = fx.test_lookup_rows()

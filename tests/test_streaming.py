@@ -66,3 +66,29 @@ def test_new_checkpoint_starts_from_an_empty_state(spark):
     channels = tables.read_table(spark, f"{db}.geo_channel_daily", schemas.GEO_CHANNEL_DAILY_COLUMNS).collect()
     assert_same_rows(channels, geo_channel_daily(classified).collect(), "channels")
     assert spark.table(f"{db}.session_state").select("query").distinct().count() == 1
+
+
+def test_runs_hold_every_batch_once_and_stay_few():
+    for batch in range(1100):
+        runs = stream.runs_before(batch)
+        assert [n for level, first in runs for n in range(first, first + stream.FAN**level)] == list(range(batch))
+        assert len(runs) <= 4 * (stream.FAN - 1)
+
+
+def test_merged_state_equals_batch_tables(spark, monkeypatch):
+    monkeypatch.setattr(stream, "FAN", 2)
+    rows = base_events()
+    db = fresh_database(spark, "merged")
+    jobs.build_region_map(fx.lookup_frame(spark), db)
+    # Every batch holds events of the same dates; the one that merges two levels runs twice.
+    for batch in (0, 1, 2, 3, 4, 4, 5):
+        stream.upsert_batch(fx.events_frame(spark, rows[batch::6]), batch, db)
+    classified = classify(fx.events_frame(spark, rows), fx.lookup_frame(spark))
+    for name, columns, expected in (
+        ("geo_daily", schemas.GEO_DAILY_COLUMNS, geo_daily(classified)),
+        ("geo_channel_daily", schemas.GEO_CHANNEL_DAILY_COLUMNS, geo_channel_daily(classified)),
+        ("sessions", schemas.CLASSIFIED_COLUMNS, classified),
+    ):
+        assert_same_rows(tables.read_table(spark, f"{db}.{name}", columns).collect(), expected.collect(), name)
+    runs = {tuple(row) for row in spark.table(f"{db}.session_state").select("level", "batch").distinct().collect()}
+    assert runs == {(2, 0), (0, 4), (0, 5)}
