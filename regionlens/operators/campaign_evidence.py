@@ -8,10 +8,13 @@ reading the series again.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionlens.functions.dimensions import sized_broadcast
+from regionlens.functions.geography import NON_UK, UK_OTHER
 from regionlens.functions.metrics import MEASURES, MONEY, check_metric
 from regionlens.operators.campaigns import compare_phases, usable_flights
 
@@ -97,3 +100,98 @@ def placebo_test(geo: DataFrame, flights: DataFrame, metric: str) -> DataFrame:
         F.size("moved").cast("bigint").alias("placebos"),
         F.when(F.col("uplift_pct").isNotNull(), as_large).cast("bigint").alias("as_large"),
     ).withColumn("p_value", (1 + F.col("as_large")) / (1 + F.col("placebos")))
+
+
+def mix_weights(controls: np.ndarray, test: np.ndarray) -> np.ndarray:
+    """Weights of at least 0 that bring the controls (day by region) nearest to the test series.
+
+    Nearest is the least sum of squared differences, and among equally near
+    weights those with the least sum of squares.  Regions enter one at a time,
+    the most helpful first, and leave when their weight would fall below 0.  A
+    very small penalty on large weights decides between equally near ones.
+    """
+    n = controls.shape[1]
+    size = np.linalg.norm(controls) or 1.0
+    penalty = 1e-5 * size
+    a, y = np.vstack([controls, penalty * np.eye(n)]), np.concatenate([test, np.zeros(n)])
+    weights, used = np.zeros(n), np.zeros(n, bool)
+    least = 1e-15 * size * (np.linalg.norm(test) or 1.0)
+    for _ in range(10 * n):
+        gain = np.where(used, -np.inf, a.T @ (y - a @ weights))
+        if gain.max(initial=-np.inf) <= least:
+            break
+        used[gain.argmax()] = True
+        while used.any():
+            wanted = np.zeros(n)
+            wanted[used] = np.linalg.lstsq(a[:, used], y, rcond=None)[0]
+            low = used & (wanted <= 0)
+            if not low.any():
+                break
+            step = (weights[low] / (weights[low] - wanted[low])).min()
+            weights += step * (wanted - weights)
+            used &= weights > 1e-15
+        weights = np.where(used, wanted, 0.0)
+    # The regions are known now; without the penalty their weights are exact.
+    exact = np.zeros(n)
+    exact[used] = np.linalg.lstsq(controls[:, used], test, rcond=1e-10)[0]
+    return exact if (exact >= -1e-9).all() else weights
+
+
+def weighted_controls(geo: DataFrame, flights: DataFrame, metric: str) -> DataFrame:
+    """Each usable flight against the mix of regions that followed its test regions best before it.
+
+    The mix is fitted over the days before the flight on which no usable flight
+    is on air.  Mapped TV regions take part unless this flight, or one that is
+    on air at the same time, tests them.  Returns the flight's own columns,
+    ``fit_days``, ``controls`` (their number), ``actual`` and ``expected`` over
+    its on-air days, ``incremental``, ``uplift_pct``, and ``weights`` by region.
+    Without fit days or controls nothing is expected.
+    """
+    check_metric(metric, MEASURES)
+    usable = usable_flights(flights)
+    usable = usable.withColumn("flight", F.to_json(F.struct(*usable.columns)))
+    daily = exact_daily(geo, metric).withColumn("value", F.col("value").cast("double"))
+    first, last = geo.agg(F.min("date"), F.max("date")).first()
+    regions = [row[0] for row in geo.select("tv_region").distinct().collect() if row[0] not in (NON_UK, UK_OTHER, None)]
+
+    on_air = usable.select("flight", "test_regions", F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    tested = on_air.select("flight", "date").join(on_air.select("date", F.explode("test_regions").alias("tv_region")), "date")
+    tested = tested.groupBy("flight").agg(F.collect_set("tv_region").alias("tested"))
+    free = F.array_except(F.array(*map(F.lit, regions)).cast("array<string>"), "tested")
+    planned = usable.join(tested, "flight").withColumn("free", free)
+
+    until = F.least("end_date", F.lit(last).cast("date"))
+    history = F.when(until >= F.lit(first).cast("date"), F.sequence(F.lit(first).cast("date"), until))
+    days = planned.withColumn("date", F.explode(history)).withColumn("on_air", F.col("date") >= F.col("start_date"))
+    busy = sized_broadcast(on_air_days(usable).withColumn("busy", F.lit(True)))
+    days = days.join(busy, "date", "left").where("on_air OR busy IS NULL")
+    none = F.lit(None).cast("string")
+    listed = F.concat(
+        F.transform(F.array_distinct("test_regions"), lambda region: F.struct(region.alias("tv_region"), none.alias("control"))),
+        F.transform("free", lambda region: F.struct(region.alias("tv_region"), region.alias("control"))),
+    )
+    series = days.select("flight", "date", "on_air", F.explode(listed).alias("r")).select("flight", "date", "on_air", "r.*")
+    series = series.join(daily, ["date", "tv_region"], "left").groupBy("flight", "date", "on_air", "control").agg(
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")
+    )
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        """One flight: at most its days by TV regions."""
+        test = rows[rows.control.isna()].set_index("date").sort_index()
+        table = rows.dropna(subset="control").pivot(index="date", columns="control", values="value").reindex(test.index)
+        before = ~test.on_air.to_numpy(bool)
+        found = {"flight": rows.flight.iloc[0], "fit_days": int(before.sum()), "actual": float(test.value[~before].sum())}
+        found |= {"expected": None, "weights": {}}
+        if before.any() and len(table.columns):
+            weights = mix_weights(table[before].to_numpy(), test.value[before].to_numpy())
+            found |= {"expected": float(table[~before].to_numpy().sum(axis=0) @ weights), "weights": dict(zip(table.columns, weights))}
+        return pd.DataFrame([found])
+
+    fitted = series.groupBy("flight").applyInPandas(
+        fit, "flight string, fit_days bigint, actual double, expected double, weights map<string, double>"
+    )
+    incremental = F.col("actual") - F.col("expected")
+    return planned.join(fitted, "flight", "left").fillna(0, ["fit_days", "actual"]).select(
+        *usable.drop("flight").columns, "fit_days", F.size("free").cast("bigint").alias("controls"), "actual", "expected",
+        incremental.alias("incremental"), F.try_divide(100 * incremental, F.col("expected")).alias("uplift_pct"), "weights",
+    )

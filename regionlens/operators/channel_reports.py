@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regionlens.functions.dates import bucket_of, bucket_starts, date_lit, days_between, in_period
 from regionlens.functions.geography import is_uk
-from regionlens.functions.metrics import CHANNEL_MEASURES, MONEY, check_metric, measure_sum, money_sum
+from regionlens.functions.metrics import CHANNEL_MEASURES, MONEY, RATIOS, check_metric, measure_sum, money_sum
 
 # Channels that respond to TV without a click: the halo is read from these.
 HALO_CHANNELS = ["Direct", "Organic Search"]
@@ -140,3 +140,47 @@ def credited_channel_revenue(classified: DataFrame, start, end, lookback: int =
     return counted.groupBy("tv_region", "channel").agg(
         *[total(metric, own) for own in (False, True) for metric in ("transactions", "revenue")]
     )
+
+
+def ratio_change_drivers(channels: DataFrame, metric: str, by: str, start, end, earlier_start, earlier_end) -> DataFrame:
+    """Why a UK ratio changed between two periods, per channel or TV region (``by``).
+
+    ``rate_effect`` is what a segment's own change of rate did to the whole,
+    ``mix_effect`` what its change of share did.  All effects add up to the
+    change of the UK ratio.  A segment without traffic in one period has only
+    the second; both are NULL if the UK has none in one of them.
+    """
+    if by not in ("channel", "tv_region"):
+        raise ValueError(f"by must be channel or tv_region, not {by!r}")
+    check_metric(metric, list(RATIOS))
+    periods = {"now": in_period("date", start, end), "before": in_period("date", earlier_start, earlier_end)}
+    rows = channels.where(is_uk("tv_region") & (periods["now"] | periods["before"]))
+    sums = []
+    for period, inside in periods.items():
+        for part, measure in zip("nd", RATIOS[metric]):
+            value = F.when(inside, F.col(measure)).otherwise(0)
+            total = money_sum(value) if measure == "revenue" else F.sum(value).cast("double")
+            sums.append(F.coalesce(total, F.lit(0.0)).alias(f"{part}_{period}"))
+    segments = rows.groupBy(F.col(by).alias("segment")).agg(*sums)
+    whole = Window.partitionBy()
+    for name in ("n_now", "d_now", "n_before", "d_before"):
+        segments = segments.withColumn(f"all_{name}", F.sum(name).over(whole))
+    part = {
+        period: {
+            "rate": F.try_divide(F.col(f"n_{period}"), F.col(f"d_{period}")),
+            "share": F.try_divide(F.col(f"d_{period}"), F.col(f"all_d_{period}")),
+            "given": F.try_divide(F.col(f"n_{period}"), F.col(f"all_d_{period}")),
+            "whole": F.try_divide(F.col(f"all_n_{period}"), F.col(f"all_d_{period}")),
+        }
+        for period in periods
+    }
+    change = lambda name: part["now"][name] - part["before"][name]
+    mean = lambda name: (part["now"][name] + part["before"][name]) / 2
+    rate_effect = F.when(mean("share").isNotNull(), F.coalesce(mean("share") * change("rate"), F.lit(0.0)))
+    mix_effect = change("given") - change("share") * mean("whole") - rate_effect
+    return segments.select(
+        "segment",
+        part["before"]["share"].alias("previous_share"), part["now"]["share"].alias("share"),
+        part["before"]["rate"].alias("previous_rate"), part["now"]["rate"].alias("rate"),
+        F.round(mix_effect, 9).alias("mix_effect"), F.round(rate_effect, 9).alias("rate_effect"),
+    )

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens import schemas
-from regionlens.operators import audits, reach
+from regionlens.context import stored_copy
+from regionlens.operators import audits, campaign_evidence, reach
 from regionlens.operators.events import drop_sessionless
 from regionlens.operators.rollups import classify, geo_channel_daily, geo_daily
 from regionlens.plans import event_ledger
@@ -334,6 +335,18 @@ def period_users(spark: SparkSession, db: str, start, end) -> DataFrame:
     return reach.approx_period_users(spark.table(table_names(db)["user_sketches"]), start, end)
 
 
+def weighted_control_uplift(geo: DataFrame, flights: DataFrame, metric: str, db: str) -> DataFrame:
+    """Campaign uplift against a fitted mix of regions.
+
+    Writes the weights to ``control_weights``, a row per flight and region.
+    """
+    found = stored_copy(campaign_evidence.weighted_controls(geo, flights, metric), "weights")
+    definition = [name for name in found.columns if name in schemas.FLIGHTS.names]
+    tables.replace_table(found.select(*definition, F.explode("weights").alias("tv_region", "weight")), f"{db}.control_weights")
+    columns = ["fit_days", "controls", "actual", "expected", "incremental", "uplift_pct"]
+    return found.select("flight_id", "start_date", "end_date", *columns)
+
+
 def event_quarantine(events: DataFrame, db: str) -> DataFrame:
     """Write every raw event the rollups drop or read oddly, with its reasons,
     to the quarantine table (one folder per shard); return rows per reason."""

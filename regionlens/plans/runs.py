@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regionlens import reference_sql, schemas
 from regionlens.context import fresh_database, fresh_location, stored_copy
-from regionlens.operators import audits, campaign_evidence, campaigns, channel_reports, reach, reports, rollups, sessions, trends
+from regionlens.operators import audits, campaign_evidence, campaigns, channel_reports, reach, reports, rollups, sessions, suggestions, tracking, trends
 from regionlens.operators import events as event_ops
 from regionlens.operators.regions import join_region_map
 from regionlens.plans import exports, jobs
@@ -128,6 +128,7 @@ def geo_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 PERIOD = (HISTORY_START, RUN_DATE)
 # The last quarter against the one before, for city movers.
 QUARTER = ("2025-04-01", "2025-06-30")
+QUARTER_A_YEAR_EARLIER = ("2024-04-01", "2024-06-30")
 PREVIOUS_QUARTER = ("2025-01-01", "2025-03-31")
 # The last half year against the half year before it.
 HALF_YEAR = ("2025-01-01", "2025-06-30")
@@ -231,6 +232,11 @@ def weekly_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_reports.weekly_channel_trend(geo_channel_daily(spark, data_dir), *QUARTER)
 
 
+def ratio_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    channels = geo_channel_daily(spark, data_dir)
+    return channel_reports.ratio_change_drivers(channels, "conversion_rate", "channel", *QUARTER, *QUARTER_A_YEAR_EARLIER)
+
+
 def tv_halo(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_reports.tv_halo(stored_geo_channel_daily(spark, data_dir), "sessions", *HALO_PERIOD, *HALO_BASE)
 
@@ -270,6 +276,11 @@ def campaign_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_evidence.placebo_test(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
 
 
+def weighted_control_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    geo, flights = stored_geo_daily(spark, data_dir), flights_table(spark, data_dir)
+    return jobs.weighted_control_uplift(geo, flights, CAMPAIGN_METRIC, fresh_database(spark, "campaigns"))
+
+
 def flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.flight_validation(flights_table(spark, data_dir), region_map(spark, data_dir))
 
@@ -289,6 +300,14 @@ def unmapped_uk_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmapped_uk_cities(classified(spark, data_dir))
 
 
+def lookup_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suggestions.lookup_suggestions(unmapped_uk_cities(spark, data_dir), region_map(spark, data_dir))
+
+
+def odd_tracking_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.odd_tracking_days(stored_geo_daily(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrivals(web_events(spark, data_dir))
 
@@ -354,6 +373,9 @@ _REFERENCE_PARAMS = {
     "region_metrics": _period(*PERIOD),
     "city_table": {**_period(*PERIOD), "search": "''", "sort": "revenue", "k": "400"},
     "city_movers": {**_period(*QUARTER), "cmp_start": _d(PREVIOUS_QUARTER[0]), "cmp_end": _d(PREVIOUS_QUARTER[1]), "k": "10"},
+    "ratio_change_drivers": {
+        **_period(*QUARTER), "cmp_start": _d(QUARTER_A_YEAR_EARLIER[0]), "cmp_end": _d(QUARTER_A_YEAR_EARLIER[1]),
+    },
     "map_points": _period(*PERIOD),
     "store_markers": _period(*PERIOD),
     "metric_trend": _period(*PERIOD),

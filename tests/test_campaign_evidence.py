@@ -1,10 +1,16 @@
 """Placebo tests against a plain loop over all start days, on made-up rollups and flights."""
 
 import datetime as _dt
+import itertools
 import random
 
+import numpy as np
+import pytest
+
 from regionlens import schemas
+from regionlens.context import fresh_database
 from regionlens.operators import campaign_evidence
+from regionlens.plans import jobs
 from tests.helpers import assert_same_rows
 
 GEO = (
@@ -90,3 +96,49 @@ def test_no_history(spark):
         spark.createDataFrame([], GEO), spark.createDataFrame(flights()[:1], schemas.FLIGHTS), "sessions"
     ).collect()
     assert [tuple(row)[3:] for row in found] == [(None, 0, None, None)]
+
+
+@pytest.mark.parametrize("days, regions, copies", [(30, 4, 0), (3, 5, 0), (20, 3, 2), (1, 4, 0), (6, 5, 1)])
+def test_mix_equals_trying_every_set_of_regions(days, regions, copies):
+    rng = np.random.default_rng(days)
+    for _ in range(20):
+        controls = rng.integers(0, 50, (days, regions)).astype(float)
+        controls = np.hstack([controls, controls[:, :copies]])
+        test = controls @ rng.choice([0, 0, 0.5, 2], regions + copies) + rng.integers(-20, 20, days)
+        tried = []
+        for n in range(regions + copies + 1):
+            for used in map(list, itertools.combinations(range(regions + copies), n)):
+                weights = np.zeros(regions + copies)
+                weights[used] = np.linalg.pinv(controls[:, used]) @ test if used else []
+                if (weights >= -1e-9).all():
+                    tried.append((round(((controls @ weights - test) ** 2).sum(), 5), (weights**2).sum(), list(weights)))
+        assert np.allclose(campaign_evidence.mix_weights(controls, test), min(tried)[2], atol=1e-5)
+
+
+def test_weighted_controls_find_a_known_mix(spark):
+    rows = []
+    for n in range(80):
+        a, b, c = (n * 7 % 31, n * 5 % 23 + 3, n * 3 % 17)
+        lift = 10 if 60 <= n < 70 else 0
+        for region, value in (("A", a), ("B", b), ("C", c), ("T", 2 * a + b + lift), ("UK - Other", 9), ("Non-UK", 9)):
+            rows.append((FIRST + n * DAY, "United Kingdom", "England", "x", region, value, 0, 0, 0, 0, 0.0))
+    day = lambda n: FIRST + n * DAY
+    planned = [
+        ("known", day(60), day(69), ["T"], ["C"], None, None),
+        ("beside", day(69), day(71), ["C"], ["A"], None, None),  # on air with it, so neither can use the other's region
+        ("first", day(0), day(1), ["T"], ["A"], None, None),
+        ("gone", day(-9), day(-8), ["T"], ["A"], None, None),
+        ("all", day(20), day(20), ["T", "A", "B", "C"], ["D"], None, None),
+    ]
+    geo, db = spark.createDataFrame(rows, GEO), fresh_database(spark, "weights")
+    report = jobs.weighted_control_uplift(geo, spark.createDataFrame(planned, schemas.FLIGHTS), "sessions", db)
+    found = {row.flight_id: row for row in report.collect()}
+    known = found["known"]
+    assert (known.fit_days, known.controls) == (57, 2)
+    assert known.incremental == pytest.approx(100) and known.uplift_pct == pytest.approx(100 * 100 / (known.actual - 100))
+    weights = {(row.flight_id, row.tv_region): row.weight for row in spark.table(f"{db}.control_weights").collect()}
+    assert [weights["known", region] for region in "AB"] == pytest.approx([2, 1])
+    assert found["beside"].controls == 2
+    assert tuple(found["first"])[3:5] == (0, 3) and found["first"].actual > 0 and found["first"].expected is None
+    assert tuple(found["gone"])[3:] == (0, 3, 0.0, None, None, None)
+    assert (found["all"].controls, found["all"].expected) == (0, None)
