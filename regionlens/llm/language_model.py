@@ -1,11 +1,13 @@
 """Texts scored by an interpolated modified Kneser-Ney model of three words.
 
-Triples of words are counted in the tasks that read the texts, then dealt by the
-hash of their middle word into shards of bounded size.  So a shard has all that
+Words are counted first, by hash, and numbered in order of their hashes.  Then
+triples of word numbers are counted in the tasks that read the texts, and dealt
+by their middle word into shards of bounded size.  So a shard has all that
 follows its pairs of first words, and all that stands before its pairs of last
-words.  Triples, pairs and words are stored as sorted arrays of hashes beside
-their counts, in a folder that all workers mount.  Workers map these arrays into
-memory and look up the distinct triples of a few texts at a time.
+words.  What follows a word, or a pair of words, is one sorted run of word
+numbers in an array, beside the counts.  The arrays lie in a folder that all
+workers mount.  Workers map them into memory and look up the distinct triples of
+a few texts at a time.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from regionlens.llm.batches import add_text_columns, slices, texts, whole_groups
 SHARD_BYTES = 12 << 20
 # Distinct triples that a counting task holds before it passes them on.
 HELD_TRIPLES = 4 << 20
+# Runs longer than this have their sums stored; shorter ones are summed when needed.
+LONG_RUN = 32
 # No word holds a space, so these stand apart from all words.
 _START, _END = b" start", b" end"
 
@@ -74,12 +78,6 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
 def _summed(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Values summed by distinct key, in order of the keys."""
     order = np.lexsort(keys[::-1])
@@ -100,29 +98,33 @@ def _store(folder: str, name: str, values: np.ndarray) -> None:
 
 @functools.lru_cache(maxsize=1 << 14)
 def _mapped(folder: str, name: str) -> np.ndarray:
-    if name in _stored(folder):
+    try:
         return np.load(f"{folder}/{name}.npy", mmap_mode="r")
-    return np.zeros(0, np.uint64)  # no text fell into that shard
+    except FileNotFoundError:
+        os.stat(folder)  # fails where the folder is not mounted
+        return np.zeros(0, np.int64)  # nothing of that kind was stored
 
 
-@functools.lru_cache(maxsize=2)
-def _stored(folder: str) -> frozenset[str]:
-    """The model's arrays; fails where the folder is not mounted."""
-    return frozenset(name.removesuffix(".npy") for name in os.listdir(folder))
+def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places that ask for it."""
+    order = np.argsort(shard, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
+        yield shard[rows[0]], rows
 
 
-def _look_up(folder: str, kind: str, hashes: np.ndarray, shard: np.ndarray, columns: int) -> np.ndarray:
-    """The stored counts of some hashes; zero where there are none."""
-    found = np.zeros((len(hashes), columns), np.int64)
-    order = np.lexsort((hashes, shard))
-    for rows in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
-        number = shard[rows[0]]
-        keys = _mapped(folder, f"{kind}-{number}")
+def _words(folder: str, shards: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number and count of each word.  The start has the number after the last word's, an unknown word the next."""
+    firsts = _mapped(folder, "firsts")
+    number, count = np.full(len(hashes), firsts[-1] + 1), np.zeros(len(hashes), np.int64)
+    for shard, rows in _by_shard(shard_of(hashes, shards)):
+        keys = _mapped(folder, f"word-{shard}")
         if len(keys):
             at = np.minimum(np.searchsorted(keys, hashes[rows]), len(keys) - 1)
             hit = keys[at] == hashes[rows]
-            found[rows[hit]] = _mapped(folder, f"{kind}-n-{number}")[at[hit]]
-    return found
+            number[rows[hit]] = firsts[shard] + at[hit]
+            count[rows[hit]] = _mapped(folder, f"word-n-{shard}")[at[hit]]
+    number[0] = firsts[-1]
+    return number, count
 
 
 def _small(values: np.ndarray) -> np.ndarray:
@@ -130,6 +132,62 @@ def _small(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
+def _store_runs(folder: str, name: str, starts: np.ndarray, words: np.ndarray, n: np.ndarray | None = None) -> None:
+    """Store sorted runs of word numbers, and where each starts; with counts, most of them in one byte."""
+    parts = {"at": starts.astype(np.uint32), "words": words.astype(np.uint32)}
+    if n is not None:
+        many, long = np.flatnonzero(n > 254), np.flatnonzero(np.diff(starts) > LONG_RUN)
+        sums = [np.r_[0, np.cumsum(kind)] for kind in _kinds(n)]
+        parts |= {"n": np.minimum(n, 255).astype(np.uint8), "many": many, "many-n": n[many], "long": long}
+        parts["long-sums"] = np.stack([kind[starts[long + 1]] - kind[starts[long]] for kind in sums], axis=1)
+    for part, values in parts.items():
+        if len(values):
+            _store(folder, f"{name}-{part}", values)
+
+
+def _find(folder: str, name: str, run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Where each word stands in a run, or -1; all searches halve their rest together."""
+    starts, words = _mapped(folder, f"{name}-at"), _mapped(folder, f"{name}-words")
+    if not len(words):
+        return np.full(len(run), -1)
+    low, end = starts[run].astype(np.int64), starts[run + 1].astype(np.int64)
+    high = end.copy()
+    while len(left := np.flatnonzero(low < high)):
+        middle = (low[left] + high[left]) // 2
+        less = words[middle] < word[left]
+        low[left[less]] = middle[less] + 1
+        high[left[~less]] = middle[~less]
+    return np.where((low < end) & (words[np.minimum(low, len(words) - 1)] == word), low, -1)
+
+
+def _counts(folder: str, name: str, at: np.ndarray) -> np.ndarray:
+    """Stored counts; zero at -1."""
+    if not len(at) or not len(stored := _mapped(folder, f"{name}-n")):
+        return np.zeros(len(at), np.int64)
+    n = np.where(at < 0, 0, stored[at]).astype(np.int64)
+    many = np.flatnonzero(n == 255)
+    n[many] = _mapped(folder, f"{name}-many-n")[np.searchsorted(_mapped(folder, f"{name}-many"), at[many])] if len(many) else 0
+    return n
+
+
+def _run_sums(folder: str, name: str, run: np.ndarray) -> np.ndarray:
+    """Each run's total, and how many of its counts are 1, 2 and more; zero for run -1."""
+    sums = np.zeros((len(run), 4), np.int64)
+    starts = _mapped(folder, f"{name}-at")
+    if not len(starts):
+        return sums
+    size = np.where(run < 0, 0, starts[run + 1].astype(np.int64) - starts[run])
+    if len(long := np.flatnonzero(size > LONG_RUN)):
+        sums[long] = _mapped(folder, f"{name}-long-sums")[np.searchsorted(_mapped(folder, f"{name}-long"), run[long])]
+    short = np.flatnonzero((size > 0) & (size <= LONG_RUN))
+    own = np.repeat(np.arange(len(short)), size[short])
+    place = np.arange(len(own)) - np.repeat(np.cumsum(size[short]) - size[short], size[short])
+    n = _counts(folder, name, starts[run[short]].astype(np.int64)[own] + place)
+    for column, kind in enumerate(_kinds(n)):
+        sums[short, column] = np.bincount(own, kind, len(short))
+    return sums
+
+
 def _kinds(n: np.ndarray) -> list[np.ndarray]:
     """To be summed: counts, and which are 1, 2 and more."""
     return [n, n == 1, n == 2, n > 2]
@@ -150,95 +208,150 @@ def discounts(by_count: list[int]) -> np.ndarray:
 
 
 def train(docs: DataFrame, folder: str, text: str = "text") -> dict[str, int]:
-    """Count the texts' triples of words into ``folder``; returns the model's totals."""
+    """Count the texts' words and triples of words into ``folder``; returns the model's totals."""
     size = docs.agg(F.sum(F.octet_length(docs[f"`{text}`"]))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
+    chosen = docs.select(docs[f"`{text}`"].alias(text))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for whole in batches:
             for batch in slices(whole, text):
-                hashes, own, sizes = tokens(texts(batch, text))
-                first, middle, last, _, n = triples(own, sizes, len(hashes))
-                held.append((hashes[middle], hashes[first], hashes[last], n))
-                if sum(len(part[0]) for part in held) > HELD_TRIPLES:
-                    yield pack(held)
-                    held = []
+                yield tokens(texts(batch, text))
+
+    def held_back(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """Keys with their counts, summed over as many parts as a task may hold."""
+        held: list[tuple[np.ndarray, ...]] = []
+        for part in parts:
+            held.append(part)
+            if sum(len(keys[0]) for keys in held) > HELD_TRIPLES:
+                yield _together(held)
+                held = []
         if held:
-            yield pack(held)
-
-    def pack(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        """One row for each shard; middle words are written once for all their triples."""
-        (middle, first, last), (n,) = _summed([np.concatenate([part[i] for part in held]) for i in range(3)], [np.concatenate([part[3] for part in held])])
-        rows = []
-        shard = shard_of(middle, shards)
-        for at in np.split(np.arange(len(middle)), np.flatnonzero(np.diff(shard)) + 1):
-            heads = at[0] + np.flatnonzero(np.r_[True, np.diff(middle[at]) != 0])
-            many = np.diff(np.r_[heads, at[-1] + 1])
-            rows.append((shard[at[0]], middle[heads].tobytes(), _packed(many), first[at].tobytes(), last[at].tobytes(), _packed(n[at])))
-        kinds = [pa.int32(), *[pa.binary()] * 5]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "middle", "many", "first", "last", "n"])
+            yield _together(held)
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = ((hashes[1:], np.bincount(own, minlength=len(hashes))[1:]) for hashes, own, _ in chunks(batches))
+        for (words,), n in held_back(counted):
+            rows = [(shard, words[at].tobytes(), _packed(n[at])) for shard, at in _by_shard(shard_of(words, shards))]
+            yield _batch(rows, ["shard", "word", "n"])
+
+    def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, parts in _shards(batches):
+            words = np.concatenate([np.frombuffer(part["word"], np.uint64) for part in parts])
+            (words,), (n,) = _summed([words], [np.concatenate([_unpacked(part["n"]) for part in parts])])
+            _store(folder, f"word-{shard}", words)
+            _store(folder, f"word-n-{shard}", _small(n))
+            yield pa.RecordBatch.from_pydict({"shard": [shard], "words": [len(words)], "tokens": [int(n.sum())]})
+
+    by_shard = lambda rows: rows.repartition("shard").sortWithinPartitions("shard")
+    counted = chosen.mapInArrow(count_words, "shard int, word binary, n binary")
+    # One row for each shard, to number the words across them.
+    found = by_shard(counted).mapInArrow(merge_words, "shard bigint, words bigint, tokens bigint").collect()
+    firsts = np.zeros(shards + 1, np.int64)
+    for row in found:
+        firsts[row["shard"] + 1] = row["words"]
+    firsts = np.cumsum(firsts)
+    numbers = int(firsts[-1]) + 1
+    if numbers >= 1 << 32:
+        raise ValueError("more distinct words than four bytes can number")
+    _store(folder, "firsts", firsts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def numbered() -> Iterator[tuple[np.ndarray, ...]]:
+            for hashes, own, sizes in chunks(batches):
+                number = _words(folder, shards, hashes)[0].astype(np.uint32)
+                first, middle, last, _, n = triples(own, sizes, len(hashes))
+                yield number[middle], number[first], number[last], n
+
+        for (middle, first, last), n in held_back(numbered()):
+            rows = [
+                (shard, *[_packed(values[at], True) for values in (middle, first)], _packed(last[at]), _packed(n[at]))
+                for shard, at in _by_shard(middle.astype(np.int64) * shards // numbers)
+            ]
+            yield _batch(rows, ["shard", "middle", "first", "last", "n"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, lambda batch: batch.column(0).to_numpy()):
-            rows = table.to_pylist()
-            for number in dict.fromkeys(row["shard"] for row in rows):
-                parts = [row for row in rows if row["shard"] == number]
-                middle = np.concatenate([np.repeat(np.frombuffer(p["middle"], np.uint64), _unpacked(p["many"])) for p in parts])
-                first, last = (np.concatenate([np.frombuffer(p[name], np.uint64) for p in parts]) for name in ("first", "last"))
-                (middle, first, last), (n,) = _summed([middle, first, last], [np.concatenate([_unpacked(p["n"]) for p in parts])])
-                context = pair_hash(first, middle)
-                order = np.argsort(keys := pair_hash(context, last))
-                _store(folder, f"triple-{number}", keys[order])
-                _store(folder, f"triple-n-{number}", _small(n[order, None]))
-                (keys,), sums = _summed([context], _kinds(n))
-                _store(folder, f"context-{number}", keys)
-                _store(folder, f"context-n-{number}", _small(np.stack(sums, axis=1)))
-                # From here on, a pair counts by the number of words before it.
-                (middle, last), (total, before) = _summed([middle, last], [n, np.ones(len(n), np.int64)])
-                order = np.argsort(keys := pair_hash(middle, last))
-                _store(folder, f"pair-{number}", keys[order])
-                _store(folder, f"pair-n-{number}", _small(before[order, None]))
-                (keys,), sums = _summed([middle], _kinds(before))
-                _store(folder, f"middle-{number}", keys)
-                _store(folder, f"middle-n-{number}", _small(np.stack(sums, axis=1)))
-                of_pairs = _by_count(before)
-                (words,), (total, before) = _summed([last], [total, np.ones(len(last), np.int64)])
-                # Numbers of counts 1 to 4 travel as a shard of their own.
-                columns = [np.r_[shard_of(words, shards), [-1] * 4], np.r_[words, np.arange(4, dtype=np.uint64)].view(np.int64)]
-                columns += [np.r_[total, _by_count(n)], np.r_[before, of_pairs]]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shard", "word", "n", "before"])
+        for shard, parts in _shards(batches):
+            middle, first = (np.concatenate([_unpacked(part[name], True) for part in parts]) for name in ("middle", "first"))
+            last, n = (np.concatenate([_unpacked(part[name]) for part in parts]) for name in ("last", "n"))
+            (middle, first, last), (n,) = _summed([middle, first, last], [n])
+            own = np.arange(_first_of(shard, shards, numbers), _first_of(shard + 1, shards, numbers) + 1)
+            heads = np.flatnonzero(np.r_[True, (np.diff(middle) != 0) | (np.diff(first) != 0)])
+            _store_runs(folder, f"context-{shard}", np.searchsorted(middle[heads], own), first[heads])
+            _store_runs(folder, f"triple-{shard}", np.r_[heads, len(middle)], last, n)
+            # From here on, a pair counts by the number of words before it.
+            (middle, last), (before,) = _summed([middle, last], [np.ones(len(n), np.int64)])
+            _store_runs(folder, f"pair-{shard}", np.searchsorted(middle, own), last, before)
+            words, after = np.unique(last, return_counts=True)
+            # Numbers of counts 1 to 4 travel as a shard of their own.
+            columns = [np.r_[np.searchsorted(firsts, words, "right") - 1, [-1] * 8], np.r_[words, np.arange(8)]]
+            columns.append(np.r_[after, _by_count(n), _by_count(before)])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shard", "word", "n"])
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, lambda batch: batch.column(0).to_numpy()):
-            shard, words, n, before = (column.to_numpy() for column in table.columns)
+            shard, words, n = (column.to_numpy() for column in table.columns)
             for number in np.unique(shard):
-                own = shard == number
-                (keys,), (total, pairs_) = _summed([words[own].view(np.uint64)], [n[own], before[own]])
+                (own,), (before,) = _summed([words[shard == number]], [n[shard == number]])
                 if number < 0:
-                    found = {f"{kind}_{i + 1}": n[i] for kind, n in (("triples", total), ("pairs", pairs_)) for i in range(4)}
+                    found = {f"{kind}_{i + 1}": before[4 * row + i] for row, kind in enumerate(("triples", "pairs")) for i in range(4)}
                 else:
-                    _store(folder, f"word-{number}", keys)
-                    _store(folder, f"word-n-{number}", np.stack([total, pairs_], axis=1))
-                    found = {"tokens": total.sum(), "words": len(keys), "pairs": pairs_.sum()}
-                    found |= {f"words_{i + 1}": value for i, value in enumerate(_by_count(pairs_))}
+                    every = np.zeros(firsts[number + 1] - firsts[number], np.int64)
+                    every[own - firsts[number]] = before
+                    _store(folder, f"word-before-{number}", _small(every))
+                    found = {"pairs": before.sum()} | {f"words_{i + 1}": value for i, value in enumerate(_by_count(before))}
                 yield pa.RecordBatch.from_pydict({"name": list(found), "value": [int(v) for v in found.values()]})
 
-    counted = docs.select(docs[f"`{text}`"].alias(text)).mapInArrow(count, "shard int, middle binary, many binary, first binary, last binary, n binary")
-    words = counted.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, "shard bigint, word bigint, n bigint, before bigint")
-    totals = words.repartition("shard").sortWithinPartitions("shard").mapInArrow(store_words, "name string, value bigint")
-    found = {row["name"]: row["value"] for row in totals.groupBy("name").agg(F.sum("value").alias("value")).collect()}
-    names = ["tokens", "words", "pairs", *(f"{kind}_{i}" for kind in ("triples", "pairs", "words") for i in range(1, 5))]
-    return {name: found.get(name, 0) for name in names} | {"shards": shards}
+    counted = chosen.mapInArrow(count, "shard int, middle binary, first binary, last binary, n binary")
+    before = by_shard(counted).mapInArrow(merge, "shard bigint, word bigint, n bigint")
+    totals = by_shard(before).mapInArrow(store_words, "name string, value bigint").groupBy("name").agg(F.sum("value").alias("value"))
+    sums = {row["name"]: row["value"] for row in totals.collect()}
+    names = ["pairs", *(f"{kind}_{i}" for kind in ("triples", "pairs", "words") for i in range(1, 5))]
+    return {name: sums.get(name, 0) for name in names} | {
+        "shards": shards, "words": numbers - 1, "tokens": sum(row["tokens"] for row in found)
+    }
+
+
+def _first_of(shard: int, shards: int, numbers: int) -> int:
+    """The first word number whose triples are in a shard."""
+    return -(-int(shard) * numbers // shards)
+
+
+def _together(held: list[tuple[np.ndarray, ...]]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Counts, which come last, summed by all keys before them."""
+    *keys, n = (np.concatenate(part) for part in zip(*held))
+    keys, (n,) = _summed(keys, [n])
+    return keys, n
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    kinds = [pa.int32(), *[pa.binary()] * (len(names) - 1)]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+    """Each shard with its rows."""
+    for table in whole_groups(batches, lambda batch: batch.column(0).to_numpy()):
+        rows = table.to_pylist()
+        for number in dict.fromkeys(row["shard"] for row in rows):
+            yield number, [row for row in rows if row["shard"] == number]
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.astype(np.uint32).tobytes(), "zstd", asbytes=True) + np.int64(len(values)).tobytes()
+def _packed(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Four-byte numbers, compressed; of mostly ascending ones, the steps between them."""
+    values = values.astype(np.uint32)
+    if ascending:
+        values = np.diff(values, prepend=np.uint32(0))
+    # High bytes are mostly zero and pack well when they stand together.
+    planes = values.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True) + np.int64(len(values)).tobytes()
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
+def _unpacked(packed: bytes, ascending: bool = False) -> np.ndarray:
     size = int(np.frombuffer(packed[-8:], np.int64)[0])
-    return np.frombuffer(pa.decompress(packed[:-8], 4 * size, "zstd", asbytes=True), np.uint32).astype(np.int64)
+    planes = np.frombuffer(pa.decompress(packed[:-8], 4 * size, "zstd", asbytes=True), np.uint8)
+    values = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32)[:, 0]
+    return (np.cumsum(values, dtype=np.uint32) if ascending else values).astype(np.int64)
 
 
 def _interpolated(n: np.ndarray, sums: np.ndarray, take: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -253,19 +366,31 @@ def score(found: list[bytes], folder: str, totals: dict[str, int]) -> dict:
     """Number of tokens, known tokens, and both models' log10 probability of each text."""
     hashes, own, sizes = tokens(found)
     shards, choices = totals["shards"], totals["words"] + 1
-    count, before = _look_up(folder, "word", hashes, shard_of(hashes, shards), 2).T
+    number, count = _words(folder, shards, hashes)
     of_triples, of_pairs, of_words = (discounts([totals[f"{kind}_{i}"] for i in range(1, 5)]) for kind in ("triples", "pairs", "words"))
     # Every word's share by the number of words it follows; what is taken off goes to all words alike.
+    before = np.zeros(len(hashes), np.int64)
+    firsts = _mapped(folder, "firsts")
+    known = np.flatnonzero(number < totals["words"])
+    for shard, rows in _by_shard(np.searchsorted(firsts, number[known], "right") - 1):
+        before[known[rows]] = _mapped(folder, f"word-before-{shard}")[number[known[rows]] - firsts[shard]]
     once, twice = totals["words_1"], totals["words_2"]
     spare = of_words[1:] @ [once, twice, totals["words"] - once - twice] / totals["pairs"] if totals["pairs"] else 1.0
     alone = np.maximum(before - of_words[np.minimum(before, 3)], 0) / max(totals["pairs"], 1) + spare / choices
     first, middle, last, back, _ = triples(own, sizes, len(hashes))
-    shard, context = shard_of(hashes[middle], shards), pair_hash(hashes[first], hashes[middle])
-    look_up = lambda kind, keys, columns: _look_up(folder, kind, keys, shard, columns)
-    n = look_up("pair", pair_hash(hashes[middle], hashes[last]), 1)[:, 0]
-    chance = _interpolated(n, look_up("middle", hashes[middle], 4), of_pairs, alone[last])
-    n = look_up("triple", pair_hash(context, hashes[last]), 1)[:, 0]
-    chance = _interpolated(n, look_up("context", context, 4), of_triples, chance)
+    pair, triple = (np.zeros((len(first), 5), np.int64) for _ in range(2))
+    seen = np.flatnonzero(number[middle] <= totals["words"])  # known words and the start
+    for shard, rows in _by_shard(number[middle[seen]] * shards // choices):
+        rows = seen[rows]
+        run = number[middle[rows]] - _first_of(shard, shards, choices)
+        context = _find(folder, f"context-{shard}", run, number[first[rows]])
+        for into, name, runs in ((pair, f"pair-{shard}", run), (triple, f"triple-{shard}", context)):
+            at = np.full(len(rows), -1)
+            there = np.flatnonzero(runs >= 0)
+            at[there] = _find(folder, name, runs[there], number[last[rows[there]]])
+            into[rows, 0], into[rows, 1:] = _counts(folder, name, at), _run_sums(folder, name, runs)
+    chance = _interpolated(pair[:, 0], pair[:, 1:], of_pairs, alone[last])
+    chance = _interpolated(triple[:, 0], triple[:, 1:], of_triples, chance)
     plain = np.log10((count + 1) / (totals["tokens"] + choices))
     text = np.repeat(np.arange(len(found)), sizes)
     return {
