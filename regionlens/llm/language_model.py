@@ -16,6 +16,8 @@ import functools
 import os
 import shutil
 import uuid
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from urllib.parse import urlparse
 
@@ -44,34 +46,42 @@ def tokens(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     from xxhash import xxh64_intdigest
 
-    known: dict[bytes, int] = {_START: 0, _END: 1}
-    own, sizes = [], []
+    known: defaultdict[bytes, int] = defaultdict(None, {_START: 0, _END: 1})
+    known.default_factory = known.__len__  # a new word gets the next number
+    own, sizes = array("q"), []
     for text in found:
         words = text.lower().split()
-        own += [known[word] if word in known else known.setdefault(word, len(known)) for word in words]
+        own.extend(map(known.__getitem__, words))
         own.append(1)
         sizes.append(len(words) + 1)
-    return np.fromiter(map(xxh64_intdigest, known), np.uint64, len(known)), np.array(own, np.int64), np.array(sizes, np.int64)
+    return np.fromiter(map(xxh64_intdigest, known), np.uint64, len(known)), np.frombuffer(own, np.int64), np.array(sizes, np.int64)
 
 
-def pairs(own: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
-    """Each token with the word before it, as one number."""
-    before = np.r_[0, own[:-1]] if len(own) else own
-    before[np.cumsum(sizes) - sizes] = 0
-    return before * words + own
+def in_order(number: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Word numbers ascending, each token's place among them, and that of the start.
+
+    What is then looked up in order of its words is also in the order in which it is stored.
+    """
+    order = np.argsort(number, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return order, place[own], int(place[0])
 
 
-def triples(own: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
-    """Distinct triples: first, middle and last word, each token's triple, and how often each stands.
+def triples(own: np.ndarray, sizes: np.ndarray, words: int, start: int) -> tuple[np.ndarray, ...]:
+    """Distinct pairs and triples of tokens, sorted by middle, first and last word.  Two starts stand before each text.
 
-    Two starts stand before each text.
+    Returns the pairs' first and second words; then for each triple the pair it begins with, its last
+    word, the pair it ends with, and how often it stands; and each token's triple.
     """
-    pair, back = np.unique(pairs(own, sizes, words), return_inverse=True)
-    context = np.r_[0, back[:-1] + 1] if len(own) else own
-    context[np.cumsum(sizes) - sizes] = 0
-    triple, back, n = np.unique(context * words + own, return_inverse=True, return_counts=True)
-    context = np.r_[0, pair][triple // words]
-    return context // words, context % words, triple % words, back, n
+    opens = np.cumsum(sizes) - sizes
+    before = np.r_[start, own[:-1]][: len(own)]
+    before[opens] = start
+    pair, of_pair = np.unique(np.r_[own * words + before, start * words + start], return_inverse=True)
+    context = np.r_[0, of_pair[:-2]][: len(own)]
+    context[opens] = of_pair[-1]
+    triple, at, back, n = np.unique(context * words + own, return_index=True, return_inverse=True, return_counts=True)
+    return pair % words, pair // words, triple // words, triple % words, of_pair[at], n, back
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -80,12 +90,20 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def _summed(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Values summed by distinct key, in order of the keys."""
-    order = np.lexsort(keys[::-1])
-    keys = [key[order] for key in keys]
+    # As many keys as fit are joined to one number, which sorts faster.
+    bits = max(int(key.max(initial=1)).bit_length() for key in keys)
+    joined: list[np.ndarray] = []
+    for place, key in enumerate(key.astype(np.uint64) for key in keys):
+        if place % (64 // bits):
+            joined[-1] = joined[-1] << np.uint64(bits) | key
+        else:
+            joined.append(key)
+    order = np.lexsort(joined[::-1]) if len(joined) > 1 else np.argsort(joined[0], kind="stable")
+    joined = [key[order] for key in joined]
     new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in joined])
     first = np.flatnonzero(new)
-    return [key[first] for key in keys], [np.add.reduceat(v[order], first) if len(first) else v for v in values]
+    return [key[order[first]] for key in keys], [np.add.reduceat(v[order], first) if len(first) else v for v in values]
 
 
 def _store(folder: str, name: str, values: np.ndarray) -> None:
@@ -99,7 +117,7 @@ def _store(folder: str, name: str, values: np.ndarray) -> None:
 @functools.lru_cache(maxsize=1 << 14)
 def _mapped(folder: str, name: str) -> np.ndarray:
     try:
-        return np.load(f"{folder}/{name}.npy", mmap_mode="r")
+        return np.asarray(np.load(f"{folder}/{name}.npy", mmap_mode="r"))
     except FileNotFoundError:
         os.stat(folder)  # fails where the folder is not mounted
         return np.zeros(0, np.int64)  # nothing of that kind was stored
@@ -146,18 +164,22 @@ def _store_runs(folder: str, name: str, starts: np.ndarray, words: np.ndarray, n
 
 
 def _find(folder: str, name: str, run: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Where each word stands in a run, or -1; all searches halve their rest together."""
+    """Where each word stands in a run, or -1; all searches halve what is left of their runs together.  No run is -1."""
     starts, words = _mapped(folder, f"{name}-at"), _mapped(folder, f"{name}-words")
     if not len(words):
         return np.full(len(run), -1)
-    low, end = starts[run].astype(np.int64), starts[run + 1].astype(np.int64)
-    high = end.copy()
-    while len(left := np.flatnonzero(low < high)):
-        middle = (low[left] + high[left]) // 2
-        less = words[middle] < word[left]
-        low[left[less]] = middle[less] + 1
-        high[left[~less]] = middle[~less]
-    return np.where((low < end) & (words[np.minimum(low, len(words) - 1)] == word), low, -1)
+    found = starts[run].astype(np.int64)
+    size = np.where(run < 0, 0, starts[run + 1] - found)
+    left = np.flatnonzero(size > 1)
+    low, rest, wanted = found[left], size[left], word[left]
+    while len(left):
+        half = rest >> 1
+        low = np.where(words[low + half] <= wanted, low + half, low)
+        rest -= half
+        if not (more := rest > 1).all():
+            found[left] = low
+            left, low, rest, wanted = (part[more] for part in (left, low, rest, wanted))
+    return np.where((size > 0) & (words[np.minimum(found, len(words) - 1)] == word), found, -1)
 
 
 def _counts(folder: str, name: str, at: np.ndarray) -> np.ndarray:
@@ -260,8 +282,10 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> dict[str, int]:
         def numbered() -> Iterator[tuple[np.ndarray, ...]]:
             for hashes, own, sizes in chunks(batches):
                 number = _words(folder, shards, hashes)[0].astype(np.uint32)
-                first, middle, last, _, n = triples(own, sizes, len(hashes))
-                yield number[middle], number[first], number[last], n
+                order, own, start = in_order(number, own)
+                first, middle, context, last, _, n, _ = triples(own, sizes, len(hashes), start)
+                number = number[order]
+                yield number[middle[context]], number[first[context]], number[last], n
 
         for (middle, first, last), n in held_back(numbered()):
             rows = [
@@ -367,6 +391,8 @@ def score(found: list[bytes], folder: str, totals: dict[str, int]) -> dict:
     hashes, own, sizes = tokens(found)
     shards, choices = totals["shards"], totals["words"] + 1
     number, count = _words(folder, shards, hashes)
+    order, own, start = in_order(number, own)
+    number, count = number[order], count[order]
     of_triples, of_pairs, of_words = (discounts([totals[f"{kind}_{i}"] for i in range(1, 5)]) for kind in ("triples", "pairs", "words"))
     # Every word's share by the number of words it follows; what is taken off goes to all words alike.
     before = np.zeros(len(hashes), np.int64)
@@ -377,20 +403,34 @@ def score(found: list[bytes], folder: str, totals: dict[str, int]) -> dict:
     once, twice = totals["words_1"], totals["words_2"]
     spare = of_words[1:] @ [once, twice, totals["words"] - once - twice] / totals["pairs"] if totals["pairs"] else 1.0
     alone = np.maximum(before - of_words[np.minimum(before, 3)], 0) / max(totals["pairs"], 1) + spare / choices
-    first, middle, last, back, _ = triples(own, sizes, len(hashes))
-    pair, triple = (np.zeros((len(first), 5), np.int64) for _ in range(2))
-    seen = np.flatnonzero(number[middle] <= totals["words"])  # known words and the start
-    for shard, rows in _by_shard(number[middle[seen]] * shards // choices):
-        rows = seen[rows]
-        run = number[middle[rows]] - _first_of(shard, shards, choices)
-        context = _find(folder, f"context-{shard}", run, number[first[rows]])
-        for into, name, runs in ((pair, f"pair-{shard}", run), (triple, f"triple-{shard}", context)):
-            at = np.full(len(rows), -1)
-            there = np.flatnonzero(runs >= 0)
-            at[there] = _find(folder, name, runs[there], number[last[rows[there]]])
-            into[rows, 0], into[rows, 1:] = _counts(folder, name, at), _run_sums(folder, name, runs)
-    chance = _interpolated(pair[:, 0], pair[:, 1:], of_pairs, alone[last])
-    chance = _interpolated(triple[:, 0], triple[:, 1:], of_triples, chance)
+
+    first, second, context, last, ends, _, back = triples(own, sizes, len(hashes), start)
+    # Known words and the start have runs; a word's runs are all in one shard.
+    shard_of_word = np.where(number <= totals["words"], number * shards // choices, -1)
+    after_word, after_pair = np.zeros((len(hashes), 4), np.int64), np.zeros((len(first), 4), np.int64)
+    n_pair, n_triple = np.zeros(len(first), np.int64), np.zeros(len(context), np.int64)
+    by_first = np.argsort(first, kind="stable")
+    groups = [_by_shard(shard_of_word[words]) for words in (np.arange(len(hashes)), first[by_first], second)]
+    starts_with = {int(shard): rows for shard, rows in groups[1]}
+    opens = {int(shard): rows for shard, rows in groups[2]}
+    for shard, words in groups[0]:
+        if shard < 0:
+            continue
+        own_first = _first_of(shard, shards, choices)
+        after_word[words] = _run_sums(folder, f"pair-{shard}", number[words] - own_first)
+        if shard in starts_with:
+            rows = by_first[starts_with[shard]]
+            at = _find(folder, f"pair-{shard}", number[first[rows]] - own_first, number[second[rows]])
+            n_pair[rows] = _counts(folder, f"pair-{shard}", at)
+        if shard in opens:  # these pairs, and so the triples that begin with them, stand together
+            rows = opens[shard]
+            run = _find(folder, f"context-{shard}", number[second[rows]] - own_first, number[first[rows]])
+            after_pair[rows] = _run_sums(folder, f"triple-{shard}", run)
+            some = slice(*np.searchsorted(context, [rows[0], rows[-1] + 1]))
+            at = _find(folder, f"triple-{shard}", run[context[some] - rows[0]], number[last[some]])
+            n_triple[some] = _counts(folder, f"triple-{shard}", at)
+    chance = _interpolated(n_pair, after_word[first], of_pairs, alone[second])
+    chance = _interpolated(n_triple, after_pair[context], of_triples, chance[ends])
     plain = np.log10((count + 1) / (totals["tokens"] + choices))
     text = np.repeat(np.arange(len(found)), sizes)
     return {
