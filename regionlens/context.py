@@ -41,8 +41,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their tables and lineage cuts beneath it.  Without that
     setting, the checkpoint folder already set on the SparkContext is used;
-    failing both (a laptop or a test), one fresh folder per application is
-    made and set as the checkpoint folder.
+    failing both, a session whose executors run on this machine (a laptop or a
+    test) gets one fresh folder per application, set as the checkpoint folder.
+    On a cluster that is an error, since other machines would not see it.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
@@ -50,6 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
     context = _context(spark)
     if context is not None and context.getCheckpointDir():
         return context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError(f"spark.checkpoint.dir must name a folder that all executors of {master or 'the cluster'} share")
     app = context.applicationId if context is not None else "session"
     if app not in _FALLBACK_DIRS:
         _FALLBACK_DIRS[app] = tempfile.mkdtemp(prefix="regionlens-")

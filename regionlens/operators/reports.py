@@ -192,6 +192,8 @@ def store_markers(points: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 EARTH_RADIUS_KM = 6371.0
+# All shops travel with every city that is looked up.
+MAX_STORES = 10_000
 
 
 def distance_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
@@ -209,10 +211,13 @@ def store_catchments(
     Stores without coordinates are left out and identical rows count once; a
     store without cities has zeros.  Equal distances go to the least name,
     then latitude, then longitude.  ``mean_km`` weighs cities by sessions.
-    Traffic is summed to one row per city before any distance is taken.
+    Traffic is summed to one row per city before any distance is taken.  More
+    than ``MAX_STORES`` stores are an error.
     """
     lookup, n = prepare_region_map(region_map)
     shops = stores.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("name", "lat", "lng").distinct()
+    if (count := shops.count()) > MAX_STORES:
+        raise ValueError(f"{count} stores, at most {MAX_STORES}")
     rows = geo.where(in_period("date", start, end) & (F.col("country") == F.lit(home)))
     per_city = rows.groupBy("region", "city").agg(
         F.sum("sessions").alias("sessions"),

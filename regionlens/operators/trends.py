@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from regionlens.functions.dates import (
     GRAINS,
     as_date,
-    bucket_last_day,
     bucket_of,
     bucket_starts,
     date_lit,
@@ -119,27 +118,21 @@ def on_air_flags(series: DataFrame, flights: DataFrame, grain: str, by: str, sta
     start <= end overlaps the bucket's in-period dates, and for TV region
     series the key is one of its test regions.  Never adds rows.
 
-    Flights become an on-air calendar of (day[, region]) pairs inside the
-    period, and each bucket is expanded to its in-period days; the two meet
-    in an equi-join, so no pairwise flight comparison is needed.
+    Flights become a short list of on-air buckets (and regions) first, which
+    the series is matched with as it is.
     """
     valid = flights.where(F.col("start_date") <= F.col("end_date"))
     lo = F.greatest(F.col("start_date"), date_lit(start))
     hi = F.least(F.col("end_date"), date_lit(end))
     days = valid.where(lo <= hi).select(F.explode(F.sequence(lo, hi)).alias("day"), "test_regions")
+    on_air_bucket = bucket_of("day", grain).alias("bucket")
     if by == "tv_region":
-        calendar = days.select("day", F.explode("test_regions").alias("key")).distinct()
-        join_keys = ["day", "key"]
+        calendar = days.select(on_air_bucket, F.explode("test_regions").alias("key")).distinct()
     else:
-        calendar = days.select("day").distinct()
-        join_keys = ["day"]
-    calendar = sized_broadcast(calendar.withColumn("_hit", F.lit(True)))
-    b_lo = F.greatest(F.col("bucket"), date_lit(start))
-    b_hi = F.least(bucket_last_day(F.col("bucket"), grain), date_lit(end))
-    columns = series.columns
-    expanded = series.withColumn("day", F.explode(F.sequence(b_lo, b_hi)))
-    flagged = expanded.join(calendar, join_keys, "left")
-    return flagged.groupBy(*columns).agg(F.coalesce(F.max("_hit"), F.lit(False)).alias("on_air"))
+        calendar = days.select(on_air_bucket).distinct()
+    join_keys = calendar.columns
+    flagged = series.join(sized_broadcast(calendar.withColumn("_hit", F.lit(True))), join_keys, "left")
+    return flagged.select(*series.columns, F.coalesce("_hit", F.lit(False)).alias("on_air"))
 
 
 def on_air(geo: DataFrame, flights: DataFrame, metric: str, grain: str, by: str, start, end) -> DataFrame:

@@ -1,5 +1,7 @@
 """Where jobs write: the shared folder named by the session, or a fallback."""
 
+import pytest
+
 from regionlens import context
 
 
@@ -41,7 +43,12 @@ def test_context_folder_is_used_without_setting():
 
 
 def test_fallback_folder_is_made_once_and_set():
-    session = _Session({})
+    session = _Session({"spark.master": "local[2]"})
     first = context.shared_dir(session)
     assert session.sparkContext.getCheckpointDir().startswith(f"file:{first}")
     assert context.shared_dir(session) == f"file:{first}"
+
+
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        context.shared_dir(_Session({"spark.master": "yarn"}))
