@@ -30,9 +30,9 @@ from regionlens.context import ensure_checkpoint_dir, fresh_location
 from regionlens.llm.batches import add_text_columns, slices, texts, whole_groups
 
 # Text behind one shard of the model.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 # Distinct triples that a counting task holds before it passes them on.
-HELD_TRIPLES = 4 << 20
+HELD_TRIPLES = 1 << 20
 # Runs longer than this have their sums stored; shorter ones are summed when needed.
 LONG_RUN = 32
 # No word holds a space, so these stand apart from all words.
@@ -155,9 +155,13 @@ def _store_runs(folder: str, name: str, starts: np.ndarray, words: np.ndarray, n
     parts = {"at": starts.astype(np.uint32), "words": words.astype(np.uint32)}
     if n is not None:
         many, long = np.flatnonzero(n > 254), np.flatnonzero(np.diff(starts) > LONG_RUN)
-        sums = [np.r_[0, np.cumsum(kind)] for kind in _kinds(n)]
+
+        def over_long(kind: np.ndarray) -> np.ndarray:
+            upto = np.r_[0, np.cumsum(kind)]
+            return upto[starts[long + 1]] - upto[starts[long]]
+
         parts |= {"n": np.minimum(n, 255).astype(np.uint8), "many": many, "many-n": n[many], "long": long}
-        parts["long-sums"] = np.stack([kind[starts[long + 1]] - kind[starts[long]] for kind in sums], axis=1)
+        parts["long-sums"] = np.stack([over_long(kind) for kind in _kinds(n)], axis=1)
     for part, values in parts.items():
         if len(values):
             _store(folder, f"{name}-{part}", values)
@@ -260,7 +264,7 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> dict[str, int]:
     def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parts in _shards(batches):
             words = np.concatenate([np.frombuffer(part["word"], np.uint64) for part in parts])
-            (words,), (n,) = _summed([words], [np.concatenate([_unpacked(part["n"]) for part in parts])])
+            (words,), (n,) = _summed([words], [np.concatenate([_unpacked(part["n"]) for part in parts]).astype(np.int64)])
             _store(folder, f"word-{shard}", words)
             _store(folder, f"word-n-{shard}", _small(n))
             yield pa.RecordBatch.from_pydict({"shard": [shard], "words": [len(words)], "tokens": [int(n.sum())]})
@@ -298,7 +302,8 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> dict[str, int]:
         for shard, parts in _shards(batches):
             middle, first = (np.concatenate([_unpacked(part[name], True) for part in parts]) for name in ("middle", "first"))
             last, n = (np.concatenate([_unpacked(part[name]) for part in parts]) for name in ("last", "n"))
-            (middle, first, last), (n,) = _summed([middle, first, last], [n])
+            del parts
+            (middle, first, last), (n,) = _summed([middle, first, last], [n.astype(np.int64)])
             own = np.arange(_first_of(shard, shards, numbers), _first_of(shard + 1, shards, numbers) + 1)
             heads = np.flatnonzero(np.r_[True, (np.diff(middle) != 0) | (np.diff(first) != 0)])
             _store_runs(folder, f"context-{shard}", np.searchsorted(middle[heads], own), first[heads])
@@ -356,9 +361,10 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
     """Each shard with its rows."""
     for table in whole_groups(batches, lambda batch: batch.column(0).to_numpy()):
-        rows = table.to_pylist()
-        for number in dict.fromkeys(row["shard"] for row in rows):
-            yield number, [row for row in rows if row["shard"] == number]
+        shard = table.column(0).to_numpy()
+        for number in np.unique(shard):
+            start, end = np.searchsorted(shard, [number, number + 1])
+            yield int(number), table.slice(start, end - start).to_pylist()
 
 
 def _packed(values: np.ndarray, ascending: bool = False) -> bytes:
@@ -375,7 +381,7 @@ def _unpacked(packed: bytes, ascending: bool = False) -> np.ndarray:
     size = int(np.frombuffer(packed[-8:], np.int64)[0])
     planes = np.frombuffer(pa.decompress(packed[:-8], 4 * size, "zstd", asbytes=True), np.uint8)
     values = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32)[:, 0]
-    return (np.cumsum(values, dtype=np.uint32) if ascending else values).astype(np.int64)
+    return np.cumsum(values, dtype=np.uint32) if ascending else values
 
 
 def _interpolated(n: np.ndarray, sums: np.ndarray, take: np.ndarray, lower: np.ndarray) -> np.ndarray:

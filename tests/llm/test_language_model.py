@@ -51,7 +51,7 @@ def expected(rows, held):
         yield row[0], held(row), len(own), sum(w in words for w in own), words.total(), base, score
 
 
-@pytest.mark.parametrize("shard_bytes", [12 << 20, 5_000])
+@pytest.mark.parametrize("shard_bytes", [8 << 20, 5_000])
 def test_scores_match_a_model_of_dictionaries(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(language_model, "SHARD_BYTES", shard_bytes)
     rows = documents()
