@@ -548,6 +548,8 @@ def reference_for_jobs(name: str) -> str | None:
         return reference_sql.render("lookup_table")
     if name == "full_backfill":
         return reference_sql.render("rollup_between_shards", event_filter=backfill_filter, date_filter="TRUE")
+    if name == "session_table_backfill":
+        return reference_sql.render("sessions_between_shards", event_filter=backfill_filter, date_filter="TRUE")
     if name == "replace_partitioned_table":
         return reference_sql.render("rollup_between_shards", date_filter=cut)
     if name == "append_rows":

@@ -25,7 +25,7 @@ REPORT_QUERIES = [
 ]
 JOB_QUERIES = [
     "build_region_map", "replace_table", "replace_partitioned_table", "append_rows", "full_backfill",
-    "refresh_recent", "session_table_refresh", "event_quarantine", "export_csv", "city_table_csv",
+    "refresh_recent", "session_table_backfill", "session_table_refresh", "event_quarantine", "export_csv", "city_table_csv",
     "export_flights_json", "load_households",
 ]
 
@@ -50,10 +50,16 @@ def test_job_matches_reference(spark, sf0001, name):
     assert_same_rows(spark_rows(_run(name)(spark, sf0001)), duck_rows(con, runs.reference(name)), name)
 
 
-def test_stream_equals_batch(spark, sf0001):
+def test_stream_equals_batch(spark, sf0001, monkeypatch):
     con = duck_views(sf0001)
-    result = stream_runs.streaming_geo_daily(spark, sf0001)
-    assert_same_rows(spark_rows(result), duck_rows(con, runs.reference("geo_daily")), "streaming_geo_daily")
+    db = stream_runs._run(spark, sf0001)
+    monkeypatch.setattr(stream_runs, "_run", lambda *args: db)  # one run of the stream maintains all tables
+    for name, query in (
+        ("classified_sessions", stream_runs.streaming_classified_sessions),
+        ("geo_daily", stream_runs.streaming_geo_daily),
+        ("geo_channel_daily", stream_runs.streaming_channel_daily),
+    ):
+        assert_same_rows(spark_rows(query(spark, sf0001)), duck_rows(con, runs.reference(name)), name)
 
 
 @pytest.mark.parametrize("name", ["classified_sessions", "geo_daily", "late_arrivals", "duplicate_events",
