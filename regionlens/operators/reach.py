@@ -1,8 +1,9 @@
 """Distinct users over periods: exact from sessions, approximate from sketches.
 
 Daily rollup rows count a user once per row, so summing them over-counts.
-Exact period counts need the session rows; approximate ones merge per-day
-HyperLogLog sketches, which stay small and can be unioned for any period.
+Exact period counts need the session rows, or per-day bitmaps of numbered users;
+approximate ones merge per-day HyperLogLog sketches, which stay small.  Bitmaps
+and sketches can be merged for any period.
 """
 
 from __future__ import annotations
@@ -59,6 +60,42 @@ def approx_period_users(sketches: DataFrame, start, end) -> DataFrame:
     return merged.select("tv_region", F.hll_sketch_estimate("_s").cast("bigint").alias("users_approx"))
 
 
+def new_user_numbers(classified: DataFrame, known: DataFrame) -> DataFrame:
+    """Numbers for users that ``known`` (``user_pseudo_id``, ``number``) lacks; none is given twice.
+
+    Users who came at the same time get numbers near each other, so a day's
+    users fill few bitmaps.  Store the result before using it: it may differ
+    when it is computed again.
+    """
+    last = known.agg(F.max("number")).first()[0] or 0
+    first_seen = classified.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id").agg(F.min("dt").alias("dt"))
+    order = ["dt", "user_pseudo_id"]
+    fresh = first_seen.join(known, "user_pseudo_id", "left_anti").repartitionByRange(*order).sortWithinPartitions(*order)
+    return fresh.select("user_pseudo_id", (F.monotonically_increasing_id() + last + 1).alias("number"))
+
+
+def daily_user_bitmaps(classified: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Which numbered users each TV region had on each day, a bitmap for every 32,768 numbers."""
+    seen = classified.select(F.col("dt").alias("date"), "tv_region", "user_pseudo_id").distinct().join(numbers, "user_pseudo_id")
+    return seen.groupBy("date", "tv_region", F.bitmap_bucket_number("number").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("users_bitmap")
+    )
+
+
+def bitmap_period_users(bitmaps: DataFrame, geo: DataFrame, start, end) -> DataFrame:
+    """The rows of ``exact_period_users`` from ``daily_user_bitmaps`` and the daily rollup, without session rows."""
+    parts = _with_uk(bitmaps.where(in_period("date", start, end))).groupBy(F.col("_label").alias("tv_region"), "bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("users_bitmap")).alias("users")
+    )
+    users = parts.groupBy("tv_region").agg(F.sum("users").alias("users"))
+    sums = _with_uk(geo.where(in_period("date", start, end))).groupBy(F.col("_label").alias("tv_region")).agg(
+        F.sum("sessions").cast("bigint").alias("sessions"), F.sum("users").cast("bigint").alias("summed_users")
+    )
+    return sums.join(users, "tv_region", "left").select(
+        "tv_region", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"), "sessions", "summed_users"
+    )
+
+
 def approx_city_users(classified: DataFrame) -> DataFrame:
     """Estimated distinct users per UK city and month."""
     rows = classified.where(is_uk("tv_region") & (F.col("city") != F.lit(NOT_SET)))

@@ -8,6 +8,8 @@ Tables of one deployment live in one namespace ``db``:
 * ``geo_channel_daily`` -- partitioned by ``date``, sorted by TV region and channel
 * ``user_sketches``     -- per-day HyperLogLog sketches of device ids per TV region
 * ``backfill_progress`` -- dates whose rollup partitions a backfill completed
+* ``user_numbers``      -- a number for every device id, given once
+* ``user_bitmaps``      -- per-day bitmaps of these numbers per TV region
 * ``event_ledger``      -- the events that repaired dates were checked against
 
 Every job first writes classified sessions to the session table and derives
@@ -311,6 +313,28 @@ def exact_users(spark: SparkSession, db: str, start, end) -> DataFrame:
     return reach.exact_period_users(sessions, _read_geo(spark, db), start, end)
 
 
+def update_user_bitmaps(spark: SparkSession, db: str, first=None) -> DataFrame:
+    """Number new users and write the bitmaps of all dates, or of those from ``first`` on.
+
+    To be run after the session table changed; ``user_numbers`` only grows.
+    """
+    sessions, names = _read_sessions(spark, db), (f"{db}.user_numbers", f"{db}.user_bitmaps")
+    sessions = sessions if first is None else sessions.where(F.col("dt") >= F.lit(_day(first)))
+    tables.ensure_table(spark.createDataFrame([], "user_pseudo_id string, number bigint"), names[0])
+    stored_copy(reach.new_user_numbers(sessions, spark.table(names[0])), "numbers").write.insertInto(names[0])
+    bitmaps = reach.daily_user_bitmaps(sessions, spark.table(names[0]))
+    cluster = ["tv_region", "bucket"]
+    if first is None or not _exists(spark, names[1]):
+        return tables.replace_partitioned_table(bitmaps, names[1], cluster)
+    tables.replace_date_range(bitmaps, names[1], _day(first), None, cluster)
+    return tables.read_table(spark, names[1], bitmaps.columns)
+
+
+def exact_users_by_bitmap(spark: SparkSession, db: str, start, end) -> DataFrame:
+    """What ``exact_users`` returns, from the stored bitmaps and ``geo_daily`` alone."""
+    return reach.bitmap_period_users(spark.table(f"{db}.user_bitmaps"), _read_geo(spark, db), start, end)
+
+
 def city_reach_movers(spark: SparkSession, db: str, month, comparison_month) -> DataFrame:
     """UK cities by the change of their estimated users between two months.
 

@@ -464,6 +464,14 @@ def city_reach_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.city_reach_movers(spark, db, "2025-05-01", "2024-05-01")
 
 
+def stored_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = _db(spark, "reach")
+    # Every shard, those of the run date included.
+    jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, "2025-07-01")
+    jobs.update_user_bitmaps(spark, db)
+    return jobs.exact_users_by_bitmap(spark, db, *PERIOD)
+
+
 def session_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     db = _db(spark, "sessions")
     jobs.full_backfill(spark, _events_path(data_dir), region_map(spark, data_dir), db, HISTORY_START, EARLIER_RUN_DATE)
@@ -548,6 +556,8 @@ def reference_for_jobs(name: str) -> str | None:
         return reference_sql.render("lookup_table")
     if name == "full_backfill":
         return reference_sql.render("rollup_between_shards", event_filter=backfill_filter, date_filter="TRUE")
+    if name == "stored_period_users":
+        return reference("exact_period_users")
     if name == "session_table_backfill":
         return reference_sql.render("sessions_between_shards", event_filter=backfill_filter, date_filter="TRUE")
     if name == "replace_partitioned_table":

@@ -250,3 +250,21 @@ def test_resume_drops_a_date_that_lost_its_sessions(spark):
     got = jobs.resume_backfill(spark, path, fx.lookup_frame(spark), db, START, day(10)).collect()
     expected = jobs.full_backfill(spark, path, fx.lookup_frame(spark), fresh_database(spark, "bare"), START, day(10)).collect()
     assert_same_rows(got, expected, "without the lost date")
+
+
+def test_bitmaps_count_the_users_of_any_period(spark, db):
+    rows = base_events()
+    # Made-up users who come back elsewhere, one new in the last days, and events without a user.
+    rows += [fx.event(day(d), 5000 + d, f"v{d % 3}", 900 + d, "view", (fx.UK, *CITIES[d % 4])) for d in range(10)]
+    rows += [fx.event(day(9), 9000, "new", 77), fx.event(day(8), 9001, None, 78)]
+    path = write_events(spark, rows)
+    jobs.full_backfill(spark, path, fx.lookup_frame(spark), db, START, day(8))
+    jobs.update_user_bitmaps(spark, db)
+    numbers = {tuple(row) for row in spark.table(f"{db}.user_numbers").collect()}
+    jobs.refresh_recent(spark, path, db, day(9), days=3)
+    jobs.update_user_bitmaps(spark, db, day(6))
+    later = spark.table(f"{db}.user_numbers").collect()
+    assert numbers < {tuple(row) for row in later} and len({row.number for row in later}) == len(later) == 6
+    for start, end in ((0, 9), (3, 7), (9, 9), (8, 8), (20, 30)):
+        expected = jobs.exact_users(spark, db, day(start), day(end)).collect()
+        assert_same_rows(jobs.exact_users_by_bitmap(spark, db, day(start), day(end)).collect(), expected, f"{start} to {end}")

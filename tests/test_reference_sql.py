@@ -26,7 +26,7 @@ REPORT_QUERIES = [
 JOB_QUERIES = [
     "build_region_map", "replace_table", "replace_partitioned_table", "append_rows", "full_backfill",
     "refresh_recent", "session_table_backfill", "session_table_refresh", "event_quarantine", "export_csv", "city_table_csv",
-    "export_flights_json", "load_households",
+    "export_flights_json", "load_households", "stored_period_users",
 ]
 
 
