@@ -32,6 +32,7 @@ class Rules:
     ``min_passage`` words or more that repeat, or with one repeated passage
     longer than ``max_passage`` words.  The last two lie just above the most
     found in documents labelled good: 0.28 of the words and 13 words.
+    ``max_symbols``, if given, is the most symbols for each character in words.
     """
 
     min_words: int = 50
@@ -39,6 +40,7 @@ class Rules:
     min_passage: int = 8
     max_covered: float = 0.3
     max_passage: int = 20
+    max_symbols: float | None = None
 
 
 COLUMNS = (
@@ -165,7 +167,8 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -> DataFr
     repetitive = (F.col("covered_words") > rules.max_covered * words) | (
         F.col("longest_repeat") > rules.max_passage
     )
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repetitive)
+    noisy = F.lit(False) if rules.max_symbols is None else F.col("n_symbols") > rules.max_symbols * F.col("word_chars")
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repetitive & ~noisy)
 
 
 def keep_good(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -> DataFrame:

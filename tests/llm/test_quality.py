@@ -91,3 +91,11 @@ def test_kept_rows_keep_their_columns(spark):
 
 def test_no_rows(spark):
     assert quality.judge(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_texts_and_symbols_go_by_the_rules_given(spark):
+    rows = [(1, "short but fine"), (2, "## %% made | up & noise"), (3, "100 % of twenty plain words"), (4, " "), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = quality.keep_good(docs, quality.Rules(min_words=1, max_symbols=0.05))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert quality.keep_good(docs).count() == 0
