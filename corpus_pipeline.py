@@ -15,8 +15,8 @@ from regionlens.llm.runs import tokenizer_file
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality.keep_good(docs)
+    """Documents that pass the quality rules; short ones may stay, those full of symbols may not."""
+    return quality.keep_good(docs, quality.Rules(min_words=1, max_symbols=0.05))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
