@@ -102,6 +102,47 @@ def placebo_test(geo: DataFrame, flights: DataFrame, metric: str) -> DataFrame:
     ).withColumn("p_value", (1 + F.col("as_large")) / (1 + F.col("placebos")))
 
 
+PLAN_BASELINE_DAYS = 28
+
+
+def plan_tests(geo: DataFrame, flights: DataFrame, metric: str, weeks: tuple[int, ...] = (2, 4, 8)) -> DataFrame:
+    """The smallest uplift that a campaign of some ``weeks`` could prove in each mapped TV region.
+
+    A trial takes a region as if a campaign had run there, with all other
+    mapped regions as control and a baseline of 28 days.  It may start on any
+    day for which the history has all its days and no usable flight is on air
+    on any of them.  ``trials`` counts those with an uplift; ``detectable_pct``
+    is the least absolute uplift among them that at least 95 % do not exceed.
+    """
+    check_metric(metric, MEASURES)
+    first, last = geo.agg(F.min("date"), F.max("date")).first()
+    daily = exact_daily(geo.where(~F.col("tv_region").isin(NON_UK, UK_OTHER)), metric)
+    history = F.array().cast("array<date>") if first is None else F.sequence(F.lit(first), F.lit(last))
+    grid = daily.select("tv_region").distinct().withColumn("date", F.explode(history))
+    busy = sized_broadcast(on_air_days(usable_flights(flights)).withColumn("busy", F.lit(1)))
+    series = grid.join(daily, ["tv_region", "date"], "left").join(busy, "date", "left").fillna(0, ["busy"])
+    series = series.withColumn("value", F.coalesce("value", F.lit(0).cast(daily.schema["value"].dataType)))
+    series = series.withColumn("others", F.sum("value").over(Window.partitionBy("date")) - F.col("value"))
+
+    days = Window.partitionBy("tv_region").orderBy("date")
+    before = days.rowsBetween(-PLAN_BASELINE_DAYS, -1)
+
+    def trial(length: int) -> Column:
+        on_air, whole = days.rowsBetween(0, 7 * length - 1), days.rowsBetween(-PLAN_BASELINE_DAYS, 7 * length - 1)
+        sums = [F.sum(name).over(span).cast("double") for span in (on_air, before) for name in ("value", "others")]
+        free = (F.count("*").over(whole) == PLAN_BASELINE_DAYS + 7 * length) & (F.sum("busy").over(whole) == 0)
+        return F.struct(F.lit(length).alias("weeks"), F.when(free, F.abs(compare_phases(*sums)[2])).alias("uplift"))
+
+    trials = series.select("tv_region", F.array(*map(trial, weeks)).alias("t")).select("tv_region", F.explode("t").alias("t"))
+    # At most one trial per day of the history.
+    found = trials.groupBy("tv_region", "t.weeks").agg(F.array_sort(F.collect_list("t.uplift")).alias("uplifts"))
+    enough = F.floor((F.size("uplifts") * 95 + 99) / 100).cast("int")
+    return found.select(
+        "tv_region", "weeks", F.size("uplifts").cast("bigint").alias("trials"),
+        F.round(F.get("uplifts", enough - 1), 6).alias("detectable_pct"),
+    )
+
+
 def mix_weights(controls: np.ndarray, test: np.ndarray) -> np.ndarray:
     """Weights of at least 0 that bring the controls (day by region) nearest to the test series.
 

@@ -11,6 +11,7 @@ Tables of one deployment live in one namespace ``db``:
 * ``user_numbers``      -- a number for every device id, given once
 * ``user_bitmaps``      -- per-day bitmaps of these numbers per TV region
 * ``event_ledger``      -- the events that repaired dates were checked against
+* ``raw_events``        -- events as delivered, partitioned by ``shard`` (see ``raw_events.py``)
 
 Every job first writes classified sessions to the session table and derives
 both rollups from that table.  The written table is the lineage cut: the
@@ -330,6 +331,29 @@ def update_user_bitmaps(spark: SparkSession, db: str, first=None) -> DataFrame:
     return tables.read_table(spark, names[1], bitmaps.columns)
 
 
+def forget_users(users: DataFrame, db: str, dates: list[_dt.date]) -> None:
+    """Take erased ``users`` out of the numbers, bitmaps and city sketches, where these are kept.
+
+    The session table must be without them already; ``dates`` are those on which they had events.
+    """
+    spark, numbers = users.sparkSession, f"{db}.user_numbers"
+    sessions = _read_sessions(spark, db).where(F.col("dt").isin(dates))
+    derived = {"city_sketches": (reach.daily_city_sketches(sessions), ["region", "city"])}
+    if _exists(spark, numbers):
+        derived["user_bitmaps"] = (reach.daily_user_bitmaps(sessions, spark.table(numbers)), ["tv_region", "bucket"])
+    for name, (frame, cluster) in derived.items():
+        table = f"{db}.{name}"
+        if _exists(spark, table):
+            stored = stored_copy(frame, name)
+            held = {row[0] for row in stored.select("date").distinct().collect()}
+            if held:
+                tables.overwrite_partitions(stored, table, cluster)
+            tables.drop_partitions(spark, table, "date", [day for day in dates if day not in held])
+    if _exists(spark, numbers):
+        kept = spark.table(numbers).join(users, "user_pseudo_id", "left_anti")
+        tables.replace_table(stored_copy(kept, "numbers"), numbers)
+
+
 def exact_users_by_bitmap(spark: SparkSession, db: str, start, end) -> DataFrame:
     """What ``exact_users`` returns, from the stored bitmaps and ``geo_daily`` alone."""
     return reach.bitmap_period_users(spark.table(f"{db}.user_bitmaps"), _read_geo(spark, db), start, end)

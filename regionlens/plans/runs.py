@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regionlens import reference_sql, schemas
 from regionlens.context import fresh_database, fresh_location, stored_copy
-from regionlens.operators import audits, campaign_evidence, campaigns, channel_reports, reach, reports, rollups, sessions, suggestions, tracking, trends
+from regionlens.operators import audits, campaign_evidence, campaigns, channel_reports, reach, reports, rollups, sessions, suggestions, tracking, trends, visitors
 from regionlens.operators import events as event_ops
 from regionlens.operators.regions import join_region_map
 from regionlens.plans import exports, jobs
@@ -132,6 +132,8 @@ QUARTER_A_YEAR_EARLIER = ("2024-04-01", "2024-06-30")
 PREVIOUS_QUARTER = ("2025-01-01", "2025-03-31")
 # The last half year against the half year before it.
 HALF_YEAR = ("2025-01-01", "2025-06-30")
+# Visitors won in these months have three more in the data.
+WINTER_HALF = ("2024-10-01", "2025-03-31")
 # TV halo: the first quarter of history is the base.
 HALO_BASE = ("2024-04-01", "2024-06-30")
 HALO_PERIOD = ("2024-07-01", "2025-06-30")
@@ -200,6 +202,10 @@ def credited_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_reports.credited_channel_revenue(rows, *HALF_YEAR)
 
 
+def acquired_visitor_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitors.acquired_visitor_value(classified(spark, data_dir), *WINTER_HALF)
+
+
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.map_points(geo_daily(spark, data_dir), region_map(spark, data_dir), "sessions", *PERIOD)
 
@@ -276,6 +282,10 @@ def campaign_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_evidence.placebo_test(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
 
 
+def campaign_test_planner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_evidence.plan_tests(stored_geo_daily(spark, data_dir), flights_table(spark, data_dir), CAMPAIGN_METRIC)
+
+
 def weighted_control_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     geo, flights = stored_geo_daily(spark, data_dir), flights_table(spark, data_dir)
     return jobs.weighted_control_uplift(geo, flights, CAMPAIGN_METRIC, fresh_database(spark, "campaigns"))
@@ -385,6 +395,7 @@ _REFERENCE_PARAMS = {
     "channel_mix": _period(*PERIOD),
     "tv_halo": {**_period(*HALO_PERIOD), "base_start": _d(HALO_BASE[0]), "base_end": _d(HALO_BASE[1])},
     "exact_period_users": _period(*PERIOD),
+    "acquired_visitor_value": _period(*WINTER_HALF),
     "trends_tab": _period(*PERIOD),
 }
 

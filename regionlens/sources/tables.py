@@ -107,13 +107,13 @@ def partition_dates(spark: SparkSession, table: str) -> list[_dt.date]:
     return sorted(dates)
 
 
-def drop_partitions(spark: SparkSession, table: str, column: str, dates: list[_dt.date]) -> None:
-    """Drop the given date partitions, in batches of one statement each."""
+def drop_partitions(spark: SparkSession, table: str, column: str, values: list[_dt.date] | list[str]) -> None:
+    """Drop the partitions of the given dates or shards, in batches of one statement each."""
     batch = 200
-    for i in range(0, len(dates), batch):
-        specs = ", ".join(f"PARTITION ({column}='{d.isoformat()}')" for d in dates[i : i + batch])
+    for i in range(0, len(values), batch):
+        specs = ", ".join(f"PARTITION ({column}='{value}')" for value in values[i : i + batch])
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    if dates:
+    if values:
         spark.catalog.refreshTable(table)
 
 

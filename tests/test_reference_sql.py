@@ -21,7 +21,7 @@ REPORT_QUERIES = [
     "channel_rule_coverage", "unmapped_uk_cities", "late_arrivals", "duplicate_events",
     "region_map_audit", "reconcile_rollups", "geo_conflict_sessions", "midnight_split_sessions",
     "null_user_activity", "exact_period_users", "lookup_coverage",
-    "odd_tracking_days", "ratio_change_drivers",
+    "odd_tracking_days", "ratio_change_drivers", "acquired_visitor_value", "campaign_test_planner",
 ]
 JOB_QUERIES = [
     "build_region_map", "replace_table", "replace_partitioned_table", "append_rows", "full_backfill",
