@@ -11,14 +11,14 @@ in the first table where it meets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionlens.context import ensure_checkpoint_dir
+from regionlens.context import ensure_checkpoint_dir, stored_copy
 from regionlens.llm.batches import whole_groups
 from regionlens.llm.components import connected_components
 from regionlens.llm.simhash import smallest_labels
@@ -34,14 +34,19 @@ def table_shape(vectors: int, threshold: float, missed: float) -> tuple[int, int
 
 
 def sign_codes(vectors: np.ndarray, bits: int, tables: int, seed: int) -> np.ndarray:
-    """Codes of shape (vectors, tables): the signs against each table's hyperplanes."""
+    """Codes of shape (vectors, tables): the signs against each table's hyperplanes.
+
+    Vectors and planes are rounded to whole numbers whose sums are exact, so a
+    vector has the same codes in every batch.
+    """
     planes = np.random.default_rng([seed, vectors.shape[1]]).standard_normal((vectors.shape[1], tables * bits))
-    signs = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
+    whole = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * (1 << 16))
+    signs = (whole @ np.rint(planes * (1 << 10)) > 0).reshape(len(vectors), tables, bits)
     return signs @ (1 << np.arange(bits))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
 def find_near_duplicates(
@@ -63,7 +68,9 @@ def find_near_duplicates(
     """
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = embeddings.select(embeddings[f"`{key}`"].alias("key"), embeddings[f"`{vector}`"].cast("array<double>").alias("vector"))
+    # Floats travel as they are, and become doubles where they are compared.
+    kind = "array<float>" if embeddings.select(embeddings[f"`{vector}`"]).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = embeddings.select(embeddings[f"`{key}`"].alias("key"), embeddings[f"`{vector}`"].cast(kind).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("key").isNotNull() & (F.size("vector") > 0) & finite & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("vector", F.when(F.coalesce(usable, F.lit(False)), F.col("vector")))
@@ -78,25 +85,23 @@ def find_near_duplicates(
             for length in np.unique(lengths):
                 batch = whole.filter(pa.array(lengths == length))
                 codes = sign_codes(_matrix(batch.column("vector")), bits, tables, seed)
-                packed = pa.array([code.tobytes() for code in codes.astype(np.int32)])
                 for table in range(tables):
                     columns = [pa.array(np.full(len(codes), value, np.int32)) for value in (length, table)]
-                    columns += [pa.array(codes[:, table].astype(np.int32)), *batch.columns, packed]
-                    yield pa.RecordBatch.from_arrays(columns, names=["length", "tab", "code", *batch.schema.names, "codes"])
+                    columns += [pa.array(codes[:, table].astype(np.int32)), *batch.columns]
+                    yield pa.RecordBatch.from_arrays(columns, names=["length", "tab", "code", *batch.schema.names])
 
-    coded = classes.mapInArrow(
-        spread, "length int, tab int, code int, vector array<double>, id bigint, copies bigint, codes binary"
-    )
+    coded = classes.mapInArrow(spread, f"length int, tab int, code int, vector {kind}, id bigint, copies bigint")
     group = ["length", "tab", "code"]
     # Codes cost little to compute again, and counting needs no vectors.
     crowd = coded.groupBy(*group).count().select(*group, F.ceil(F.col("count") / TILE_ROWS).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    tiled = coded.join(crowd.where("tiles > 1").checkpoint(), group, "left").fillna(1, ["tiles"]).withColumn("tile", tile)
+    # The few crowded codes are stored, so that Spark knows their size and need not shuffle the vectors to join them.
+    tiled = coded.join(stored_copy(crowd.where("tiles > 1"), "crowded-codes"), group, "left").fillna(1, ["tiles"]).withColumn("tile", tile)
     met = F.transform(
         F.sequence(F.lit(0), F.col("tiles") - 1),
         lambda other: F.struct(F.least("tile", other).alias("a"), F.greatest("tile", other).alias("b")),
     )
-    tiled = tiled.withColumn("met", F.explode(met)).select(*group, "met.*", "tile", "id", "copies", "codes", "vector")
+    tiled = tiled.withColumn("met", F.explode(met)).select(*group, "met.*", "tile", "id", "copies", "vector")
 
     def group_key(batch):
         keys = np.empty(batch.num_rows, [(str(i), "i4") for i in range(5)])
@@ -107,7 +112,7 @@ def find_near_duplicates(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, group_key):
             for part in _groups(table.combine_chunks(), group_key):
-                ids, links, labels = _compare_tiles(part, threshold)
+                ids, links, labels = _compare_tiles(part, threshold, lambda vectors: sign_codes(vectors, bits, tables, seed))
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(labels)], names=["id", "links", "label"])
 
     keys = [*group, "a", "b"]
@@ -141,14 +146,14 @@ def _groups(table: pa.Table, key) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(start, size)
 
 
-def _compare_tiles(part: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _compare_tiles(part: pa.RecordBatch, threshold: float, codes_of: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links of each member of two tiles (or one with itself) and the smallest id that they reach there."""
     length, table, _, a, b = (part.column(i)[0].as_py() for i in range(5))
     tile, ids, copies = (part.column(i).to_numpy() for i in (5, 6, 7))
     order = np.argsort(ids, kind="stable")
     tile, ids, copies = tile[order], ids[order], copies[order]
-    codes = np.frombuffer(b"".join(part.column(8).to_pylist()), np.int32).reshape(len(ids), -1)[order]
-    vectors = _matrix(part.column(9))[order]
+    vectors = _matrix(part.column(8))[order]
+    codes = codes_of(vectors)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     left = np.flatnonzero(tile == a)
