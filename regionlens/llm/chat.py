@@ -51,16 +51,22 @@ def format_windows(turns: DataFrame, budget: int = 512, history: int = 64, learn
     rows stay.  Null roles and texts are empty; turns of a null ``conv_id``
     form one conversation.  Other columns are ignored.
     """
-    half = max(1, (budget - history) // 2)
+    room = max(1, budget - history)
+    half = max(1, room // 2)
     talk = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     ).withColumns({"n": F.row_number().over(talk), "words": F.regexp_count("text", F.lit(_WORD))})
     ordered = Window.partitionBy("conv_id").orderBy("n")
     upto = F.sum("words").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("upto", upto).withColumn("step", F.floor(F.col("upto") / half))
-    # Spans end where the running sum passes a multiple of half the room; longer turns stand alone.
-    alone = F.col("words") > half
+    whole = Window.partitionBy("conv_id")
+    fits = F.sum("words").over(whole) <= room
+    longest = F.coalesce(F.max(F.when(F.col("words") <= half, F.col("words"))).over(whole), F.lit(0))
+    # Spans end where the running sum passes a multiple of the room less the conversation's longest turn, since the
+    # turn at the start of a span may lie across such a multiple.  Turns of over half the room stand alone.
+    step = F.when(fits, 0).otherwise(F.floor(F.col("upto") / F.greatest(room - longest, F.lit(1))))
+    rows = rows.withColumns({"upto": upto, "fits": fits}).withColumn("step", step)
+    alone = (F.col("words") > half) & ~F.col("fits")
     cut = (F.col("step") != F.lag("step").over(ordered)) | alone | F.lag(alone).over(ordered)
     rows = rows.withColumn("cut", F.coalesce(cut, F.lit(False)).cast("int"))
     rows = rows.withColumn("window", F.sum("cut").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
