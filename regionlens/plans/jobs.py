@@ -96,9 +96,9 @@ def _read_geo(spark: SparkSession, db: str) -> DataFrame:
 def _write_dates(df: DataFrame, table: str, start, cluster: list[str], column: str, new_dates) -> None:
     """Make the table's rows dated ``start`` or later exactly ``df``."""
     if _exists(df.sparkSession, table):
-        tables.replace_date_range(df, table, start, None, cluster, column, new_dates, by_range=column == "dt")
+        tables.replace_date_range(df, table, start, None, cluster, column, new_dates, split=column == "dt")
     else:
-        tables.replace_partitioned_table(df, table, cluster, column, by_range=column == "dt")
+        tables.replace_partitioned_table(df, table, cluster, column, split=column == "dt")
 
 
 def _derived(sessions: DataFrame) -> list[tuple[str, DataFrame, list[str]]]:
@@ -140,7 +140,7 @@ def write_tables(classified: DataFrame, db: str) -> None:
     """Replace the session table with ``classified`` and the tables derived from it, whole."""
     names = table_names(db)
     event_ledger.strike(classified.sparkSession, db)
-    tables.replace_partitioned_table(_published_sessions(classified), names["sessions"], SESSION_CLUSTER, "dt", by_range=True)
+    tables.replace_partitioned_table(_published_sessions(classified), names["sessions"], SESSION_CLUSTER, "dt", split=True)
     for key, frame, cluster in _derived(_read_sessions(classified.sparkSession, db)):
         tables.replace_partitioned_table(frame, names[key], cluster)
 
@@ -162,7 +162,7 @@ def rewrite_dates(sessions: DataFrame, db: str, dates: list[_dt.date]) -> None:
     for key in ("sessions", "user_sketches", "geo_channel_daily", "geo_daily"):
         frame, cluster, column = frames[key]
         if held:
-            tables.overwrite_partitions(frame, names[key], cluster, column, by_range=key == "sessions")
+            tables.overwrite_partitions(frame, names[key], cluster, column, split=key == "sessions")
         tables.drop_partitions(spark, names[key], column, gone)
 
 
@@ -176,7 +176,7 @@ def session_table_backfill(
     lookup = build_region_map(region_map, db)
     events = scan_event_shards(spark, events_path, _shard(start), _shard(as_of - _dt.timedelta(days=1)))
     classified = _published_sessions(classify(events, lookup))
-    tables.replace_partitioned_table(classified, table_names(db)["sessions"], SESSION_CLUSTER, "dt", by_range=True)
+    tables.replace_partitioned_table(classified, table_names(db)["sessions"], SESSION_CLUSTER, "dt", split=True)
     return _read_sessions(spark, db)
 
 
@@ -400,5 +400,5 @@ def event_quarantine(events: DataFrame, db: str) -> DataFrame:
     to the quarantine table (one folder per shard); return rows per reason."""
     flagged = audits.quarantine_reasons(events).where(F.size("reasons") > 0)
     table = table_names(db)["event_quarantine"]
-    tables.replace_partitioned_table(flagged, table, ["event_date", "event_timestamp"], "shard", by_range=True)
+    tables.replace_partitioned_table(flagged, table, ["event_date", "event_timestamp"], "shard", split=True)
     return audits.quarantine_counts(events.sparkSession.table(table))

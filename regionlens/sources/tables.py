@@ -69,30 +69,30 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return read_table(spark, table, df.columns)
 
 
-def layout(df: DataFrame, partition_by: str, cluster_by: list[str], by_range: bool = True) -> DataFrame:
-    """Writer layout over the shuffle partition count, rows sorted by
-    (date, cluster keys) so Parquet min/max statistics skip well.
-
-    ``by_range``: each writer holds a contiguous key range, so a large date is
-    split over several tasks instead of one (costs a sampling pass).  Without
-    it each date goes whole to one task by hash, which suits tables with few
-    rows per date.  The explicit partition count keeps adaptive execution
-    from merging the writers into one task.
+def layout(df: DataFrame, partition_by: str, cluster_by: list[str], split: bool = True) -> DataFrame:
+    """Writer layout: rows dealt to writers by date and sorted by (date,
+    cluster keys) so Parquet min/max statistics skip well.
+
+    ``split``: adaptive execution sizes the writers by their bytes, so a large
+    date is split over several tasks and none of them grows with the table.
+    Without it each date goes whole to one of as many tasks as there are
+    shuffle partitions, which suits tables with few rows per date.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [partition_by, *cluster_by]
-    spread = df.repartitionByRange(tasks, *keys) if by_range else df.repartition(tasks, partition_by)
-    return spread.sortWithinPartitions(*keys)
+    if split:
+        spread = df.hint("rebalance", partition_by)
+    else:
+        spread = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), partition_by)
+    return spread.sortWithinPartitions(partition_by, *cluster_by)
 
 
 def replace_partitioned_table(
-    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", by_range: bool = False
+    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", split: bool = False
 ) -> DataFrame:
     """Replace ``table`` whole with ``df``, one folder per date, rows of a date
-    sorted by ``cluster_by``.  ``by_range`` splits large dates (see ``layout``)."""
+    sorted by ``cluster_by``.  ``split`` splits large dates (see ``layout``)."""
     spark = df.sparkSession
     ensure_table(df, table, [partition_by])
-    laid_out = layout(df, partition_by, cluster_by, by_range).select(*_physical_order(spark, table))
+    laid_out = layout(df, partition_by, cluster_by, split).select(*_physical_order(spark, table))
     with partition_overwrite(spark, "static"):
         laid_out.write.insertInto(table, overwrite=True)
     return read_table(spark, table, df.columns)
@@ -142,19 +142,19 @@ def _physical_order(spark: SparkSession, table: str) -> list[str]:
 
 
 def overwrite_partitions(
-    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", by_range: bool = False
+    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", split: bool = False
 ) -> None:
     """Replace the partitions of ``table`` for which ``df`` has rows; others stay."""
     spark = df.sparkSession
     order = _physical_order(spark, table)
-    laid_out = layout(df, partition_by, cluster_by, by_range).select(*order)
+    laid_out = layout(df, partition_by, cluster_by, split).select(*order)
     with partition_overwrite(spark, "dynamic"):
         laid_out.write.insertInto(table, overwrite=True)
 
 
 def replace_date_range(
     df: DataFrame, table: str, start, end, cluster_by: list[str], partition_by: str = "date",
-    new_dates: list[_dt.date] | None = None, by_range: bool = False,
+    new_dates: list[_dt.date] | None = None, split: bool = False,
 ) -> None:
     """Make the table's rows dated in ``[start, end]`` (``end`` None: no upper
     bound) exactly ``df``: write its dates first, then drop the range's other
@@ -165,7 +165,7 @@ def replace_date_range(
     if new_dates is None:
         new_dates = [r[0] for r in df.select(partition_by).distinct().collect()]
     if new_dates:
-        overwrite_partitions(df, table, cluster_by, partition_by, by_range)
+        overwrite_partitions(df, table, cluster_by, partition_by, split)
     keep = set(new_dates)
     stale = [
         d for d in partition_dates(spark, table)

@@ -50,9 +50,9 @@ def stream_tables(db: str) -> dict[str, str]:
     return {n: f"{db}.{n}" for n in names}
 
 
-def _write(df: DataFrame, table: str, cluster: list[str], column: str, by_range: bool = False) -> None:
+def _write(df: DataFrame, table: str, cluster: list[str], column: str, split: bool = False) -> None:
     tables.ensure_table(df, table, [column])
-    tables.overwrite_partitions(df, table, cluster, column, by_range)
+    tables.overwrite_partitions(df, table, cluster, column, split)
 
 
 def current_query(spark: SparkSession) -> str:
@@ -133,7 +133,7 @@ def rebuild_dates(spark: SparkSession, db: str, dates: list, batch_id: int, sket
     classified = sessions.withColumn("channel", channels.channel(F.col("ts"))).withColumn(
         "revenue", F.col("revenue").cast("double")
     ).select(*schemas.CLASSIFIED_COLUMNS)
-    _write(classified, names["sessions"], SESSION_CLUSTER, "dt", by_range=True)
+    _write(classified, names["sessions"], SESSION_CLUSTER, "dt", split=True)
     written = spark.table(names["sessions"]).where(F.col("dt").isin(dates))
     _write(geo_daily(written), names["geo_daily"], GEO_CLUSTER, "date")
     _write(geo_channel_daily(written), names["geo_channel_daily"], CHANNEL_CLUSTER, "date")

@@ -43,3 +43,20 @@ def test_sessions_aggregate_before_the_shuffle(spark, sf001):
     plan = _plan(runs.sessionize(spark, sf001))
     exchange = plan.index("Exchange")
     assert "partial_max" in plan[exchange:] or "partial_count" in plan[exchange:]
+
+
+def test_writers_of_a_large_date_follow_its_size(spark):
+    from pyspark.sql import functions as F
+    from regionlens.sources.tables import layout
+
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = spark.range(0, 200_000, 1, 16).select(F.lit("2025-01-01").cast("date").alias("dt"), F.sha2(F.col("id").cast("string"), 256).alias("key"))
+        writers = layout(rows, "dt", ["key"]).groupBy(F.spark_partition_id().alias("writer")).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(writers) > 8 and sum(row["count"] for row in writers) == 200_000
