@@ -170,3 +170,19 @@ def test_append_rows_goes_by_position(spark):
     swapped = spark.createDataFrame([(D2, "first", "second")], "date date, y string, x string")
     got = tables.append_rows(swapped, name, ["date", "x", "y"]).collect()
     assert_same_rows(got, [(D1, "a", "b"), (D2, "first", "second")])
+
+
+def test_first_touch_of_unlike_events(spark):
+    touched = [
+        fx.event(D1, 5, "u", 1, touch=("b", "m", None)),
+        fx.event(D1, 3, "u", 1, touch=("c", "m", None), geo=(fx.UK, "Wales", "Bangor")),
+        fx.event(D1, 3, "u", 1, touch=("a", None, "g")),
+        fx.event(D1, 1, "u", 1),
+        # Events without a device id are one session, whatever their session id.
+        fx.event(D1, 9, None, 1, touch=("x", None, None)),
+        fx.event(D1, 8, None, 2, touch=("y", None, None)),
+    ]
+    flat = event_ops.flatten_events(fx.events_frame(spark, touched))
+    expected = [(None, "y", None, None), ("u-1", "a", None, "g")]
+    for found in (sessions.sessionize(flat), sessions.first_touch(flat)):
+        assert_same_rows(found.select("session_id", "ts.src", "ts.med", "ts.gclid").collect(), expected)

@@ -45,6 +45,19 @@ def test_sessions_aggregate_before_the_shuffle(spark, sf001):
     assert "partial_max" in plan[exchange:] or "partial_count" in plan[exchange:]
 
 
+def test_raw_events_are_hashed_not_sorted(spark):
+    from regionlens.operators.events import flatten_events
+    from regionlens.operators.sessions import first_touch, sessionize
+    from tests import fixtures as fx
+
+    flat = flatten_events(fx.events_frame(spark, [fx.event(fx.D1, 1, "u", 1)]))
+    for sessions in (sessionize(flat), first_touch(flat)):
+        steps = [line.strip(" +-:*()0123456789") for line in _plan(sessions).splitlines()]
+        # The plan lists the scan last: what stands nearest to it gets every event.
+        nearest = [step for step in steps if step.startswith(("HashAggregate", "SortAggregate", "Sort "))][-1]
+        assert nearest.startswith("HashAggregate")
+
+
 def test_writers_of_a_large_date_follow_its_size(spark):
     from pyspark.sql import functions as F
     from regionlens.sources.tables import layout
