@@ -162,7 +162,7 @@ def rewrite_dates(sessions: DataFrame, db: str, dates: list[_dt.date]) -> None:
     for key in ("sessions", "user_sketches", "geo_channel_daily", "geo_daily"):
         frame, cluster, column = frames[key]
         if held:
-            tables.overwrite_partitions(frame, names[key], cluster, column, split=key == "sessions")
+            tables.overwrite_partitions(frame, names[key], cluster, column, stored=key == "sessions")
         tables.drop_partitions(spark, names[key], column, gone)
 
 
@@ -400,5 +400,6 @@ def event_quarantine(events: DataFrame, db: str) -> DataFrame:
     to the quarantine table (one folder per shard); return rows per reason."""
     flagged = audits.quarantine_reasons(events).where(F.size("reasons") > 0)
     table = table_names(db)["event_quarantine"]
-    tables.replace_partitioned_table(flagged, table, ["event_date", "event_timestamp"], "shard", split=True)
+    flagged = stored_copy(flagged, "flagged")
+    tables.replace_partitioned_table(flagged, table, ["event_date", "event_timestamp"], "shard", stored=True)
     return audits.quarantine_counts(events.sparkSession.table(table))

@@ -72,7 +72,7 @@ def _replace_shards(rows: DataFrame, table: str, shards: list[str], cluster: lis
         return
     held = {row[0] for row in rows.select("shard").distinct().collect()}
     if held:
-        tables.overwrite_partitions(rows, table, cluster, "shard", split=True)
+        tables.overwrite_partitions(rows, table, cluster, "shard", stored=True)
     tables.drop_partitions(rows.sparkSession, table, "shard", [shard for shard in shards if shard not in held])
 
 

@@ -69,7 +69,11 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return read_table(spark, table, df.columns)
 
 
-def layout(df: DataFrame, partition_by: str, cluster_by: list[str], split: bool = True) -> DataFrame:
+# Rows of a stored copy that a writer sorts, about; raw events with many parameters take a few kilobytes each.
+WRITER_ROWS = 200_000
+
+
+def layout(df: DataFrame, partition_by: str, cluster_by: list[str], split: bool = True, stored: bool = False) -> DataFrame:
     """Writer layout: rows dealt to writers by date and sorted by (date,
     cluster keys) so Parquet min/max statistics skip well.
 
@@ -77,8 +81,16 @@ def layout(df: DataFrame, partition_by: str, cluster_by: list[str], split: bool
     date is split over several tasks and none of them grows with the table.
     Without it each date goes whole to one of as many tasks as there are
     shuffle partitions, which suits tables with few rows per date.
+
+    ``stored``: ``df`` reads files, so it is cheap to read twice.  A task that
+    reads well compressed files may hold millions of rows of one date, and
+    adaptive execution never splits what one task sent to a writer.  So rows
+    are counted and dealt by ranges of the sort order instead.
     """
-    if split:
+    if stored:
+        writers = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // WRITER_ROWS))
+        spread = df.repartitionByRange(writers, partition_by, *cluster_by)
+    elif split:
         spread = df.hint("rebalance", partition_by)
     else:
         spread = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), partition_by)
@@ -86,13 +98,13 @@ def layout(df: DataFrame, partition_by: str, cluster_by: list[str], split: bool
 
 
 def replace_partitioned_table(
-    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", split: bool = False
+    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", split: bool = False, stored: bool = False
 ) -> DataFrame:
     """Replace ``table`` whole with ``df``, one folder per date, rows of a date
-    sorted by ``cluster_by``.  ``split`` splits large dates (see ``layout``)."""
+    sorted by ``cluster_by``.  ``split`` and ``stored`` split large dates (see ``layout``)."""
     spark = df.sparkSession
     ensure_table(df, table, [partition_by])
-    laid_out = layout(df, partition_by, cluster_by, split).select(*_physical_order(spark, table))
+    laid_out = layout(df, partition_by, cluster_by, split, stored).select(*_physical_order(spark, table))
     with partition_overwrite(spark, "static"):
         laid_out.write.insertInto(table, overwrite=True)
     return read_table(spark, table, df.columns)
@@ -142,12 +154,12 @@ def _physical_order(spark: SparkSession, table: str) -> list[str]:
 
 
 def overwrite_partitions(
-    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", split: bool = False
+    df: DataFrame, table: str, cluster_by: list[str], partition_by: str = "date", split: bool = False, stored: bool = False
 ) -> None:
     """Replace the partitions of ``table`` for which ``df`` has rows; others stay."""
     spark = df.sparkSession
     order = _physical_order(spark, table)
-    laid_out = layout(df, partition_by, cluster_by, split).select(*order)
+    laid_out = layout(df, partition_by, cluster_by, split, stored).select(*order)
     with partition_overwrite(spark, "dynamic"):
         laid_out.write.insertInto(table, overwrite=True)
 

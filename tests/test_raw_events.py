@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionlens import schemas
-from regionlens.context import fresh_database, fresh_location
+from regionlens.context import fresh_database, fresh_location, stored_copy
 from regionlens.plans import jobs, raw_events
 from regionlens.sources import tables
 from tests import fixtures as fx
@@ -67,6 +67,17 @@ def test_a_delivery_replaces_its_shard(spark, tmp_path, monkeypatch):
     assert_same_rows(raw_rows(spark, db), expected, "raw events")
 
 
+def test_no_writer_gets_a_large_shard_whole(spark, monkeypatch):
+    monkeypatch.setattr(tables, "WRITER_ROWS", 1000, raising=False)
+    table = raw_events.rejected_table(fresh_database(spark, "writers"))
+    # One file, which one task reads.
+    rows = stored_copy(spark.range(0, 20_000, 1, 1).select(F.col("id").cast("string").alias("line"), F.lit("20240101").alias("shard")))
+    tables.ensure_table(rows, table, ["shard"])
+    raw_events._replace_shards(rows, table, ["20240101"], ["line"])
+    written = [row["count"] for row in spark.table(table).groupBy(F.input_file_name()).count().collect()]
+    assert max(written) < 2500 and sum(written) == spark.table(table).distinct().count() == 20_000
+
+
 def test_which_lines_hold_an_event(spark, tmp_path):
     good = {"event_date": "20240101", "event_timestamp": 5, "event_name": "view"}
     valid = [good, good | {"geo": None, "event_params": [], "more": [1]}, good | {"ecommerce": {"purchase_revenue": 5}},
